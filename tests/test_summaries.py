@@ -1,0 +1,17 @@
+import pytest
+
+from adpulse.jobs import summaries as J
+from adpulse.jobs.reference import reference_sql
+
+from tests.helpers import assert_matches_sql
+
+CASES = [
+    ("campaign_summary", J.campaign_summary),
+]
+
+
+@pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, job, which):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), base, reference_sql(name))
