@@ -88,12 +88,15 @@ def _set_marker(spec: SummarySpec, specs: Sequence[SummarySpec]) -> str:
     raise ValueError(f"{spec.name} shares all of its keys with another summary")
 
 
-def summarize_sets(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
+def summarize_sets(
+    enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """All ``specs`` in one scan and one shuffle via GROUPING SETS.
 
     Returns one wide frame: every group key, every measure, and a ``summary``
     column naming the set a row belongs to. Use :func:`split_sets` to get each
-    summary back with its own columns.
+    summary back with its own columns. ``extra`` adds named aggregates computed
+    for every set.
     """
     keys = _grouping_columns(specs)
     measures: dict[str, Column] = {}
@@ -106,6 +109,7 @@ def summarize_sets(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_S
     for spec in specs:
         which = F.when(F.grouping(_set_marker(spec, specs)) == 0, F.lit(spec.name)).otherwise(which)
     grouped = enriched.groupingSets([list(s.group_keys) for s in specs], *keys)
+    measures.update(extra or {})
     return grouped.agg(*[c.alias(n) for n, c in measures.items()], which.alias("summary"))
 
 
