@@ -14,11 +14,14 @@ from adpulse.session import new_work_dir
 from adpulse.sources.tables import read_named
 
 
-def adopted_store(spark: SparkSession, base_dir: str, purpose: str) -> ServingStore:
-    """A new store that starts from the run history and the stored campaign summary."""
+def adopted_store(
+    spark: SparkSession, base_dir: str, purpose: str, run_history: DataFrame | None = None
+) -> ServingStore:
+    """A new store that starts from the run history (default: ``etl_runs``) and the stored campaign summary."""
     store = ServingStore(spark, new_work_dir(spark, purpose))
     rollup = read_named(spark, base_dir, "campaign_rollup").select(*CAMPAIGN_SUMMARY.columns)
-    store.adopt(read_named(spark, base_dir, "etl_runs"), {"campaign_summary": rollup})
+    history = run_history if run_history is not None else read_named(spark, base_dir, "etl_runs")
+    store.adopt(history, {"campaign_summary": rollup})
     return store
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import summaries as S
 from adpulse.operators.enrich import derive_event_fields, enrich_events
+from adpulse.plans.dashboard import dashboard_panels as panels
 from adpulse.sources.tables import read_named
 
 
@@ -56,3 +57,8 @@ def enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 def derive_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend, UTC hour and ISO weekday recomputed for every tracking row."""
     return derive_event_fields(_tracking(spark, base_dir))
+
+
+def dashboard_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gauges, bars, heatmap and trend figures for the dashboards, in one scan."""
+    return panels(_tracking(spark, base_dir))

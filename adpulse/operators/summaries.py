@@ -27,10 +27,20 @@ from adpulse.schemas import (
 
 def _measures(spec: SummarySpec) -> list[Column]:
     out = [F.sum(F.col(src).cast("long")).alias(name) for name, src in spec.sums]
+    out += [F.sum(F.col(src).cast("double")).alias(name) for name, src in spec.float_sums]
     out += [F.avg(F.col(src).cast("double")).alias(name) for name, src in spec.means]
     return out
 
 
+def _wide_measures(spec: SummarySpec) -> list[tuple[str, str]]:
+    """(output name, column of the wide grouping-sets frame) for each measure of ``spec``."""
+    return (
+        [(name, f"sum_{src}") for name, src in spec.sums]
+        + [(name, f"fsum_{src}") for name, src in spec.float_sums]
+        + [(name, f"avg_{src}") for name, src in spec.means]
+    )
+
+
 def summarize(enriched: DataFrame, spec: SummarySpec, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Aggregate enriched rows by ``spec``'s group keys (plus ``extra_keys`` in front)."""
     keys = list(extra_keys) + list(spec.group_keys)
@@ -80,12 +90,10 @@ def _grouping_columns(specs: Iterable[SummarySpec]) -> list[str]:
     return cols
 
 
-def _set_marker(spec: SummarySpec, specs: Sequence[SummarySpec]) -> str:
-    """A group key that only this spec's grouping set carries."""
-    for k in spec.group_keys:
-        if all(k not in other.group_keys for other in specs if other is not spec):
-            return k
-    raise ValueError(f"{spec.name} shares all of its keys with another summary")
+def _grouping_id(spec: SummarySpec, keys: Sequence[str]) -> int:
+    """Spark's ``grouping_id()`` of ``spec``'s set: bit set for each key the set leaves out."""
+    n = len(keys)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(keys) if k not in spec.group_keys)
 
 
 def summarize_sets(
@@ -99,15 +107,20 @@ def summarize_sets(
     for every set.
     """
     keys = _grouping_columns(specs)
+    ids = [_grouping_id(spec, keys) for spec in specs]
+    if len(set(ids)) != len(ids):
+        raise ValueError("two summaries group by the same keys")
     measures: dict[str, Column] = {}
     for spec in specs:
         for name, src in spec.sums:
             measures.setdefault(f"sum_{src}", F.sum(F.col(src).cast("long")))
+        for name, src in spec.float_sums:
+            measures.setdefault(f"fsum_{src}", F.sum(F.col(src).cast("double")))
         for name, src in spec.means:
             measures.setdefault(f"avg_{src}", F.avg(F.col(src).cast("double")))
     which = F.lit(None).cast("string")
-    for spec in specs:
-        which = F.when(F.grouping(_set_marker(spec, specs)) == 0, F.lit(spec.name)).otherwise(which)
+    for spec, gid in zip(specs, ids):
+        which = F.when(F.grouping_id() == F.lit(gid), F.lit(spec.name)).otherwise(which)
     grouped = enriched.groupingSets([list(s.group_keys) for s in specs], *keys)
     measures.update(extra or {})
     return grouped.agg(*[c.alias(n) for n, c in measures.items()], which.alias("summary"))
@@ -116,13 +129,17 @@ def summarize_sets(
 def split_sets(wide: DataFrame, spec: SummarySpec) -> DataFrame:
     """One summary out of :func:`summarize_sets`' output, with its declared columns."""
     cols = [F.col(k) for k in spec.group_keys]
-    cols += [F.col(f"sum_{src}").alias(name) for name, src in spec.sums]
-    cols += [F.col(f"avg_{src}").alias(name) for name, src in spec.means]
+    cols += [F.col(col).alias(name) for name, col in _wide_measures(spec)]
     return wide.where(F.col("summary") == spec.name).select(*cols)
 
 
 def key_text(spec: SummarySpec) -> Column:
-    """The key as text; several key parts are joined by ``|`` and any null part gives null."""
+    """The key as text; several key parts are joined by ``|`` and any null part gives null.
+
+    A summary with no keys (a grand total) has the key text ``all``.
+    """
+    if not spec.group_keys:
+        return F.lit("all")
     parts: list[Column] = []
     for k in spec.group_keys:
         if parts:
@@ -144,7 +161,7 @@ def summarize_long(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_S
     for spec in specs:
         is_set = F.col("summary") == spec.name
         key_expr = F.when(is_set, key_text(spec)).otherwise(key_expr)
-        pairs = [(name, f"sum_{src}") for name, src in spec.sums] + [(name, f"avg_{src}") for name, src in spec.means]
+        pairs = _wide_measures(spec)
         entries = F.array(
             *[F.struct(F.lit(name).alias("measure"), F.col(col).cast("double").alias("value")) for name, col in pairs]
         )

@@ -77,7 +77,8 @@ class SummarySpec:
 
     ``group_keys`` group a batch; ``merge_keys`` identify a stored row. Columns in
     ``sums`` are additive on merge; columns in ``means`` (and any group key that is
-    not a merge key) are replaced by the newest batch's value. ``tie_break`` orders
+    not a merge key) are replaced by the newest batch's value; ``float_sums`` are
+    additive sums kept as double (spend). ``tie_break`` orders
     several batch rows that share one merge key: the greatest wins.
     """
 
@@ -87,6 +88,7 @@ class SummarySpec:
     means: tuple[tuple[str, str], ...] = ()
     merge_keys: tuple[str, ...] | None = None
     tie_break: tuple[str, ...] = field(default=())
+    float_sums: tuple[tuple[str, str], ...] = ()
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -94,11 +96,11 @@ class SummarySpec:
 
     @property
     def additive(self) -> tuple[str, ...]:
-        return tuple(out for out, _ in self.sums)
+        return tuple(out for out, _ in self.sums) + tuple(out for out, _ in self.float_sums)
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return self.group_keys + self.additive + tuple(out for out, _ in self.means)
+        return self.group_keys + self.additive + tuple(out for out, _ in self.float_sums) + tuple(out for out, _ in self.means)
 
     @property
     def replaced(self) -> tuple[str, ...]:
@@ -108,6 +110,7 @@ class SummarySpec:
         source = {f.name: f.dataType for f in ENRICHED_SCHEMA.fields}
         fields = [T.StructField(k, source[k]) for k in self.group_keys]
         fields += [T.StructField(out, T.LongType()) for out, _ in self.sums]
+        fields += [T.StructField(out, T.DoubleType()) for out, _ in self.float_sums]
         fields += [T.StructField(out, T.DoubleType()) for out, _ in self.means]
         return T.StructType(fields)
 
