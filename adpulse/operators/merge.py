@@ -26,6 +26,7 @@ from adpulse.schemas import (
     HOURLY_STATS,
     INDUSTRY_SUMMARY,
     PUBLISHER_SUMMARY,
+    SUMMARY_SPECS,
     SummarySpec,
 )
 
@@ -117,3 +118,22 @@ def fold_batches(enriched: DataFrame, batch: str, spec: SummarySpec, state: Data
             per_batch
         )
     return merge_tagged(per_batch, spec.keys, spec.additive, columns, tie_break=spec.tie_break)
+
+
+def merge_wide(state: DataFrame, delta: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
+    """Merge several serving tables at once in the wide grouping-sets layout.
+
+    Both inputs carry a ``summary`` column naming the table of each row. Rows
+    are grouped by the table name and every merge key (keys a table does not
+    use are null), so one shuffle merges all tables; ``sum_*`` columns add and
+    the rest are replaced, with the specs' tie-breaks applied in order.
+    """
+    keys = ["summary"]
+    ties: list[str] = []
+    for spec in specs:
+        keys += [k for k in spec.keys if k not in keys]
+        ties += [t for t in spec.tie_break if t not in ties]
+    columns = state.columns
+    additive = [c for c in columns if c.startswith("sum_") or c.startswith("fsum_")]
+    tagged = state.withColumn(SEQ, F.lit(0)).unionByName(delta.select(*columns).withColumn(SEQ, F.lit(1)))
+    return merge_tagged(tagged, keys, additive, columns, tie_break=ties)

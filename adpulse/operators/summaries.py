@@ -12,11 +12,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.operators.enrich import enrich_events
 from adpulse.schemas import (
     CAMPAIGN_SUMMARY,
     DAILY_STATS,
+    ENRICHED_SCHEMA,
     HOURLY_STATS,
     INDUSTRY_SUMMARY,
     PUBLISHER_SUMMARY,
@@ -126,6 +128,37 @@ def summarize_sets(
     return grouped.agg(*[c.alias(n) for n, c in measures.items()], which.alias("summary"))
 
 
+def wide_schema(specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> T.StructType:
+    """Schema of :func:`summarize_sets`' output for ``specs`` (without extra aggregates)."""
+    source = {f.name: f.dataType for f in ENRICHED_SCHEMA.fields}
+    fields = [T.StructField(k, source[k]) for k in _grouping_columns(specs)]
+    seen: set[str] = set()
+    for spec in specs:
+        for name, col in _wide_measures(spec):
+            if col not in seen:
+                seen.add(col)
+                fields.append(T.StructField(col, T.DoubleType() if not col.startswith("sum_") else T.LongType()))
+    fields.append(T.StructField("summary", T.StringType()))
+    return T.StructType(fields)
+
+
+def to_wide(df: DataFrame, spec: SummarySpec, schema: T.StructType | None = None) -> DataFrame:
+    """A summary in its own columns turned into :func:`summarize_sets`' wide layout."""
+    schema = schema or wide_schema()
+    named = {col: name for name, col in _wide_measures(spec)}
+    cols = []
+    for f in schema.fields:
+        if f.name == "summary":
+            cols.append(F.lit(spec.name).alias("summary"))
+        elif f.name in spec.group_keys:
+            cols.append(F.col(f.name).cast(f.dataType))
+        elif f.name in named:
+            cols.append(F.col(named[f.name]).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def split_sets(wide: DataFrame, spec: SummarySpec) -> DataFrame:
     """One summary out of :func:`summarize_sets`' output, with its declared columns."""
     cols = [F.col(k) for k in spec.group_keys]

@@ -7,7 +7,8 @@ Order of writes within a run ``n`` (all idempotent, see :mod:`adpulse.plans.stor
    written copy, so the summaries, the log and the checkpoint describe the same
    rows even if the source changes during the run;
 2. the five batch summaries, in one scan and one shuffle (grouping sets);
-3. each serving table: snapshot ``n-1`` merged with the batch summary;
+3. the serving tables: all five snapshots of run ``n-1`` merged with the batch
+   summaries in one union and one aggregation, written as run ``n``;
 4. the run-log row with the batch's greatest ``ts`` as the new checkpoint.
 
 A run that fails anywhere before step 4 is invisible; running it again gives
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.checkpoint import Checkpoint, filter_after_checkpoint
 from adpulse.operators.enrich import enrich_events
-from adpulse.operators.merge import merge_with_spec
-from adpulse.operators.summaries import split_sets, summarize_sets
+from adpulse.operators.merge import merge_wide
+from adpulse.operators.summaries import summarize_sets
 from adpulse.plans.store import ServingStore, now_micros
 from adpulse.schemas import SUMMARY_SPECS
 
@@ -61,16 +62,11 @@ def apply_batch(
     store.write_event_log(run_id, enrich_events(batch))
     notify("event_log")
     logged = store.read_event_log_run(run_id)
-    wide = summarize_sets(logged, SUMMARY_SPECS, extra={"max_ts_us": F.max(F.unix_micros("ts"))})
-    store.write_deltas(run_id, wide)
+    store.write_deltas(run_id, summarize_sets(logged, SUMMARY_SPECS, extra={"max_ts_us": F.max(F.unix_micros("ts"))}))
     deltas = store.read_deltas(run_id)
-    for spec in SUMMARY_SPECS:
-        if base_version is None:
-            previous = store.empty_table(spec.name)
-        else:
-            previous = store.read_table(spec.name, base_version)
-        store.write_table(spec.name, run_id, merge_with_spec(previous, split_sets(deltas, spec), spec))
-        notify(spec.name)
+    previous = store.read_wide(base_version)
+    store.write_wide(run_id, merge_wide(previous, deltas.drop("max_ts_us"), SUMMARY_SPECS))
+    notify("serving_tables")
     last = deltas.where(F.col("summary") == SUMMARY_SPECS[-1].name).agg(F.max("max_ts_us")).first()[0]
     store.commit(run_id, started, last, stream_epoch=stream_epoch)
     notify("commit")

@@ -2,10 +2,14 @@
 
 Layout under ``root``::
 
-    run_log/                      one small file per committed run (the commit point)
-    event_log/run_id=<n>/         enriched rows of run n
-    deltas/run_id=<n>/            the batch summaries of run n (all five, wide form)
-    tables/<name>/run_id=<n>/     snapshot of serving table <name> after run n
+    run_log/                           one small file per committed run (the commit point)
+    event_log/run_id=<n>/              enriched rows of run n
+    deltas/run_id=<n>/                 the batch summaries of run n (all five, wide layout)
+    tables/run_id=<n>/summary=<name>/  serving table <name> after run n (wide layout)
+
+The five serving tables share one wide layout (see
+:func:`adpulse.operators.summaries.summarize_sets`), so a run merges and writes
+all of them in one job, and reading one table prunes to its own folder.
 
 A run writes everything under its own ``run_id`` in overwrite mode and appends
 its run-log row last. Readers only look at committed runs, so a run that died
@@ -28,6 +32,7 @@ from pyspark.sql import types as T
 
 from adpulse.functions.events import timestamp_from_micros
 from adpulse.operators.checkpoint import COMMITTED, Checkpoint, micros_of
+from adpulse.operators.summaries import split_sets, to_wide, wide_schema
 from adpulse.schemas import ENRICHED_SCHEMA, RUN_LOG_SCHEMA, SPECS_BY_NAME
 
 STORE_RUN_SCHEMA = T.StructType(list(RUN_LOG_SCHEMA.fields) + [T.StructField("stream_epoch", T.LongType())])
@@ -66,8 +71,8 @@ class ServingStore:
     def run_path(self, area: str, run_id: int) -> str:
         return os.path.join(self.root, area, f"run_id={run_id}")
 
-    def table_path(self, name: str, run_id: int) -> str:
-        return os.path.join(self.root, "tables", name, f"run_id={run_id}")
+    def tables_path(self, run_id: int) -> str:
+        return os.path.join(self.root, "tables", f"run_id={run_id}")
 
     # run log
     def runs(self) -> DataFrame:
@@ -140,23 +145,37 @@ class ServingStore:
     def empty_table(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], SPECS_BY_NAME[name].schema())
 
-    def read_table(self, name: str, version: int | None = None) -> DataFrame:
-        """Serving table ``name`` as of ``version`` (default: the latest committed run)."""
-        if version is None:
-            version = self.status().state_version
+    def empty_wide(self) -> DataFrame:
+        return self.spark.createDataFrame([], wide_schema())
+
+    def read_wide(self, version: int | None) -> DataFrame:
+        """All serving tables as of run ``version`` in the wide layout (empty when there are none)."""
         if version is None:
-            return self.empty_table(name)
-        schema = SPECS_BY_NAME[name].schema()
+            return self.empty_wide()
         try:
-            return self.spark.read.schema(schema).parquet(self.table_path(name, version))
+            return self.spark.read.schema(wide_schema()).parquet(self.tables_path(version))
         except AnalysisException:
-            return self.empty_table(name)
+            return self.empty_wide()
+
+    def write_wide(self, run_id: int, wide: DataFrame) -> None:
+        """Write all serving tables of run ``run_id`` (overwrite: idempotent)."""
+        cols = [f.name for f in wide_schema().fields]
+        wide.select(*cols).write.mode("overwrite").partitionBy("summary").parquet(self.tables_path(run_id))
+
+    def read_table(self, name: str, version: int | None = None) -> DataFrame:
+        """Serving table ``name`` with its declared columns as of ``version`` (default: latest)."""
+        if version is None:
+            version = self.status().state_version
+        return split_sets(self.read_wide(version), SPECS_BY_NAME[name])
 
     def write_table(self, name: str, run_id: int, df: DataFrame) -> None:
-        """Write a snapshot with the table's declared column types (overwrite: idempotent)."""
-        schema = SPECS_BY_NAME[name].schema()
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        typed.write.mode("overwrite").parquet(self.table_path(name, run_id))
+        """Write one serving table of run ``run_id``, leaving the others of that run in place."""
+        spec = SPECS_BY_NAME[name]
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema().fields])
+        cols = [f.name for f in wide_schema().fields]
+        to_wide(typed, spec).select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "summary"
+        ).parquet(self.tables_path(run_id))
 
     # batch summaries
     def write_deltas(self, run_id: int, wide: DataFrame) -> None:
