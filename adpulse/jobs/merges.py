@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import merge as M
-from adpulse.operators import quality as Q
 from adpulse.operators.checkpoint import batch_number, filter_after_checkpoint, micros_of, read_checkpoint
 from adpulse.operators.enrich import enrich_events
 from adpulse.operators.summaries import campaign_summary
 from adpulse.schemas import CAMPAIGN_SUMMARY, DAILY_STATS, HOURLY_STATS, INDUSTRY_SUMMARY, PUBLISHER_SUMMARY, SummarySpec
+from adpulse.session import new_work_dir
+from adpulse.sources.sinks import KeyedEventTable
 from adpulse.sources.tables import read_named
 
 UTC = dt.timezone.utc
@@ -80,8 +81,11 @@ def campaign_spend_by_batch(spark: SparkSession, base_dir: str, cuts=STANDARD_CU
 
 
 def upsert_tracking_resends(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed event table after loading tracking and then the second load."""
-    return Q.upsert_by_key([read_named(spark, base_dir, "tracking"), read_named(spark, base_dir, "tracking_resends")])
+    """The keyed event table written by loading tracking and then the second load."""
+    table = KeyedEventTable(spark, new_work_dir(spark, "keyed-events"))
+    table.load(read_named(spark, base_dir, "tracking"))
+    table.load(read_named(spark, base_dir, "tracking_resends"))
+    return table.read()
 
 
 def campaign_summary_after_resends(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,3 +62,13 @@ def derive_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_panels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gauges, bars, heatmap and trend figures for the dashboards, in one scan."""
     return panels(_tracking(spark, base_dir))
+
+
+def campaign_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign and UTC day: totals, spend and mean ratios, for trend lines."""
+    return S.campaign_daily_trend(enrich_events(_tracking(spark, base_dir)))
+
+
+def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, impressions, clicks and applies per normalised device label."""
+    return S.device_mix(_tracking(spark, base_dir))

@@ -24,21 +24,30 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(dim) if n <= max_rows else dim
 
 
+HIT = "_dim_hit"
+
+
 class Lookup(NamedTuple):
-    """Rows that found their dimension row (with its labels) and rows that did not."""
+    """Rows that found their dimension row (with its labels) and rows that did not.
+
+    ``joined`` holds every row once, relabelled where matched, with the
+    boolean column ``HIT``; ``matched`` and ``unmatched`` are its two parts.
+    """
 
     matched: DataFrame
     unmatched: DataFrame
+    joined: DataFrame
 
 
 def _lookup(facts: DataFrame, dim: DataFrame, key: str, replaced: dict[str, str], max_rows: int) -> Lookup:
-    hit = "_dim_hit"
-    right = dim.select(F.col(key), *[F.col(src).alias(f"_dim_{dst}") for dst, src in replaced.items()], F.lit(True).alias(hit))
+    right = dim.select(F.col(key), *[F.col(src).alias(f"_dim_{dst}") for dst, src in replaced.items()], F.lit(True).alias(HIT))
     joined = facts.join(bounded_broadcast(right, max_rows), on=key, how="left")
-    cols = [F.col(f"_dim_{c}").alias(c) if c in replaced else F.col(c) for c in facts.columns]
-    matched = joined.where(F.col(hit)).select(*cols)
-    unmatched = joined.where(F.col(hit).isNull()).select(*facts.columns)
-    return Lookup(matched, unmatched)
+    hit = F.coalesce(F.col(HIT), F.lit(False))
+    relabelled = [F.when(hit, F.col(f"_dim_{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c) for c in facts.columns]
+    both = joined.select(*relabelled, hit.alias(HIT))
+    matched = both.where(F.col(HIT)).drop(HIT)
+    unmatched = both.where(~F.col(HIT)).drop(HIT)
+    return Lookup(matched, unmatched, both)
 
 
 def attach_publisher(facts: DataFrame, publishers: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Lookup:

@@ -211,3 +211,33 @@ def summarize_all(tracking: DataFrame) -> dict[str, DataFrame]:
     for spec in SUMMARY_SPECS:
         out[spec.name] = summarize(enriched, spec)
     return out
+
+
+def event_date_utc(ts: str = "ts") -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def campaign_daily_trend(enriched: DataFrame) -> DataFrame:
+    """Per (campaign, UTC day of ``ts``): totals, spend and mean ratios; a null time is its own day."""
+    return enriched.groupBy("campaign_id", event_date_utc().alias("event_date")).agg(
+        F.sum(F.col("impressions").cast("long")).alias("total_impressions"),
+        F.sum(F.col("clicks").cast("long")).alias("total_clicks"),
+        F.sum(F.col("apply_count").cast("long")).alias("total_applies"),
+        F.sum("cost").alias("total_cost"),
+        F.avg("ctr").alias("avg_ctr"),
+        F.avg("cpc").alias("avg_cpc"),
+        F.avg("cpa").alias("avg_cpa"),
+        F.avg("roi").alias("avg_roi"),
+    )
+
+
+def device_mix(tracking: DataFrame) -> DataFrame:
+    """Traffic per device label, trimmed and lower-cased; a missing label counts as ``unknown``."""
+    label = F.coalesce(F.lower(F.regexp_replace(F.col("device"), r"(?U)^\s+|\s+$", "")), F.lit("unknown"))
+    return tracking.groupBy(label.alias("device")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col("impressions").cast("long")).alias("impressions"),
+        F.sum(F.col("clicks").cast("long")).alias("clicks"),
+        F.sum(F.col("apply_count").cast("long")).alias("applies"),
+    )

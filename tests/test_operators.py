@@ -113,3 +113,32 @@ def test_fold_equals_one_shot_totals_for_any_split(spark):
     folded = {r.campaign_id: (r.total_impressions, r.total_clicks, r.total_applies) for r in fold_batches(df, "batch", CAMPAIGN_SUMMARY).collect()}
     once = {r.campaign_id: (r.total_impressions, r.total_clicks, r.total_applies) for r in campaign_summary(df).collect()}
     assert folded == once
+
+
+def test_lookup_reports_null_and_unknown_ids(spark):
+    from adpulse.operators.dimensions import attach_publisher
+
+    rows = [
+        event("a", "2024-01-01 00:00:00", 1, 1, 1, 0, 0, 1, 5, publisher_name="copied"),
+        event("b", "2024-01-01 00:00:00", 99, 1, 1, 0, 0, 1, 5),
+        event("c", "2024-01-01 00:00:00", None, 1, 1, 0, 0, 1, 5),
+    ]
+    dims = spark.createDataFrame([(1, "Dimension name", "HIGH", None, 1, 2)], "publisher_id long, publisher_name string, traffic_tier string, quality_tier string, bid_lo int, bid_hi int")
+    lookup = attach_publisher(frame(spark, rows), dims)
+    matched = lookup.matched.collect()
+    assert [(r.event_id, r.publisher_name, r.publisher_traffic, r.publisher_quality) for r in matched] == [("a", "Dimension name", "HIGH", None)]
+    assert sorted(r.event_id for r in lookup.unmatched.collect()) == ["b", "c"]
+
+
+def test_keyed_event_table_versions(spark):
+    from adpulse.session import new_work_dir
+    from adpulse.sources.sinks import KeyedEventTable
+
+    table = KeyedEventTable(spark, new_work_dir(spark, "test-keyed"))
+    first = frame(spark, [event("a", "2024-01-05 00:00:00", 1, 1, 100, 10, 1, 1, 10), event("a", "2024-01-04 00:00:00", 1, 1, 5, 1, 0, 1, 10)])
+    second = frame(spark, [event("a", "2024-01-01 00:00:00", 1, 1, 7, 1, 0, 1, 10), event("b", "2024-01-01 00:00:00", 1, 1, 1, 0, 0, 1, 10)])
+    assert table.load(first) == 1
+    assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 100}
+    assert table.load(second) == 2
+    assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 7, "b": 1}
+    assert {r.event_id: r.impressions for r in table.read(1).collect()} == {"a": 100}
