@@ -1,8 +1,8 @@
 """Lookups of tracking rows against the publisher and job dimensions.
 
 A dimension is broadcast only after its row count is checked against a bound;
-above it the lookup is a shuffle join, where adaptive execution splits the
-partition of a hot job or publisher into several tasks. Reports that only need
+above it the lookup is a shuffle join in which keys holding many fact rows (a
+hot job or publisher) are salted over several tasks. Reports that only need
 counts per id aggregate the facts first, so the join sees one row per id.
 """
 
@@ -16,12 +16,54 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# A join key with at least this many fact rows is spread over SALT_BUCKETS tasks.
+HOT_KEY_MIN_ROWS = 1_000_000
+SALT_BUCKETS = 64
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    *,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
+    salt_source: str = "event_id",
+) -> DataFrame:
+    """``facts LEFT JOIN dim USING (key)`` for a dimension with unique keys.
+
+    A dimension of at most ``max_rows`` rows is broadcast. A larger one is
+    joined by shuffle; keys holding at least ``hot_min_rows`` fact rows (found
+    by one pre-aggregated count per key) are salted: their fact rows are spread
+    over ``salt_buckets`` values by a hash of ``salt_source``, and only their
+    dimension rows are copied once per value. No task then holds a hot key's
+    rows alone, and the facts are read once by the join.
+    """
+    if fits_broadcast(dim, max_rows):
+        return facts.join(F.broadcast(dim), on=key, how="left")
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") >= F.lit(hot_min_rows)).select(key, F.lit(True).alias("_hot"))
+    if not fits_broadcast(hot, max_rows):
+        raise ValueError(f"more than {max_rows} hot keys in {key}; raise hot_min_rows")
+    hot = F.broadcast(hot)
+    salted_facts = facts.join(hot, on=key, how="left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salt_buckets))).otherwise(F.lit(0)),
+    ).drop("_hot")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(hot, on=key, how="left").select("*", F.explode(spread).alias("_salt")).drop("_hot")
+    return salted_facts.join(salted_dim, on=[key, "_salt"], how="left").drop("_salt")
 
 
 HIT = "_dim_hit"
@@ -41,7 +83,7 @@ class Lookup(NamedTuple):
 
 def _lookup(facts: DataFrame, dim: DataFrame, key: str, replaced: dict[str, str], max_rows: int) -> Lookup:
     right = dim.select(F.col(key), *[F.col(src).alias(f"_dim_{dst}") for dst, src in replaced.items()], F.lit(True).alias(HIT))
-    joined = facts.join(bounded_broadcast(right, max_rows), on=key, how="left")
+    joined = lookup_join(facts, right, key, max_rows=max_rows)
     hit = F.coalesce(F.col(HIT), F.lit(False))
     relabelled = [F.when(hit, F.col(f"_dim_{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c) for c in facts.columns]
     both = joined.select(*relabelled, hit.alias(HIT))

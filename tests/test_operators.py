@@ -142,3 +142,19 @@ def test_keyed_event_table_versions(spark):
     assert table.load(second) == 2
     assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 7, "b": 1}
     assert {r.event_id: r.impressions for r in table.read(1).collect()} == {"a": 100}
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark):
+    from adpulse.operators.dimensions import lookup_join
+
+    facts = spark.range(5000).select(
+        F.concat(F.lit("e"), F.col("id").cast("string")).alias("event_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") < 3000, F.lit(7)).otherwise(F.col("id") % 50).cast("long").alias("job_id"),
+    )
+    dim = spark.range(40).select(F.col("id").alias("job_id"), (F.col("id") * 10).alias("campaign_id"))
+    plain = lookup_join(facts, dim, "job_id")
+    salted = lookup_join(facts, dim, "job_id", max_rows=10, hot_min_rows=500, salt_buckets=8)
+    assert "BroadcastHashJoin" in salted._jdf.queryExecution().executedPlan().toString()
+    key = lambda r: r.event_id
+    assert sorted(plain.collect(), key=key) == sorted(salted.select(*plain.columns).collect(), key=key)
+    assert salted.count() == 5000
