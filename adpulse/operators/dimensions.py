@@ -110,16 +110,30 @@ def attach_job(facts: DataFrame, job_posts: DataFrame, max_rows: int = BROADCAST
 def unknown_dimension_report(tracking: DataFrame, publishers: DataFrame, job_posts: DataFrame) -> DataFrame:
     """Per (dimension, id): tracking rows whose non-null id the dimension lacks.
 
-    Rows are counted per id before the anti-join, so the join input is one row
-    per distinct id rather than one per event.
+    One scan counts rows per publisher id and per job id (grouping sets,
+    aggregated before the shuffle); both lookups then run on those counts, one
+    row per distinct id, in a single pipeline. Left joins with a marker are
+    used rather than anti-joins, which Catalyst would push below the
+    aggregation onto every event row.
     """
-
-    def report(name: str, key: str, dim: DataFrame) -> DataFrame:
-        counts = tracking.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-        missing = counts.join(dim.select(key), on=key, how="left_anti")
-        return missing.select(F.lit(name).alias("dimension"), F.col(key).alias("id"), "n_rows")
-
-    return report("publisher", "publisher_id", publishers).unionByName(report("job", "job_id", job_posts))
+    counts = tracking.groupingSets([["publisher_id"], ["job_id"]], "publisher_id", "job_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.grouping_id().alias("_set")
+    )
+    # grouping_id() is 1 for the publisher_id set (job_id left out) and 2 for the job_id set.
+    is_pub = F.col("_set") == F.lit(1)
+    is_job = F.col("_set") == F.lit(2)
+    pubs = bounded_broadcast(publishers.select("publisher_id", F.lit(True).alias("_pub_known")))
+    jobs = bounded_broadcast(job_posts.select("job_id", F.lit(True).alias("_job_known")))
+    checked = counts.join(pubs, on="publisher_id", how="left").join(jobs, on="job_id", how="left")
+    missing = checked.where(
+        (is_pub & F.col("publisher_id").isNotNull() & F.col("_pub_known").isNull())
+        | (is_job & F.col("job_id").isNotNull() & F.col("_job_known").isNull())
+    )
+    return missing.select(
+        F.when(is_pub, F.lit("publisher")).otherwise(F.lit("job")).alias("dimension"),
+        F.when(is_pub, F.col("publisher_id")).otherwise(F.col("job_id")).alias("id"),
+        "n_rows",
+    )
 
 
 def publisher_name_conflicts(tracking: DataFrame, publishers: DataFrame) -> DataFrame:

@@ -42,8 +42,12 @@ def merge_tagged(
     seq_col: str = SEQ,
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge rows already tagged with ``seq_col`` (greater = newer) into one row per key."""
-    order = F.struct(F.col(seq_col), *[F.col(c) for c in tie_break])
+    """Merge rows already tagged with ``seq_col`` (greater = newer) into one row per key.
+
+    Without a tie-break the ordering is the bare sequence number, which keeps
+    the aggregation hash-based for numeric columns.
+    """
+    order = F.struct(F.col(seq_col), *[F.col(c) for c in tie_break]) if tie_break else F.col(seq_col)
     aggs = []
     for c in columns:
         if c in keys:
@@ -111,12 +115,11 @@ def fold_batches(enriched: DataFrame, batch: str, spec: SummarySpec, state: Data
     equals merging the batch summaries one at a time, but costs one partially
     aggregated pass over the rows and one small aggregation over the summaries.
     """
-    per_batch = summarize(enriched, spec, extra_keys=[batch]).withColumnRenamed(batch, SEQ)
+    per_batch = summarize(enriched, spec, extra_keys=[batch]).withColumn(SEQ, F.col(batch).cast("long")).drop(batch)
     columns = list(spec.columns)
     if state is not None:
-        per_batch = state.select(*columns).withColumn(SEQ, F.lit(None).cast(per_batch.schema[SEQ].dataType)).unionByName(
-            per_batch
-        )
+        oldest = F.lit(-(2**62)).cast("long")
+        per_batch = state.select(*columns).withColumn(SEQ, oldest).unionByName(per_batch)
     return merge_tagged(per_batch, spec.keys, spec.additive, columns, tie_break=spec.tie_break)
 
 

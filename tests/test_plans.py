@@ -7,7 +7,8 @@ from adpulse.sources.tables import read_named
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan; after execution, only adaptive execution's final plan."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def no_python(text: str) -> bool:
@@ -40,7 +41,10 @@ def test_small_dimensions_are_broadcast(spark, sf01):
     assert "SortMergeJoin" not in text
 
 
-def test_unknown_report_aggregates_before_joining(spark, sf01):
+def test_unknown_report_aggregates_before_joining_in_one_scan(spark, sf01):
     df = audits.unknown_dimension_report(spark, sf01)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" in text and "LeftAnti" in text
+    df.collect()
+    text = plan(df)
+    assert text.count("tracking.parquet") == 1
+    joins = [line for line in text.splitlines() if "HashJoin" in line]
+    assert joins and all("LeftOuter" in j for j in joins)
