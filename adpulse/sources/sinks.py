@@ -29,50 +29,79 @@ def write_split(df: DataFrame, flag: str, target: str) -> tuple[DataFrame, DataF
 
 
 class KeyedEventTable:
-    """The event table keyed by ``event_id``, kept as numbered Parquet versions.
+    """The event table keyed by ``event_id``, kept merge-on-read.
 
-    Each load writes a new version: within the load a key keeps its latest
-    row by ``ts`` (ties: the greatest row), and it replaces whatever the
-    previous version held for that key. A version is never overwritten while it
-    is read; the highest complete version is the table.
+    Layout under ``root``::
+
+        loads/load=<n>/     the rows of load n, one per key (latest by ts, ties: greatest row)
+        base/upto=<n>/      a compacted copy of the table as of load n
+        manifest/           one small file per finished load or compaction
+
+    A load writes only its own rows, so its cost follows the load's size, not
+    the table's. Reading resolves each key to its row from the latest load
+    that holds it, in one aggregation over the newest base and the later
+    loads; :meth:`compact` writes that result as a new base. The manifest
+    entry is written after the data, so readers (which go by the manifest)
+    never see a partial write, and nothing a reader may use is overwritten.
+    All listing goes through Spark, so ``root`` may be on any shared storage.
     """
 
+    MANIFEST = T.StructType([T.StructField("kind", T.StringType()), T.StructField("number", T.LongType())])
+
     def __init__(self, spark: SparkSession, root: str, key: str = "event_id"):
         self.spark = spark
         self.root = root
         self.key = key
 
-    def _path(self, version: int) -> str:
-        return os.path.join(self.root, f"version={version}")
-
-    def versions(self) -> list[int]:
-        """Versions with a completed write (Spark's success marker present)."""
-        if not os.path.isdir(self.root):
-            return []
-        done = []
-        for name in os.listdir(self.root):
-            if name.startswith("version=") and os.path.exists(os.path.join(self.root, name, "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        versions = self.versions()
-        if version is None:
-            version = versions[-1] if versions else None
-        if version is None:
-            return self.spark.createDataFrame([], TRACKING_SCHEMA)
+    def _entries(self, kind: str) -> list[int]:
         try:
-            return self.spark.read.schema(TRACKING_SCHEMA).parquet(self._path(version))
+            manifest = self.spark.read.schema(self.MANIFEST).parquet(os.path.join(self.root, "manifest"))
         except AnalysisException:
+            return []
+        rows = manifest.where(F.col("kind") == kind).agg(F.sort_array(F.collect_set("number")).alias("n")).first()
+        return list(rows["n"]) if rows and rows["n"] else []
+
+    def _record(self, kind: str, number: int) -> None:
+        entry = self.spark.range(1).select(F.lit(kind).alias("kind"), F.lit(number).cast("long").alias("number"))
+        entry.write.mode("append").parquet(os.path.join(self.root, "manifest"))
+
+    def loads(self) -> list[int]:
+        return self._entries("load")
+
+    def bases(self) -> list[int]:
+        return self._entries("base")
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(TRACKING_SCHEMA).parquet(path)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table as of load ``upto`` (default: the latest load)."""
+        loads = [n for n in self.loads() if upto is None or n <= upto]
+        bases = [n for n in self.bases() if upto is None or n <= upto]
+        base = bases[-1] if bases else None
+        parts = [self._read(os.path.join(self.root, "base", f"upto={base}"))] if base is not None else []
+        parts += [self._read(os.path.join(self.root, "loads", f"load={n}")) for n in loads if base is None or n > base]
+        if not parts:
             return self.spark.createDataFrame([], TRACKING_SCHEMA)
+        if len(parts) == 1:
+            return parts[0]
+        return upsert_by_key(parts, self.key)
 
     def load(self, rows: DataFrame) -> int:
-        """Apply one load; returns the new version number."""
-        versions = self.versions()
-        current = versions[-1] if versions else None
-        loads = [rows.select(*TRACKING_SCHEMA.fieldNames())]
-        if current is not None:
-            loads.insert(0, self.read(current))
-        new_version = (current or 0) + 1
-        upsert_by_key(loads, self.key).write.mode("overwrite").parquet(self._path(new_version))
-        return new_version
+        """Write one load (latest row per key within it); returns its number."""
+        loads = self.loads()
+        number = (loads[-1] if loads else 0) + 1
+        latest = upsert_by_key([rows.select(*TRACKING_SCHEMA.fieldNames())], self.key)
+        latest.write.mode("overwrite").parquet(os.path.join(self.root, "loads", f"load={number}"))
+        self._record("load", number)
+        return number
+
+    def compact(self) -> int | None:
+        """Write the table as of the latest load as a new base; returns that load's number."""
+        loads = self.loads()
+        if not loads:
+            return None
+        upto = loads[-1]
+        self.read(upto).write.mode("overwrite").parquet(os.path.join(self.root, "base", f"upto={upto}"))
+        self._record("base", upto)
+        return upto

@@ -142,6 +142,11 @@ def test_keyed_event_table_versions(spark):
     assert table.load(second) == 2
     assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 7, "b": 1}
     assert {r.event_id: r.impressions for r in table.read(1).collect()} == {"a": 100}
+    assert table.compact() == 2
+    third = frame(spark, [event("b", "2024-01-09 00:00:00", 1, 1, 9, 0, 0, 1, 10)])
+    assert table.load(third) == 3
+    assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 7, "b": 9}
+    assert {r.event_id: r.impressions for r in table.read(2).collect()} == {"a": 7, "b": 1}
 
 
 def test_salted_lookup_equals_broadcast_lookup(spark):
