@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adpulse.plans.incremental import RunReport, apply_batch
-from adpulse.plans.store import ServingStore
+from adpulse.plans.store import RESET, ServingStore
 
 
 def backfill(store: ServingStore, tracking: DataFrame) -> RunReport:
     """All rows (including those without a time) as one batch over an empty state.
 
-    Prior state is ignored: the new run merges into nothing, so each serving
-    table is written afresh with its declared types, and the run commits the
+    Prior state is discarded: the new run merges into nothing, so each serving
+    table is written afresh with its declared types; it is committed as a
+    reset, so the event log restarts with its rows; and it commits the
     greatest ``ts`` as the checkpoint.
     """
     status = store.status()
     run_id = status.next_run_id
-    last = apply_batch(store, tracking, run_id, base_version=None)
+    last = apply_batch(store, tracking, run_id, base_version=None, kind=RESET)
     return RunReport("committed", run_id, status.checkpoint, last)

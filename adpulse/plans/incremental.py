@@ -27,7 +27,7 @@ from adpulse.operators.checkpoint import Checkpoint, filter_after_checkpoint
 from adpulse.operators.enrich import enrich_events
 from adpulse.operators.merge import merge_wide
 from adpulse.operators.summaries import summarize_sets
-from adpulse.plans.store import ServingStore, now_micros
+from adpulse.plans.store import REFRESH, ServingStore, now_micros
 from adpulse.schemas import SUMMARY_SPECS
 
 WriteHook = Callable[[str], None]
@@ -51,6 +51,7 @@ def apply_batch(
     *,
     stream_epoch: int | None = None,
     on_write: WriteHook | None = None,
+    kind: str = REFRESH,
 ) -> int | None:
     """Log, summarise, merge and commit one batch as run ``run_id``; returns its greatest ``ts``.
 
@@ -68,7 +69,7 @@ def apply_batch(
     store.write_wide(run_id, merge_wide(previous, deltas.drop("max_ts_us"), SUMMARY_SPECS))
     notify("serving_tables")
     last = deltas.where(F.col("summary") == SUMMARY_SPECS[-1].name).agg(F.max("max_ts_us")).first()[0]
-    store.commit(run_id, started, last, stream_epoch=stream_epoch)
+    store.commit(run_id, started, last, stream_epoch=stream_epoch, kind=kind)
     notify("commit")
     return last
 

@@ -35,7 +35,11 @@ from adpulse.operators.checkpoint import COMMITTED, Checkpoint, micros_of
 from adpulse.operators.summaries import split_sets, to_wide, wide_schema
 from adpulse.schemas import ENRICHED_SCHEMA, RUN_LOG_SCHEMA, SPECS_BY_NAME
 
-STORE_RUN_SCHEMA = T.StructType(list(RUN_LOG_SCHEMA.fields) + [T.StructField("stream_epoch", T.LongType())])
+STORE_RUN_SCHEMA = T.StructType(
+    list(RUN_LOG_SCHEMA.fields) + [T.StructField("stream_epoch", T.LongType()), T.StructField("kind", T.StringType())]
+)
+REFRESH = "refresh"
+RESET = "reset"
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class StoreStatus:
     state_version: int | None
     next_run_id: int
     last_stream_epoch: int | None
+    last_reset: int | None = None
 
 
 def now_micros() -> int:
@@ -92,6 +97,7 @@ class ServingStore:
             F.max(F.when(committed, F.col("run_id"))).alias("version"),
             F.max("run_id").alias("max_id"),
             F.max(F.when(committed, F.col("stream_epoch"))).alias("epoch"),
+            F.max(F.when(committed & (F.col("kind") == RESET), F.col("run_id"))).alias("reset"),
         ).first()
         ck = row["ck"]
         checkpoint = Checkpoint(int(ck["us"]), int(ck["run_id"])) if ck is not None else Checkpoint(None, None)
@@ -101,6 +107,7 @@ class ServingStore:
             state_version=row["version"],
             next_run_id=(max_id + 1) if max_id is not None else 1,
             last_stream_epoch=row["epoch"],
+            last_reset=row["reset"],
         )
 
     def commit(
@@ -111,8 +118,13 @@ class ServingStore:
         *,
         stream_epoch: int | None = None,
         status: str = COMMITTED,
+        kind: str = REFRESH,
     ) -> None:
-        """Append the run's log row; this is the last write of a run and makes it visible."""
+        """Append the run's log row; this is the last write of a run and makes it visible.
+
+        A ``reset`` run (a backfill) replaces everything before it: the event
+        log then starts at that run.
+        """
         row = self.spark.range(1).select(
             F.lit(run_id).cast("long").alias("run_id"),
             timestamp_from_micros(started_us).alias("started_at"),
@@ -120,6 +132,7 @@ class ServingStore:
             F.lit(status).alias("status"),
             (timestamp_from_micros(last_ts_us) if last_ts_us is not None else F.lit(None).cast("timestamp")).alias("last_ts"),
             F.lit(stream_epoch).cast("long").alias("stream_epoch"),
+            F.lit(kind).alias("kind"),
         )
         row.coalesce(1).write.mode("append").parquet(self.run_log_path)
 
@@ -131,9 +144,9 @@ class ServingStore:
         """
         if run_history is not None:
             history = run_history.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
-            history.withColumn("stream_epoch", F.lit(None).cast("long")).coalesce(1).write.mode("append").parquet(
-                self.run_log_path
-            )
+            history.withColumns({"stream_epoch": F.lit(None).cast("long"), "kind": F.lit(REFRESH)}).coalesce(1).write.mode(
+                "append"
+            ).parquet(self.run_log_path)
         version = self.status().state_version
         if version is None:
             version = 0
@@ -195,17 +208,27 @@ class ServingStore:
         return self.spark.read.schema(ENRICHED_SCHEMA).parquet(self.run_path("event_log", run_id))
 
     def event_log(self) -> DataFrame:
-        """The log of committed runs only; the semi-join lets Spark prune uncommitted run folders."""
+        """The log of committed runs since the last reset; the semi-join lets Spark prune other run folders."""
         schema = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField("run_id", T.LongType())])
         try:
             log = self.spark.read.schema(schema).option("basePath", self.event_log_path).parquet(self.event_log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], ENRICHED_SCHEMA)
-        committed = self.runs().where(F.col("status") == COMMITTED).select("run_id").distinct()
+        committed = self.runs().where(F.col("status") == COMMITTED)
+        reset = self.status().last_reset
+        if reset is not None:
+            committed = committed.where(F.col("run_id") >= F.lit(reset))
+        committed = committed.select("run_id").distinct()
         return log.join(F.broadcast(committed), on="run_id", how="left_semi").select(
             *[f.name for f in ENRICHED_SCHEMA.fields]
         )
 
-    def append_event_log(self, enriched: DataFrame, run_id: int) -> None:
-        """Alias of :meth:`write_event_log` for callers that think of the log as append-only."""
-        self.write_event_log(run_id, enriched)
+    def export(self, target_dir: str) -> None:
+        """Write the event log and the five serving tables, with declared types, to ``target_dir/<name>``.
+
+        Each table is written in overwrite mode, which replaces an earlier
+        export the way dropping and recreating the tables would.
+        """
+        self.event_log().write.mode("overwrite").parquet(os.path.join(target_dir, "enriched_events"))
+        for name in SPECS_BY_NAME:
+            self.read_table(name).write.mode("overwrite").parquet(os.path.join(target_dir, name))

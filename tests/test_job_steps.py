@@ -6,6 +6,7 @@ from adpulse.jobs.audits import ingest_tracking
 from adpulse.jobs.merges import STANDARD_CUTS
 from adpulse.operators.checkpoint import batch_number
 from adpulse.plans.backfill import backfill
+from adpulse.plans.incremental import run_incremental
 from adpulse.plans.replay import replay
 from adpulse.plans.store import ServingStore
 from adpulse.session import new_work_dir
@@ -33,6 +34,7 @@ def test_replay_commits_one_checkpoint_per_run_and_logs_rows_once(spark, sf01):
 def test_backfill_writes_all_tables_and_commits_greatest_ts(spark, sf01):
     tracking = read_named(spark, sf01, "tracking")
     store = ServingStore(spark, new_work_dir(spark, "test-backfill"))
+    run_incremental(store, tracking.where(F.col("ts") < F.lit("2025-10-01").cast("timestamp")))
     backfill(store, tracking)
     greatest = tracking.agg(F.max(F.unix_micros("ts"))).first()[0]
     assert store.status().checkpoint.ts_micros == greatest
@@ -42,6 +44,10 @@ def test_backfill_writes_all_tables_and_commits_greatest_ts(spark, sf01):
         assert table.count() > 0
         assert dict(table.dtypes)[key] in ("bigint", "string", "int")
     assert dict(store.read_table("campaign_summary").dtypes)["total_clicks"] == "bigint"
+    exported = new_work_dir(spark, "test-export")
+    store.export(exported)
+    assert spark.read.parquet(f"{exported}/enriched_events").count() == tracking.count()
+    assert spark.read.parquet(f"{exported}/daily_stats").count() == store.read_table("daily_stats").count()
 
 
 def test_ingest_keeps_every_row_once(spark, sf01):
