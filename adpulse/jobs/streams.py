@@ -33,16 +33,20 @@ def stream_enriched_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_publisher_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publisher serving table (keyed by id) once the stream has read the whole table."""
     return stream_store(spark, base_dir).read_table("publisher_summary")
 
 
 def stream_industry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Industry serving table once the stream has read the whole table."""
     return stream_store(spark, base_dir).read_table("industry_summary")
 
 
 def stream_hourly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly serving table once the stream has read the whole table."""
     return stream_store(spark, base_dir).read_table("hourly_stats")
 
 
 def stream_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekday serving table once the stream has read the whole table."""
     return stream_store(spark, base_dir).read_table("daily_stats")

@@ -62,3 +62,23 @@ def test_ingest_keeps_every_row_once(spark, sf01):
     assert valid.count() + quarantined.count() == total
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {"null_ts", "unknown_publisher", "unknown_job"}
+
+
+def test_ingest_fails_on_a_type_mismatch(spark):
+    import pytest
+
+    from adpulse.sources.tables import SchemaMismatchError, scan_tracking
+
+    path = new_work_dir(spark, "test-mismatch")
+    # Made-up rows whose bid column is text instead of an integer.
+    spark.createDataFrame([("e1", "12")], "event_id string, bid string").write.parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        scan_tracking(spark, path)
+
+
+def test_catalog_names_every_job_with_a_description():
+    from adpulse.jobs.catalog import JOBS
+    from adpulse.jobs.reference import available
+
+    assert set(available()) <= set(JOBS)
+    assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
