@@ -64,11 +64,22 @@ def read_checkpoint(run_log: DataFrame) -> Checkpoint:
     return Checkpoint(int(row["us"]), int(row["run_id"]))
 
 
-def filter_after_checkpoint(tracking: DataFrame, checkpoint: Checkpoint | None) -> DataFrame:
-    """Rows with ``ts`` strictly after the checkpoint; every row when there is none."""
+def filter_after_checkpoint(
+    tracking: DataFrame, checkpoint: Checkpoint | None, date_partition: str | None = None
+) -> DataFrame:
+    """Rows with ``ts`` strictly after the checkpoint; every row when there is none.
+
+    When the source is partitioned by the UTC date of ``ts`` in column
+    ``date_partition``, the matching date bound is added too, so whole date
+    folders before the checkpoint are never listed or opened.
+    """
     if checkpoint is None or not checkpoint.exists:
         return tracking
-    return tracking.where(F.col("ts") > checkpoint.literal())
+    after = F.col("ts") > checkpoint.literal()
+    if date_partition:
+        day = F.date_from_unix_date(F.lit(checkpoint.ts_micros // 86_400_000_000).cast("int"))
+        after = after & (F.col(date_partition) >= day)
+    return tracking.where(after)
 
 
 def rows_not_after_checkpoint(tracking: DataFrame, checkpoint: Checkpoint) -> DataFrame:

@@ -74,16 +74,26 @@ def apply_batch(
     return last
 
 
-def run_incremental(store: ServingStore, tracking: DataFrame, *, on_write: WriteHook | None = None) -> RunReport:
+def run_incremental(
+    store: ServingStore,
+    tracking: DataFrame,
+    *,
+    on_write: WriteHook | None = None,
+    date_partition: str | None = None,
+) -> RunReport:
     """One checkpointed refresh of ``store`` from the tracking table.
 
     Rows strictly newer than the committed checkpoint form the batch (every
     row when there is none). An empty batch writes nothing and leaves the
     checkpoint alone. ``on_write`` is called after each durable write with the
-    step's name, which lets callers observe or interrupt a run.
+    step's name, which lets callers observe or interrupt a run. When the
+    source is partitioned by UTC event date, naming that column in
+    ``date_partition`` prunes the dates before the checkpoint.
     """
     status = store.status()
-    batch = filter_after_checkpoint(tracking, status.checkpoint)
+    batch = filter_after_checkpoint(tracking, status.checkpoint, date_partition)
+    if date_partition and date_partition in batch.columns:
+        batch = batch.drop(date_partition)
     if batch.isEmpty():
         return RunReport("empty", None, status.checkpoint)
     run_id = status.next_run_id

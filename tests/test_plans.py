@@ -48,3 +48,24 @@ def test_unknown_report_aggregates_before_joining_in_one_scan(spark, sf01):
     assert text.count("tracking.parquet") == 1
     joins = [line for line in text.splitlines() if "HashJoin" in line]
     assert joins and all("LeftOuter" in j for j in joins)
+
+
+def test_checkpoint_prunes_date_partitions(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.checkpoint import Checkpoint, filter_after_checkpoint, micros_of
+    from adpulse.operators.summaries import event_date_utc
+    from adpulse.session import new_work_dir
+    from tests.builders import ts
+
+    path = new_work_dir(spark, "test-partitioned")
+    tracking = read_named(spark, sf01, "tracking")
+    tracking.withColumn("event_date", event_date_utc()).write.partitionBy("event_date").parquet(path)
+    partitioned = spark.read.parquet(path)
+    checkpoint = Checkpoint(micros_of(ts("2025-11-20 12:00:00")), 1)
+    batch = filter_after_checkpoint(partitioned, checkpoint, date_partition="event_date")
+    text = plan(batch)
+    assert "PartitionFilters: [isnotnull(event_date" in text and "2025-11-20" in text
+    expected = filter_after_checkpoint(tracking, checkpoint).count()
+    assert batch.count() == expected
+    assert batch.where(F.col("event_date") < F.lit("2025-11-20").cast("date")).count() == 0
