@@ -50,6 +50,7 @@ def apply_batch(
     base_version: int | None,
     *,
     stream_epoch: int | None = None,
+    stream_source: str | None = None,
     on_write: WriteHook | None = None,
     kind: str = REFRESH,
 ) -> int | None:
@@ -69,7 +70,7 @@ def apply_batch(
     store.write_wide(run_id, merge_wide(previous, deltas.drop("max_ts_us"), SUMMARY_SPECS))
     notify("serving_tables")
     last = deltas.where(F.col("summary") == SUMMARY_SPECS[-1].name).agg(F.max("max_ts_us")).first()[0]
-    store.commit(run_id, started, last, stream_epoch=stream_epoch, kind=kind)
+    store.commit(run_id, started, last, stream_epoch=stream_epoch, stream_source=stream_source, kind=kind)
     notify("commit")
     return last
 

@@ -36,7 +36,12 @@ from adpulse.operators.summaries import split_sets, to_wide, wide_schema
 from adpulse.schemas import ENRICHED_SCHEMA, RUN_LOG_SCHEMA, SPECS_BY_NAME
 
 STORE_RUN_SCHEMA = T.StructType(
-    list(RUN_LOG_SCHEMA.fields) + [T.StructField("stream_epoch", T.LongType()), T.StructField("kind", T.StringType())]
+    list(RUN_LOG_SCHEMA.fields)
+    + [
+        T.StructField("stream_epoch", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("stream_source", T.StringType()),
+    ]
 )
 REFRESH = "refresh"
 RESET = "reset"
@@ -117,6 +122,7 @@ class ServingStore:
         last_ts_us: int | None,
         *,
         stream_epoch: int | None = None,
+        stream_source: str | None = None,
         status: str = COMMITTED,
         kind: str = REFRESH,
     ) -> None:
@@ -133,9 +139,15 @@ class ServingStore:
             (timestamp_from_micros(last_ts_us) if last_ts_us is not None else F.lit(None).cast("timestamp")).alias("last_ts"),
             F.lit(stream_epoch).cast("long").alias("stream_epoch"),
             F.lit(kind).alias("kind"),
+            F.lit(stream_source).cast("string").alias("stream_source"),
         )
         row.coalesce(1).write.mode("append").parquet(self.run_log_path)
 
+    def last_epoch(self, stream_source: str) -> int | None:
+        """The greatest micro-batch id applied from the stream whose progress lives in ``stream_source``."""
+        runs = self.runs().where((F.col("status") == COMMITTED) & (F.col("stream_source") == F.lit(stream_source)))
+        return runs.agg(F.max("stream_epoch")).first()[0]
+
     def adopt(self, run_history: DataFrame | None = None, states: dict[str, DataFrame] | None = None) -> None:
         """Start this store from an existing run history and serving tables.
 
@@ -144,9 +156,8 @@ class ServingStore:
         """
         if run_history is not None:
             history = run_history.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
-            history.withColumns({"stream_epoch": F.lit(None).cast("long"), "kind": F.lit(REFRESH)}).coalesce(1).write.mode(
-                "append"
-            ).parquet(self.run_log_path)
+            extra = {"stream_epoch": F.lit(None).cast("long"), "kind": F.lit(REFRESH), "stream_source": F.lit(None).cast("string")}
+            history.withColumns(extra).coalesce(1).write.mode("append").parquet(self.run_log_path)
         version = self.status().state_version
         if version is None:
             version = 0

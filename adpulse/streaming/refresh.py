@@ -28,9 +28,15 @@ def read_tracking_stream(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Tracking parquet files arriving in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(TRACKING_SCHEMA)
+    """Tracking parquet files arriving in ``folder`` as a stream with the declared schema.
+
+    ``options`` go to the file source as they are; for a long-running stream,
+    ``{"cleanSource": "archive", "sourceArchiveDir": ...}`` moves processed
+    files away so that listing the folder stays cheap.
+    """
+    reader = spark.readStream.schema(TRACKING_SCHEMA).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -39,24 +45,32 @@ def read_tracking_stream(
 
 
 class RefreshBatch:
-    """The ``foreachBatch`` function: apply each new epoch to the store exactly once."""
+    """The ``foreachBatch`` function: apply each new epoch to the store exactly once.
+
+    ``source`` names the stream (its progress folder): micro-batch ids restart
+    for a new progress folder, so they are compared only with those applied
+    from the same source.
+    """
 
-    def __init__(self, store: ServingStore, on_write: WriteHook | None = None):
+    def __init__(self, store: ServingStore, source: str, on_write: WriteHook | None = None):
         self.store = store
+        self.source = source
         self.on_write = on_write
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        status = self.store.status()
-        if status.last_stream_epoch is not None and epoch_id <= status.last_stream_epoch:
+        last = self.store.last_epoch(self.source)
+        if last is not None and epoch_id <= last:
             return
         if batch.isEmpty():
             return
+        status = self.store.status()
         apply_batch(
             self.store,
             batch,
             status.next_run_id,
             status.state_version,
             stream_epoch=epoch_id,
+            stream_source=self.source,
             on_write=self.on_write,
         )
 
@@ -76,7 +90,8 @@ def start_refresh_stream(
     ``available_now`` processes what has arrived and stops (for scheduled
     runs); otherwise the query triggers every ``processing_time``.
     """
-    writer = stream.writeStream.foreachBatch(RefreshBatch(store, on_write)).option("checkpointLocation", progress_dir)
+    sink = RefreshBatch(store, progress_dir, on_write)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress_dir)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

@@ -75,7 +75,7 @@ def test_clicks_agree_across_all_five_summaries(spark, rows):
 
 def test_replayed_stream_epoch_is_applied_once(spark):
     store = ServingStore(spark, new_work_dir(spark, "test-epochs"))
-    sink = RefreshBatch(store)
+    sink = RefreshBatch(store, "progress-1")
     batch = frame(spark, [event("a", "2024-01-01 00:00:00", 1, 1, 100, 10, 1, 2, 50)])
     sink(batch, 0)
     sink(batch, 0)
@@ -84,3 +84,6 @@ def test_replayed_stream_epoch_is_applied_once(spark):
     state = store.read_table("campaign_summary").collect()
     assert [(r.campaign_id, r.total_impressions) for r in state] == [(101, 150)]
     assert sorted(r.event_id for r in store.event_log().collect()) == ["a", "b"]
+    other = RefreshBatch(store, "progress-2")
+    other(frame(spark, [event("c", "2024-01-03 00:00:00", 1, 1, 1, 0, 0, 2, 50)]), 0)
+    assert sorted(r.event_id for r in store.event_log().collect()) == ["a", "b", "c"]
