@@ -10,7 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.operators.quality import upsert_by_key
-from adpulse.schemas import TRACKING_SCHEMA
+from adpulse.schemas import ENRICHED_SCHEMA, SPECS_BY_NAME, TRACKING_SCHEMA
+from adpulse.sources.tables import conform
+
+
+def append_enriched_events(enriched: DataFrame, path: str) -> None:
+    """Append enriched rows to a keyless Parquet log; repeated rows are kept."""
+    conform(enriched, ENRICHED_SCHEMA, source="enriched rows").write.mode("append").parquet(path)
+
+
+def conform_serving_table(df: DataFrame, name: str) -> DataFrame:
+    """A serving table with exactly its declared columns, in order, cast to their declared types.
+
+    Totals become 64-bit integers and averages doubles; a missing column fails.
+    """
+    schema = SPECS_BY_NAME[name].schema()
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{name} lacks columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def write_serving_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace the serving table at ``path`` (overwrite acts as drop and recreate)."""
+    conform_serving_table(df, name).write.mode("overwrite").parquet(path)
 
 
 def write_split(df: DataFrame, flag: str, target: str) -> tuple[DataFrame, DataFrame]:

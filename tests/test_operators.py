@@ -163,3 +163,18 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     key = lambda r: r.event_id
     assert sorted(plain.collect(), key=key) == sorted(salted.select(*plain.columns).collect(), key=key)
     assert salted.count() == 5000
+
+
+def test_append_and_conform_sinks(spark):
+    from adpulse.session import new_work_dir
+    from adpulse.sources.sinks import append_enriched_events, conform_serving_table
+
+    path = new_work_dir(spark, "test-append")
+    enriched = enrich_events(frame(spark, GOLDEN_RUN2[:2]))
+    append_enriched_events(enriched, path)
+    append_enriched_events(enriched, path)
+    assert spark.read.parquet(path).count() == 4
+    narrow = campaign_summary(enriched).withColumn("total_clicks", F.col("total_clicks").cast("int"))
+    assert dict(conform_serving_table(narrow, "campaign_summary").dtypes)["total_clicks"] == "bigint"
+    with pytest.raises(ValueError):
+        conform_serving_table(narrow.drop("avg_roi"), "campaign_summary")
