@@ -25,7 +25,7 @@ def derive_event_fields(tracking: DataFrame) -> DataFrame:
 
 
 def with_derived_fields(tracking: DataFrame) -> DataFrame:
-    """Overwrite ``cost``, ``hour`` and ``day_of_week`` with values derived at ingest."""
+    """Set ``cost``, ``hour`` and ``day_of_week`` to the values derived from counts and time (as at ingest)."""
     return tracking.withColumns(
         {"cost": event_cost("clicks", "bid"), "hour": hour_utc("ts"), "day_of_week": iso_weekday_utc("ts")}
     )

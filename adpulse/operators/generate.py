@@ -14,8 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import event_cost, hour_utc, iso_weekday_utc, timestamp_from_micros
+from adpulse.functions.events import timestamp_from_micros
 from adpulse.operators.dimensions import bounded_broadcast
+from adpulse.operators.enrich import with_derived_fields
 from adpulse.schemas import TRACKING_COLUMNS
 
 # Impressions per event by the publisher's traffic tier, inclusive bounds;
@@ -32,6 +33,8 @@ QUALITY_SD = 8
 MOBILE_SHARE = 0.75
 
 _UNIT = float(2**53)
+# Columns derived from the counts and time at ingest.
+_DERIVED = ("cost", "hour", "day_of_week")
 
 
 def uniform(seed: int, draw: str, row_id: str = "id") -> Column:
@@ -166,7 +169,6 @@ def generate_tracking(
     )
     with_clicks = staged.withColumn("clicks", F.floor(F.col("impressions") * F.col("_click_rate")).cast("int"))
     with_applies = with_clicks.withColumn("apply_count", F.floor(F.col("clicks") * F.col("_apply_rate")).cast("int"))
-    full = with_applies.withColumns(
-        {"cost": event_cost("clicks", "bid"), "hour": hour_utc("ts"), "day_of_week": iso_weekday_utc("ts")}
+    return with_derived_fields(with_applies.select(*[c for c in TRACKING_COLUMNS if c not in _DERIVED])).select(
+        *TRACKING_COLUMNS
     )
-    return full.select(*TRACKING_COLUMNS)
