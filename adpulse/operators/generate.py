@@ -74,7 +74,7 @@ def dense_index(df: DataFrame, key: str) -> DataFrame:
     counts = keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return keys.join(F.broadcast(offsets), on="_part").select(
+    return keys.join(bounded_broadcast(offsets), on="_part").select(
         key, (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("idx")
     )
 

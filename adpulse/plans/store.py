@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from adpulse.functions.events import timestamp_from_micros
 from adpulse.operators.checkpoint import COMMITTED, Checkpoint, micros_of
+from adpulse.operators.dimensions import bounded_broadcast
 from adpulse.operators.summaries import split_sets, to_wide, wide_schema
 from adpulse.schemas import ENRICHED_SCHEMA, RUN_LOG_SCHEMA, SPECS_BY_NAME
 
@@ -230,7 +231,7 @@ class ServingStore:
         if reset is not None:
             committed = committed.where(F.col("run_id") >= F.lit(reset))
         committed = committed.select("run_id").distinct()
-        return log.join(F.broadcast(committed), on="run_id", how="left_semi").select(
+        return log.join(bounded_broadcast(committed), on="run_id", how="left_semi").select(
             *[f.name for f in ENRICHED_SCHEMA.fields]
         )
 
