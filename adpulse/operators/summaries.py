@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.functions.labels import normalise_label
 from adpulse.operators.enrich import enrich_events
 from adpulse.schemas import (
     CAMPAIGN_SUMMARY,
@@ -233,11 +234,21 @@ def campaign_daily_trend(enriched: DataFrame) -> DataFrame:
 
 
 def device_mix(tracking: DataFrame) -> DataFrame:
-    """Traffic per device label, trimmed and lower-cased; a missing label counts as ``unknown``."""
-    label = F.coalesce(F.lower(F.regexp_replace(F.col("device"), r"(?U)^\s+|\s+$", "")), F.lit("unknown"))
-    return tracking.groupBy(label.alias("device")).agg(
+    """Traffic per device label, trimmed and lower-cased; a missing label counts as ``unknown``.
+
+    Rows are first totalled per raw label (a hash aggregation with a partial
+    step), so the label is normalised once per distinct raw value, not per row.
+    """
+    raw = tracking.groupBy("device").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("impressions").cast("long")).alias("impressions"),
         F.sum(F.col("clicks").cast("long")).alias("clicks"),
         F.sum(F.col("apply_count").cast("long")).alias("applies"),
     )
+    label = F.coalesce(normalise_label("device"), F.lit("unknown"))
+    return raw.groupBy(label.alias("device")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("applies").alias("applies"),
+    )

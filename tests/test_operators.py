@@ -178,3 +178,10 @@ def test_append_and_conform_sinks(spark):
     assert dict(conform_serving_table(narrow, "campaign_summary").dtypes)["total_clicks"] == "bigint"
     with pytest.raises(ValueError):
         conform_serving_table(narrow.drop("avg_roi"), "campaign_summary")
+
+
+def test_label_normalisation_trims_unicode_white_space(spark):
+    from adpulse.functions.labels import normalise_label
+
+    df = spark.createDataFrame([("  IT\t",), (" it　",), ("I T",), (None,)], "x string")
+    assert [r.n for r in df.select(normalise_label("x").alias("n")).collect()] == ["it", "it", "i t", None]
