@@ -87,3 +87,59 @@ def test_replayed_stream_epoch_is_applied_once(spark):
     other = RefreshBatch(store, "progress-2")
     other(frame(spark, [event("c", "2024-01-03 00:00:00", 1, 1, 1, 0, 0, 2, 50)]), 0)
     assert sorted(r.event_id for r in store.event_log().collect()) == ["a", "b", "c"]
+
+
+# Made-up summary rows: (campaign key, a total, an average); nulls included.
+SUMMARY_ROWS = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.one_of(st.none(), st.integers(0, 10**12)), st.one_of(st.none(), st.floats(0, 1))),
+    max_size=8,
+)
+
+
+def _unique_keys(rows):
+    seen, out = set(), []
+    for r in rows:
+        if r[0] not in seen:
+            seen.add(r[0])
+            out.append(r)
+    return out
+
+
+def _python_merge(state, delta):
+    out = {k: [t, a] for k, t, a in state}
+    for k, t, a in delta:
+        if k in out:
+            old = out[k][0]
+            out[k] = [old if t is None else (t if old is None else old + t), a]
+        else:
+            out[k] = [t, a]
+    return {k: tuple(v) for k, v in out.items()}
+
+
+@SETTINGS
+@given(state=SUMMARY_ROWS, delta=SUMMARY_ROWS)
+def test_merge_matches_a_brute_force_merge(spark, state, delta):
+    from adpulse.operators.merge import merge_summary
+
+    state, delta = _unique_keys(state), _unique_keys(delta)
+    schema = "k long, total long, avg double"
+    merged = merge_summary(spark.createDataFrame(state, schema), spark.createDataFrame(delta, schema), ["k"], ["total"])
+    got = {r.k: (r.total, r.avg) for r in merged.collect()}
+    assert got == _python_merge(state, delta)
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_one_pass_fold_equals_batch_by_batch_merges(spark, rows):
+    from adpulse.operators.merge import merge_campaign_summary
+
+    df = build(spark, rows)
+    folded = {r.campaign_id: tuple(r) for r in fold_batches(df, "batch", CAMPAIGN_SUMMARY).collect()}
+    state = spark.createDataFrame([], CAMPAIGN_SUMMARY.schema())
+    for b in sorted({r[-1] for r in rows}):
+        state = merge_campaign_summary(state, campaign_summary(df.where(F.col("batch") == b)))
+    stepwise = {r.campaign_id: tuple(r) for r in state.collect()}
+    assert folded.keys() == stepwise.keys()
+    for k in folded:
+        for x, y in zip(folded[k], stepwise[k]):
+            assert (x is None and y is None) or x == y or abs(x - y) < 1e-12
