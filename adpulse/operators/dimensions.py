@@ -82,10 +82,14 @@ class Lookup(NamedTuple):
 
 
 def _lookup(facts: DataFrame, dim: DataFrame, key: str, replaced: dict[str, str], max_rows: int) -> Lookup:
-    right = dim.select(F.col(key), *[F.col(src).alias(f"_dim_{dst}") for dst, src in replaced.items()], F.lit(True).alias(HIT))
+    labels = [F.col(src).alias(f"_dim_{dst}") for dst, src in replaced.items()]
+    right = dim.select(F.col(key), *labels, F.lit(True).alias(HIT))
     joined = lookup_join(facts, right, key, max_rows=max_rows)
     hit = F.coalesce(F.col(HIT), F.lit(False))
-    relabelled = [F.when(hit, F.col(f"_dim_{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c) for c in facts.columns]
+    relabelled = [
+        F.when(hit, F.col(f"_dim_{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
+        for c in facts.columns
+    ]
     both = joined.select(*relabelled, hit.alias(HIT))
     matched = both.where(F.col(HIT)).drop(HIT)
     unmatched = both.where(~F.col(HIT)).drop(HIT)
@@ -97,7 +101,11 @@ def attach_publisher(facts: DataFrame, publishers: DataFrame, max_rows: int = BR
 
     Rows whose ``publisher_id`` is null or unknown go to ``unmatched``.
     """
-    replaced = {"publisher_name": "publisher_name", "publisher_traffic": "traffic_tier", "publisher_quality": "quality_tier"}
+    replaced = {
+        "publisher_name": "publisher_name",
+        "publisher_traffic": "traffic_tier",
+        "publisher_quality": "quality_tier",
+    }
     return _lookup(facts, publishers, "publisher_id", replaced, max_rows)
 
 

@@ -86,7 +86,8 @@ def uuid_text(seed: int, row_id: str = "id") -> Column:
     the rest is hashed from the seed and id.
     """
     h = F.lower(F.lpad(F.hex(F.xxhash64(F.lit(seed), F.col(row_id), F.lit("uuid"))), 16, "0"))
-    variant = F.substring(F.lit("89ab"), (F.pmod(F.xxhash64(F.lit(seed), F.col(row_id), F.lit("variant")), F.lit(4)) + 1).cast("int"), 1)
+    variant_pick = F.pmod(F.xxhash64(F.lit(seed), F.col(row_id), F.lit("variant")), F.lit(4)) + 1
+    variant = F.substring(F.lit("89ab"), variant_pick.cast("int"), 1)
     tail = F.lower(F.lpad(F.hex(F.col(row_id)), 12, "0"))
     return F.concat_ws(
         "-",
@@ -144,8 +145,9 @@ def generate_tracking(
     )
     rows = picks.join(bounded_broadcast(pubs), on="_pub_idx").join(bounded_broadcast(jobs), on="_job_idx")
 
-    imp_lo = _tier_lookup(F.col("publisher_traffic"), {k: v[0] for k, v in IMPRESSIONS_BY_TRAFFIC.items()}, DEFAULT_IMPRESSIONS[0])
-    imp_hi = _tier_lookup(F.col("publisher_traffic"), {k: v[1] for k, v in IMPRESSIONS_BY_TRAFFIC.items()}, DEFAULT_IMPRESSIONS[1])
+    traffic = F.col("publisher_traffic")
+    imp_lo = _tier_lookup(traffic, {k: v[0] for k, v in IMPRESSIONS_BY_TRAFFIC.items()}, DEFAULT_IMPRESSIONS[0])
+    imp_hi = _tier_lookup(traffic, {k: v[1] for k, v in IMPRESSIONS_BY_TRAFFIC.items()}, DEFAULT_IMPRESSIONS[1])
     impressions = uniform_int(uniform(seed, "impressions"), imp_lo, imp_hi)
     click_rate = F.lit(CLICK_RATE[0]) + F.lit(CLICK_RATE[1] - CLICK_RATE[0]) * uniform(seed, "click_rate")
     apply_rate = F.lit(APPLY_RATE[0]) + F.lit(APPLY_RATE[1] - APPLY_RATE[0]) * uniform(seed, "apply_rate")

@@ -137,7 +137,9 @@ class ServingStore:
             timestamp_from_micros(started_us).alias("started_at"),
             F.current_timestamp().alias("finished_at"),
             F.lit(status).alias("status"),
-            (timestamp_from_micros(last_ts_us) if last_ts_us is not None else F.lit(None).cast("timestamp")).alias("last_ts"),
+            (timestamp_from_micros(last_ts_us) if last_ts_us is not None else F.lit(None).cast("timestamp")).alias(
+                "last_ts"
+            ),
             F.lit(stream_epoch).cast("long").alias("stream_epoch"),
             F.lit(kind).alias("kind"),
             F.lit(stream_source).cast("string").alias("stream_source"),
@@ -157,7 +159,11 @@ class ServingStore:
         """
         if run_history is not None:
             history = run_history.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
-            extra = {"stream_epoch": F.lit(None).cast("long"), "kind": F.lit(REFRESH), "stream_source": F.lit(None).cast("string")}
+            extra = {
+                "stream_epoch": F.lit(None).cast("long"),
+                "kind": F.lit(REFRESH),
+                "stream_source": F.lit(None).cast("string"),
+            }
             history.withColumns(extra).coalesce(1).write.mode("append").parquet(self.run_log_path)
         version = self.status().state_version
         if version is None:

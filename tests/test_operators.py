@@ -185,3 +185,13 @@ def test_label_normalisation_trims_unicode_white_space(spark):
 
     df = spark.createDataFrame([("  IT\t",), (" it　",), ("I T",), (None,)], "x string")
     assert [r.n for r in df.select(normalise_label("x").alias("n")).collect()] == ["it", "it", "i t", None]
+
+
+def test_spec_columns_are_unique_and_match_schemas():
+    from adpulse.plans.dashboard import DASHBOARD_SPECS
+    from adpulse.schemas import SUMMARY_SPECS
+
+    for spec in DASHBOARD_SPECS:
+        assert len(spec.columns) == len(set(spec.columns)), spec.name
+    for spec in SUMMARY_SPECS:
+        assert [f.name for f in spec.schema().fields] == list(spec.columns), spec.name
