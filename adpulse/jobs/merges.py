@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import merge as M
 from adpulse.operators.checkpoint import batch_number, filter_after_checkpoint, micros_of, read_checkpoint
 from adpulse.operators.enrich import enrich_events
+from adpulse.operators.quality import upsert_by_key
 from adpulse.operators.summaries import campaign_summary
 from adpulse.schemas import CAMPAIGN_SUMMARY, DAILY_STATS, HOURLY_STATS, INDUSTRY_SUMMARY, PUBLISHER_SUMMARY, SummarySpec
 from adpulse.session import new_work_dir
@@ -89,5 +90,10 @@ def upsert_tracking_resends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def campaign_summary_after_resends(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Campaign summary over the keyed event table, where re-sent events replace their first version."""
-    return campaign_summary(enrich_events(upsert_tracking_resends(spark, base_dir)))
+    """Campaign summary over the keyed event table, where re-sent events replace their first version.
+
+    The keyed rows come straight from one aggregation over both loads; nothing
+    needs to be written for a summary.
+    """
+    keyed = upsert_by_key([read_named(spark, base_dir, "tracking"), read_named(spark, base_dir, "tracking_resends")])
+    return campaign_summary(enrich_events(keyed))
