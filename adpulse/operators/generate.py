@@ -79,6 +79,19 @@ def dense_index(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+# Generated rows per task when no partition count is given.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks that none generates more than ``ROWS_PER_PARTITION`` rows, and at least one per core."""
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(cores, -(-n_rows // ROWS_PER_PARTITION), 1)
+
+
 def uuid_text(seed: int, row_id: str = "id") -> Column:
     """UUID-shaped text (version 4 layout) that is distinct for distinct row ids.
 
@@ -137,7 +150,7 @@ def generate_tracking(
         F.col("idx").alias("_job_idx"), "job_id", "campaign_id", "industry", "location"
     )
 
-    ids = spark.range(0, n_rows, 1, num_partitions) if num_partitions else spark.range(0, n_rows)
+    ids = spark.range(0, n_rows, 1, num_partitions or _partitions_for(spark, n_rows))
     picks = ids.select(
         "id",
         F.floor(uniform(seed, "publisher") * F.lit(n_pub)).cast("long").alias("_pub_idx"),
