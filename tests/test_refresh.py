@@ -114,3 +114,26 @@ def test_one_microsecond_after_checkpoint_on_a_non_utc_session(spark, store):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3", "m1"]
+
+
+def test_row_landing_during_a_run_waits_for_the_next_run(spark, store):
+    from tests.builders import event
+
+    source = new_work_dir(spark, "test-landing")
+    frame(spark, GOLDEN_RUN1).write.parquet(source)
+    late_arrival = event("x1", "2024-01-02 12:00:00", 1, 1, 700, 7, 1, 2, 50)
+
+    def land_mid_run(step):
+        if step == "event_log":
+            frame(spark, [late_arrival]).write.mode("append").parquet(source)
+
+    from adpulse.sources.tables import scan_tracking
+
+    run_incremental(store, scan_tracking(spark, source), on_write=land_mid_run)
+    assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3"]
+    assert store.status().checkpoint.ts_micros == micros_of(ts("2024-01-01 10:00:00"))
+    hourly = {r.hour: r.impressions for r in store.read_table("hourly_stats").collect()}
+    assert hourly == {9: 1500, 10: 50}
+    run_incremental(store, scan_tracking(spark, source))
+    assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3", "x1"]
+    assert {r.hour: r.impressions for r in store.read_table("hourly_stats").collect()} == {9: 1500, 10: 50, 12: 700}
