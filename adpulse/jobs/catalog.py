@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "dashboard_panels": summaries.dashboard_panels,
     "campaign_daily_trend": summaries.campaign_daily_trend,
     "device_mix": summaries.device_mix,
+    "campaign_funnel": summaries.campaign_funnel,
     "tracking_after_checkpoint": checkpoints.tracking_after_checkpoint,
     "next_checkpoint": checkpoints.next_checkpoint,
     "resume_from_run_log": checkpoints.resume_from_run_log,

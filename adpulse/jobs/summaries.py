@@ -72,3 +72,8 @@ def campaign_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, impressions, clicks and applies per normalised device label."""
     return S.device_mix(_tracking(spark, base_dir))
+
+
+def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign: funnel totals and traffic-weighted click, apply and cost-per-apply rates."""
+    return S.campaign_funnel(_tracking(spark, base_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.labels import normalise_label
+from adpulse.functions.ratios import guarded_ratio
 from adpulse.operators.enrich import enrich_events
 from adpulse.schemas import (
     CAMPAIGN_SUMMARY,
@@ -252,3 +253,25 @@ def device_mix(tracking: DataFrame) -> DataFrame:
         F.sum("clicks").alias("clicks"),
         F.sum("applies").alias("applies"),
     )
+
+
+def campaign_funnel(tracking: DataFrame) -> DataFrame:
+    """Per campaign: funnel totals and traffic-weighted rates (ratios of sums, guarded).
+
+    The serving tables average per-event ratios; these rates weight every
+    impression, click and application equally instead: click rate = clicks /
+    impressions, apply rate = applications / clicks, cost per application =
+    spend / applications, each 0 when its denominator is not positive.
+    """
+    totals = tracking.groupBy("campaign_id").agg(
+        F.sum(F.col("impressions").cast("long")).alias("impressions"),
+        F.sum(F.col("clicks").cast("long")).alias("clicks"),
+        F.sum(F.col("apply_count").cast("long")).alias("applies"),
+        F.sum("cost").alias("spend"),
+    )
+    return totals.select(
+        "*",
+        guarded_ratio("clicks", "impressions").alias("click_rate"),
+        guarded_ratio("applies", "clicks").alias("apply_rate"),
+        guarded_ratio("spend", "applies").alias("cost_per_apply"),
+    )
