@@ -82,3 +82,13 @@ def test_catalog_names_every_job_with_a_description():
 
     assert set(available()) <= set(JOBS)
     assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
+
+
+def test_command_line_lists_and_writes(spark, sf001, capsys):
+    from adpulse.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "campaign_summary" in capsys.readouterr().out
+    out = new_work_dir(spark, "test-cli")
+    assert main(["hourly_stats", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == read_named(spark, sf001, "tracking").select("hour").distinct().count()
