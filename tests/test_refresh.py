@@ -63,6 +63,11 @@ def test_two_runs_then_a_rerun(spark, store):
     approx(rows(store.read_table("daily_stats")), [(1, 60, 5), (7, 40, 8)])
     assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3", "e4", "e5"]
 
+    approx(
+        rows(store.read_table("campaign_summary", version=r1.run_id)),
+        [(101, 1500, 60, 5, 0.035, 11.0, 10.0, 0.025), (102, 50, 0, 0, 0.0, 0.0, 0.0, 0.0)],
+    )
+
     before = store.status()
     r3 = run_incremental(store, frame(spark, GOLDEN_RUN2))
     assert r3.status == "empty"
