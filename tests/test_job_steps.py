@@ -92,3 +92,30 @@ def test_command_line_lists_and_writes(spark, sf001, capsys):
     out = new_work_dir(spark, "test-cli")
     assert main(["hourly_stats", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == read_named(spark, sf001, "tracking").select("hour").distinct().count()
+
+
+def test_checkpoint_jobs_without_a_committed_run(spark, sf001):
+    import datetime as dt
+
+    from adpulse.jobs import checkpoints
+    from adpulse.schemas import RUN_LOG_SCHEMA
+
+    base = new_work_dir(spark, "test-no-checkpoint")
+    tracking = read_named(spark, sf001, "tracking")
+    tracking.write.parquet(f"{base}/tracking.parquet")
+    read_named(spark, sf001, "tracking_resends").write.parquet(f"{base}/tracking_resends.parquet")
+    started = dt.datetime(2025, 11, 2, tzinfo=dt.timezone.utc)
+    # A made-up run history in which no run ever committed.
+    spark.createDataFrame([(1, started, None, "failed", None), (2, started, None, "running", None)], RUN_LOG_SCHEMA).write.parquet(
+        f"{base}/etl_runs.parquet"
+    )
+    resumed = checkpoints.resume_from_run_log(spark, base).first()
+    assert resumed.checkpoint is None and resumed.resumed_after_run is None
+    assert resumed.batch_rows == tracking.count()
+    assert checkpoints.tracking_after_checkpoint(spark, base).count() == tracking.count()
+    nxt = checkpoints.next_checkpoint(spark, base).first()
+    assert nxt.batch_rows == tracking.count()
+    late = checkpoints.late_event_audit(spark, base)
+    resends = read_named(spark, sf001, "tracking_resends")
+    assert late.count() == resends.where(F.col("ts").isNull()).count()
+    assert {r.reason for r in late.collect()} <= {"null_ts"}

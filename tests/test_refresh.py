@@ -78,7 +78,7 @@ class Boom(RuntimeError):
     pass
 
 
-@pytest.mark.parametrize("fail_at", ["event_log", "serving_tables"])
+@pytest.mark.parametrize("fail_at", ["event_log", "serving_tables", "commit"])
 def test_failed_run_then_rerun_equals_clean_run(spark, fail_at):
     clean = ServingStore(spark, new_work_dir(spark, "test-clean"))
     retried = ServingStore(spark, new_work_dir(spark, "test-retried"))
