@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
-# A join key with at least this many fact rows is spread over SALT_BUCKETS tasks.
+# A join key with at least this many fact rows is hot: its rows are spread over
+# one salt value per HOT_KEY_MIN_ROWS rows (at most MAX_SALT_BUCKETS values).
 HOT_KEY_MIN_ROWS = 1_000_000
-SALT_BUCKETS = 64
+MAX_SALT_BUCKETS = 100_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -38,31 +39,38 @@ def lookup_join(
     *,
     max_rows: int = BROADCAST_MAX_ROWS,
     hot_min_rows: int = HOT_KEY_MIN_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    max_salt_buckets: int = MAX_SALT_BUCKETS,
     salt_source: str = "event_id",
 ) -> DataFrame:
     """``facts LEFT JOIN dim USING (key)`` for a dimension with unique keys.
 
     A dimension of at most ``max_rows`` rows is broadcast. A larger one is
-    joined by shuffle; keys holding at least ``hot_min_rows`` fact rows (found
-    by one pre-aggregated count per key) are salted: their fact rows are spread
-    over ``salt_buckets`` values by a hash of ``salt_source``, and only their
-    dimension rows are copied once per value. No task then holds a hot key's
-    rows alone, and the facts are read once by the join.
+    joined by shuffle, and keys holding at least ``hot_min_rows`` fact rows
+    (found by one pre-aggregated count per key) are salted: a hot key with
+    ``n`` rows is spread over ``ceil(n / hot_min_rows)`` salt values (capped at
+    ``max_salt_buckets``) by a hash of ``salt_source``, and only its dimension
+    row is copied once per value. So no task holds more than about
+    ``hot_min_rows`` rows of one key, however large the key grows, and the
+    facts are read once by the join.
     """
     if fits_broadcast(dim, max_rows):
         return facts.join(F.broadcast(dim), on=key, how="left")
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= F.lit(hot_min_rows)).select(key, F.lit(True).alias("_hot"))
+    buckets = F.least(F.lit(max_salt_buckets), F.ceil(F.col("_n") / F.lit(hot_min_rows))).cast("int")
+    hot = counts.where(F.col("_n") >= F.lit(hot_min_rows)).select(key, buckets.alias("_buckets"))
     if not fits_broadcast(hot, max_rows):
         raise ValueError(f"more than {max_rows} hot keys in {key}; raise hot_min_rows")
     hot = F.broadcast(hot)
     salted_facts = facts.join(hot, on=key, how="left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salt_buckets))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.join(hot, on=key, how="left").select("*", F.explode(spread).alias("_salt")).drop("_hot")
+        F.when(
+            F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.col("_buckets").cast("long"))
+        ).otherwise(F.lit(0)).cast("int"),
+    ).drop("_buckets")
+    spread = F.when(
+        F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - F.lit(1))
+    ).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(hot, on=key, how="left").select("*", F.explode(spread).alias("_salt")).drop("_buckets")
     return salted_facts.join(salted_dim, on=[key, "_salt"], how="left").drop("_salt")
 
 

@@ -158,7 +158,7 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     )
     dim = spark.range(40).select(F.col("id").alias("job_id"), (F.col("id") * 10).alias("campaign_id"))
     plain = lookup_join(facts, dim, "job_id")
-    salted = lookup_join(facts, dim, "job_id", max_rows=10, hot_min_rows=500, salt_buckets=8)
+    salted = lookup_join(facts, dim, "job_id", max_rows=10, hot_min_rows=500)
     assert "BroadcastHashJoin" in salted._jdf.queryExecution().executedPlan().toString()
     key = lambda r: r.event_id
     assert sorted(plain.collect(), key=key) == sorted(salted.select(*plain.columns).collect(), key=key)
