@@ -51,14 +51,18 @@ def lookup_join(
     ``max_salt_buckets``) by a hash of ``salt_source``, and only its dimension
     row is copied once per value. So no task holds more than about
     ``hot_min_rows`` rows of one key, however large the key grows, and the
-    facts are read once by the join.
+    facts are read once by the join. With no hot key it is a plain shuffle join.
     """
     if fits_broadcast(dim, max_rows):
         return facts.join(F.broadcast(dim), on=key, how="left")
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     buckets = F.least(F.lit(max_salt_buckets), F.ceil(F.col("_n") / F.lit(hot_min_rows))).cast("int")
-    hot = counts.where(F.col("_n") >= F.lit(hot_min_rows)).select(key, buckets.alias("_buckets"))
-    if not fits_broadcast(hot, max_rows):
+    # Checkpointed so that the size check and the join share one count of the facts.
+    hot = counts.where(F.col("_n") >= F.lit(hot_min_rows)).select(key, buckets.alias("_buckets")).checkpoint()
+    n_hot = hot.limit(max_rows + 1).count()
+    if n_hot == 0:
+        return facts.join(dim, on=key, how="left")
+    if n_hot > max_rows:
         raise ValueError(f"more than {max_rows} hot keys in {key}; raise hot_min_rows")
     hot = F.broadcast(hot)
     salted_facts = facts.join(hot, on=key, how="left").withColumn(

@@ -163,6 +163,8 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     key = lambda r: r.event_id
     assert sorted(plain.collect(), key=key) == sorted(salted.select(*plain.columns).collect(), key=key)
     assert salted.count() == 5000
+    cold = lookup_join(facts, dim, "job_id", max_rows=10, hot_min_rows=100_000)
+    assert sorted(cold.select(*plain.columns).collect(), key=key) == sorted(plain.collect(), key=key)
 
 
 def test_append_and_conform_sinks(spark):
