@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     run_log/                           one small file per committed run (the commit point)
-    event_log/run_id=<n>/              enriched rows of run n
+    event_log/run_id=<n>/event_date=<d>/  enriched rows of run n, by UTC date of ts
     deltas/run_id=<n>/                 the batch summaries of run n (all five, wide layout)
     tables/run_id=<n>/summary=<name>/  serving table <name> after run n (wide layout)
 
@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from adpulse.functions.events import timestamp_from_micros
 from adpulse.operators.checkpoint import COMMITTED, Checkpoint, micros_of
 from adpulse.operators.dimensions import bounded_broadcast
-from adpulse.operators.summaries import split_sets, to_wide, wide_schema
+from adpulse.operators.summaries import event_date_utc, split_sets, to_wide, wide_schema
 from adpulse.schemas import ENRICHED_SCHEMA, RUN_LOG_SCHEMA, SPECS_BY_NAME
 
 STORE_RUN_SCHEMA = T.StructType(
@@ -46,6 +46,7 @@ STORE_RUN_SCHEMA = T.StructType(
 )
 REFRESH = "refresh"
 RESET = "reset"
+EVENT_DATE = "event_date"
 
 
 @dataclass(frozen=True)
@@ -217,29 +218,42 @@ class ServingStore:
 
     # event log
     def write_event_log(self, run_id: int, enriched: DataFrame) -> None:
-        """Write the run's enriched rows under its id (append-only log, idempotent per run)."""
-        enriched.select(*[f.name for f in ENRICHED_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self.run_path("event_log", run_id)
-        )
+        """Write the run's enriched rows under its id (append-only log, idempotent per run).
+
+        Within the run the rows are split by the UTC date of ``ts`` (rows
+        without a time under the null date), so reads of a date range prune.
+        """
+        cols = [f.name for f in ENRICHED_SCHEMA.fields]
+        dated = enriched.select(*cols, event_date_utc().alias(EVENT_DATE))
+        dated.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(self.run_path("event_log", run_id))
 
     def read_event_log_run(self, run_id: int) -> DataFrame:
-        return self.spark.read.schema(ENRICHED_SCHEMA).parquet(self.run_path("event_log", run_id))
+        schema = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField(EVENT_DATE, T.DateType())])
+        log = self.spark.read.schema(schema).parquet(self.run_path("event_log", run_id))
+        return log.select(*[f.name for f in ENRICHED_SCHEMA.fields])
+
+    def event_log(self, with_date: bool = False) -> DataFrame:
+        """The log of committed runs since the last reset.
 
-    def event_log(self) -> DataFrame:
-        """The log of committed runs since the last reset; the semi-join lets Spark prune other run folders."""
-        schema = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField("run_id", T.LongType())])
+        The semi-join against the committed runs lets Spark prune other run
+        folders. With ``with_date`` the UTC ``event_date`` partition column is
+        kept, so a filter on it prunes date folders too.
+        """
+        cols = [f.name for f in ENRICHED_SCHEMA.fields] + ([EVENT_DATE] if with_date else [])
+        schema = T.StructType(
+            list(ENRICHED_SCHEMA.fields)
+            + [T.StructField("run_id", T.LongType()), T.StructField(EVENT_DATE, T.DateType())]
+        )
         try:
             log = self.spark.read.schema(schema).option("basePath", self.event_log_path).parquet(self.event_log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], ENRICHED_SCHEMA)
+            return self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name in cols]))
         committed = self.runs().where(F.col("status") == COMMITTED)
         reset = self.status().last_reset
         if reset is not None:
             committed = committed.where(F.col("run_id") >= F.lit(reset))
         committed = committed.select("run_id").distinct()
-        return log.join(bounded_broadcast(committed), on="run_id", how="left_semi").select(
-            *[f.name for f in ENRICHED_SCHEMA.fields]
-        )
+        return log.join(bounded_broadcast(committed), on="run_id", how="left_semi").select(*cols)
 
     def export(self, target_dir: str) -> None:
         """Write the event log and the five serving tables, with declared types, to ``target_dir/<name>``.
