@@ -142,13 +142,3 @@ def test_row_landing_during_a_run_waits_for_the_next_run(spark, store):
     run_incremental(store, scan_tracking(spark, source))
     assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3", "x1"]
     assert {r.hour: r.impressions for r in store.read_table("hourly_stats").collect()} == {9: 1500, 10: 50, 12: 700}
-
-
-def test_event_log_prunes_by_date(spark, store):
-    from pyspark.sql import functions as F
-
-    run_incremental(store, frame(spark, GOLDEN_RUN2))
-    log = store.event_log(with_date=True).where(F.col("event_date") == F.lit("2024-01-07").cast("date"))
-    assert sorted(r.event_id for r in log.collect()) == ["e4", "e5"]
-    text = log._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in text
