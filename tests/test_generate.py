@@ -77,3 +77,14 @@ def test_dense_index_is_a_rank(spark):
 
 def test_job_fixture_exists(sf001):
     assert os.path.exists(os.path.join(sf001, "job_posts.parquet"))
+
+
+def test_dense_index_ignores_repeats_and_nulls(spark):
+    df = spark.createDataFrame([(3,), (1,), (3,), (None,), (2,)], "k long")
+    assert [(r.k, r.idx) for r in dense_index(df, "k").orderBy("idx").collect()] == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_generating_needs_both_dimensions(spark, dims):
+    pubs, jobs = dims
+    with pytest.raises(ValueError):
+        generate_tracking(spark, pubs, jobs.limit(0), 10, seed=1, start_micros=0)
