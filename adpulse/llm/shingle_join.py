@@ -30,10 +30,17 @@ CLASS_BITS = 23
 #: Bits of a set's parity sketch. Two sets differ in at least as many tokens as their sketches in bits.
 SKETCH_BITS = 1024
 
+#: Index entries are counted in 2**26 cells before they are shuffled; those alone in their cell are dropped.
+FILTER_BITS = 26
+
+#: Most ids of documents to compare that are sent to every executor, so that no other text is shuffled.
+MAX_BROADCAST_ROWS = 2_000_000
+
 #: Entries with more sets get several centres.
 LARGE_ENTRY = 16
 
-_TURNS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
+#: Orders of the nodes, each of which gives an entry another centre.
+_TURNS = (0x7FFFFFFFFFFFFFFF, 0x5555555555555555, 0x3333333333333333)
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -81,7 +88,10 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
 
 
 def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each document: its set's size n and 128-bit fingerprint, the id of a node for it, index entries and parity sketch."""
+    """For each document: its set's size n, its node and, once in a task for each node, index entries and parity sketch.
+
+    The node is a 64-bit hash of the set, so copies share it.
+    """
 
     def classes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         seen, found = set(), []
@@ -96,20 +106,42 @@ def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(counts > mean + 8 * np.sqrt(mean) + 8)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
+        frequent, seen = shared.value, set()
         for batch in batches:
-            n, a, b, entries, parity = [], [], [], [], []
+            n, nodes, entries, parity = [], [], [], []
             for tokens in _sets(batch.column(1), size):
+                node = int(mixed(mixed(tokens).sum(keepdims=True) ^ tokens.sum())[0].view(np.int64)) if len(tokens) else None
+                new = node is not None and node not in seen
+                seen.add(node)
                 n.append(len(tokens))
-                a.append(int(tokens.sum()) & 2**63 - 1)
-                b.append(int(mixed(tokens).sum()) & 2**63 - 1)
-                entries.append(_entries(tokens, frequent, percent).view(np.int64) if len(tokens) else None)
-                parity.append(_parity(tokens) if len(tokens) else None)
-            nodes = mixed(batch.column(0).cast(pa.int64()).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)).view(np.int64)
+                nodes.append(node)
+                entries.append(_entries(tokens, frequent, percent).view(np.int64) if new else None)
+                parity.append(_parity(tokens) if new else None)
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (entries, parity)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes), *(pa.array(x, pa.int64()) for x in (n, a, b)), *lists], ["doc", "node", "n", "a", "b", "entries", "parity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), *lists], ["doc", "node", "n", "entries", "parity"])
+
+    return rows.mapInArrow(describe, "doc long, node long, n long, entries array<long>, parity array<long>").checkpoint()
+
+
+def _postings(described: DataFrame) -> DataFrame:
+    """Columns entry, node and n, without most of the entries that occur once."""
+    rows = described.where("entries IS NOT NULL").select("node", "n", "entries")
+    cell = np.uint64(64 - FILTER_BITS)
+
+    def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield (batch.column(2).flatten().to_numpy().view(np.uint64) >> cell).astype(np.int64)
+
+    shared = described.sparkSession.sparkContext.broadcast(np.packbits(merged_counts(rows, cells, FILTER_BITS, most=2) > 1))
+
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = batch.column(2).flatten()
+            found = entries.to_numpy().view(np.uint64) >> cell
+            keep = np.flatnonzero(shared.value[found >> np.uint64(3)] << (found & np.uint64(7)).astype(np.uint8) & 0x80)
+            row = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[keep])
+            yield pa.RecordBatch.from_arrays([entries.take(pa.array(keep)), batch.column(0).take(row), batch.column(1).take(row)], ["entry", "node", "n"])
 
-    return rows.mapInArrow(describe, "doc long, node long, n long, a long, b long, entries array<long>, parity array<long>").checkpoint()
+    return rows.mapInArrow(several, "entry long, node long, n long")
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -122,7 +154,8 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, pe
     near = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)") & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b").checkpoint()
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = texts.join(wanted.join(nodes.select("node", "doc"), "node"), "doc").select("node", "text")
+    wanted = wanted.join(nodes.select("node", "doc"), "node").checkpoint()
+    texts = texts.join(F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted, "doc").select("node", "text")
     compared = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,18 +184,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     described = _described(texts, size, percent)
 
-    # Equal sets become one node, that of the least document.
-    same = described.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc").alias("first"))
-    members = described.where("n > 0").select("doc", "n", "a", "b").join(same, ["n", "a", "b"]).select("doc", "first")
-    nodes = described.join(same.select(F.col("first").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", "node", "n", "parity", "entries").checkpoint()
+    sketches = described.where("parity IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
+    nodes = sketches.join(described.groupBy("node").agg(F.min("doc").alias("doc")), "node").checkpoint()
 
-    postings = nodes.select("node", "n", F.explode_outer("entries").alias("entry")).where("entry IS NOT NULL")
-    centres = postings.groupBy("entry").agg(F.count("*").alias("size"), *[F.min(F.col("node").bitwiseXOR(F.lit(t))).alias(f"c{k}") for k, t in enumerate(_TURNS)]).where("size > 1")
-    turned = F.array(*[F.col(f"c{k}").bitwiseXOR(F.lit(t)) for k, t in enumerate(_TURNS)])
-    centres = centres.select("entry", F.when(F.col("size") > LARGE_ENTRY, F.array_distinct(turned)).otherwise(F.array("c0")).alias("centres"))
-    postings = postings.join(centres, "entry").checkpoint()
-    pairs = postings.select("node", F.explode("centres").alias("centre")).where("node != centre").select(*_pair(F.col("node"), F.col("centre"))).distinct()
-    links = _similar(pairs, nodes, texts, size, percent)
+    found = _postings(described)
+    centres = found.groupBy("entry").agg(F.count("*").alias("size"), F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
+    postings = found.join(centres.drop("last"), "entry").distinct().checkpoint()
+    turned = [F.min(F.col("node").bitwiseXOR(F.lit(t))).bitwiseXOR(F.lit(t)) for t in _TURNS]
+    more = postings.where(F.col("size") > LARGE_ENTRY).groupBy("entry").agg(F.array(*turned).alias("centres"))
+    pairs = postings.select("node", "centre").union(postings.join(more, "entry").select("node", F.explode("centres")))
+    links = _similar(pairs.where("node != centre").select(*_pair(F.col("node"), F.col("centre"))).distinct(), nodes, texts, size, percent)
 
     # Entries whose sets are in several components: compare those outside the largest one with the others.
     found = connected_components(links)
@@ -177,6 +208,5 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     found = connected_components(links).join(nodes.select("node", "doc"), "node")
     least = found.groupBy("component").agg(F.min("doc").alias("least"))
-    joined = found.join(least, "component").select(F.col("doc").alias("first"), "least")
-    component = members.join(joined, "first", "left").select("doc", F.coalesce("least", "first").alias("component_id")).dropDuplicates(["doc"])
-    return described.select("doc", "n").join(component, "doc", "left").select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
+    joined = nodes.select("node", "doc").join(found.join(least, "component").select("node", "least"), "node", "left").select("node", F.coalesce("least", "doc").alias("component"))
+    return described.select("doc", "n", "node").join(joined, "node", "left").select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
