@@ -34,7 +34,14 @@ def event_cost(clicks: str | Column = "clicks", bid: str | Column = "bid") -> Co
 
 def hour_utc(ts: str | Column = "ts") -> Column:
     """Hour of day (0-23) of the timestamp in UTC."""
-    return F.pmod(F.floor(epoch_micros(ts) / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    in_day = F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY))
+    return F.call_function("div", in_day, F.lit(MICROS_PER_HOUR)).cast("int")
+
+
+def epoch_day_utc(ts: str | Column = "ts") -> Column:
+    """Days from 1970-01-01 to the timestamp's UTC date, in 64-bit integers (a double is too coarse for far dates)."""
+    micros = epoch_micros(ts)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY))
 
 
 def iso_weekday_utc(ts: str | Column = "ts") -> Column:
@@ -42,5 +49,4 @@ def iso_weekday_utc(ts: str | Column = "ts") -> Column:
 
     1970-01-01 was a Thursday (ISO 4), hence the offset of 3 days.
     """
-    days = F.floor(epoch_micros(ts) / MICROS_PER_DAY)
-    return (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+    return (F.pmod(epoch_day_utc(ts) + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.store import ServingStore
+from adpulse.schemas import TRACKING_SCHEMA
 from adpulse.session import new_work_dir
+from adpulse.sources.tables import table_path
 from adpulse.streaming.refresh import read_tracking_stream, run_stream_to_end
 
 
@@ -15,9 +17,14 @@ def stream_store(spark: SparkSession, base_dir: str, max_files_per_trigger: int
     """Stream ``tracking.parquet`` of ``base_dir`` into a new store and return it when done."""
     root = new_work_dir(spark, "stream")
     store = ServingStore(spark, os.path.join(root, "store"))
-    stream = read_tracking_stream(
-        spark, base_dir, file_glob="tracking.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+    path = table_path(base_dir, "tracking")
+    files = spark.read.schema(TRACKING_SCHEMA).parquet(path).inputFiles()
+    if [os.path.basename(f) for f in files] == [os.path.basename(path)]:
+        # A stream reads folders: for a table in one file, the folder that holds it, narrowed to its name.
+        folder, glob = base_dir, os.path.basename(path)
+    else:
+        folder, glob = path, None
+    stream = read_tracking_stream(spark, folder, file_glob=glob, max_files_per_trigger=max_files_per_trigger)
     run_stream_to_end(stream, store, os.path.join(root, "progress"))
     return store
 

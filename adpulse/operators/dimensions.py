@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 # A join key with at least this many fact rows is hot: its rows are spread over
-# one salt value per HOT_KEY_MIN_ROWS rows (at most MAX_SALT_BUCKETS values).
+# one salt value per HOT_KEY_MIN_ROWS rows.
 HOT_KEY_MIN_ROWS = 1_000_000
-MAX_SALT_BUCKETS = 100_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """Whether ``dim`` holds at most ``max_rows`` rows."""
+    return dim.count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -39,7 +38,6 @@ def lookup_join(
     *,
     max_rows: int = BROADCAST_MAX_ROWS,
     hot_min_rows: int = HOT_KEY_MIN_ROWS,
-    max_salt_buckets: int = MAX_SALT_BUCKETS,
     salt_source: str = "event_id",
 ) -> DataFrame:
     """``facts LEFT JOIN dim USING (key)`` for a dimension with unique keys.
@@ -47,30 +45,27 @@ def lookup_join(
     A dimension of at most ``max_rows`` rows is broadcast. A larger one is
     joined by shuffle, and keys holding at least ``hot_min_rows`` fact rows
     (found by one pre-aggregated count per key) are salted: a hot key with
-    ``n`` rows is spread over ``ceil(n / hot_min_rows)`` salt values (capped at
-    ``max_salt_buckets``) by a hash of ``salt_source``, and only its dimension
-    row is copied once per value. So no task holds more than about
-    ``hot_min_rows`` rows of one key, however large the key grows, and the
-    facts are read once by the join. With no hot key it is a plain shuffle join.
+    ``n`` rows is spread over ``ceil(n / hot_min_rows)`` salt values by a hash
+    of ``salt_source``, and only its dimension row is copied once per value. So
+    no task holds more than about ``hot_min_rows`` rows of one key, however
+    large the key grows, and the facts are read once by the join. Rows with a
+    null key match nothing, so each gets a salt of its own and they spread over
+    all tasks.
     """
     if fits_broadcast(dim, max_rows):
         return facts.join(F.broadcast(dim), on=key, how="left")
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.least(F.lit(max_salt_buckets), F.ceil(F.col("_n") / F.lit(hot_min_rows))).cast("int")
+    buckets = F.ceil(F.col("_n") / F.lit(hot_min_rows)).cast("int")
     # Checkpointed so that the size check and the join share one count of the facts.
     hot = counts.where(F.col("_n") >= F.lit(hot_min_rows)).select(key, buckets.alias("_buckets")).checkpoint()
-    n_hot = hot.limit(max_rows + 1).count()
-    if n_hot == 0:
-        return facts.join(dim, on=key, how="left")
-    if n_hot > max_rows:
-        raise ValueError(f"more than {max_rows} hot keys in {key}; raise hot_min_rows")
-    hot = F.broadcast(hot)
-    salted_facts = facts.join(hot, on=key, how="left").withColumn(
-        "_salt",
-        F.when(
-            F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.col("_buckets").cast("long"))
-        ).otherwise(F.lit(0)).cast("int"),
-    ).drop("_buckets")
+    hot = bounded_broadcast(hot, max_rows)
+    by_source = F.xxhash64(F.col(salt_source))
+    salt = (
+        F.when(F.col(key).isNull(), by_source)
+        .when(F.col("_buckets").isNotNull(), F.pmod(by_source, F.col("_buckets").cast("long")))
+        .otherwise(F.lit(0))
+    )
+    salted_facts = facts.join(hot, on=key, how="left").withColumn("_salt", salt.cast("long")).drop("_buckets")
     spread = F.when(
         F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - F.lit(1))
     ).otherwise(F.array(F.lit(0)))

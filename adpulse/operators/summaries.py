@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.functions.events import epoch_day_utc
 from adpulse.functions.labels import normalise_label
 from adpulse.functions.ratios import guarded_ratio
 from adpulse.operators.enrich import enrich_events
@@ -206,18 +207,9 @@ def summarize_long(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_S
     ).select("summary", "key_text", F.col("entry.measure").alias("measure"), F.col("entry.value").alias("value"))
 
 
-def summarize_all(tracking: DataFrame) -> dict[str, DataFrame]:
-    """The enriched rows and the five summaries as lazy frames, keyed by table name."""
-    enriched = enrich_events(tracking)
-    out = {"raw": enriched}
-    for spec in SUMMARY_SPECS:
-        out[spec.name] = summarize(enriched, spec)
-    return out
-
-
 def event_date_utc(ts: str = "ts") -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(epoch_day_utc(ts).cast("int"))
 
 
 def campaign_daily_trend(enriched: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import MICROS_PER_DAY, epoch_micros
 from adpulse.operators.enrich import enrich_events
-from adpulse.operators.summaries import summarize_long
+from adpulse.operators.summaries import event_date_utc, summarize_long
 from adpulse.schemas import SUMMARY_SPECS, SummarySpec
 
 _TOTALS = (("impressions", "impressions"), ("clicks", "clicks"), ("applies", "apply_count"))
@@ -33,6 +32,5 @@ DASHBOARD_SPECS = (KPI_TOTALS,) + SUMMARY_SPECS + (HEATMAP, DAILY_TREND)
 
 def dashboard_panels(tracking: DataFrame) -> DataFrame:
     """All dashboard figures from the tracking rows, as ``(panel, key_text, measure, value)``."""
-    day = F.date_from_unix_date(F.floor(epoch_micros("ts") / F.lit(MICROS_PER_DAY)).cast("int"))
-    enriched = enrich_events(tracking).withColumn("event_date", day)
+    enriched = enrich_events(tracking).withColumn("event_date", event_date_utc())
     return summarize_long(enriched, DASHBOARD_SPECS).withColumnRenamed("summary", "panel")

@@ -53,8 +53,12 @@ def apply_batch(
     stream_source: str | None = None,
     on_write: WriteHook | None = None,
     kind: str = REFRESH,
+    checkpoint: int | None = None,
 ) -> int | None:
-    """Log, summarise, merge and commit one batch as run ``run_id``; returns its greatest ``ts``.
+    """Log, summarise, merge and commit one batch as run ``run_id``; returns the checkpoint it commits.
+
+    That is the batch's greatest ``ts``, or ``checkpoint`` where this is later,
+    so a late file never moves the checkpoint back.
 
     ``base_version`` is the run whose snapshots are merged into; ``None`` starts
     every serving table from empty.
@@ -70,6 +74,7 @@ def apply_batch(
     store.write_wide(run_id, merge_wide(previous, deltas.drop("max_ts_us"), SUMMARY_SPECS))
     notify("serving_tables")
     last = deltas.where(F.col("summary") == SUMMARY_SPECS[-1].name).agg(F.max("max_ts_us")).first()[0]
+    last = max((x for x in (last, checkpoint) if x is not None), default=None)
     store.commit(run_id, started, last, stream_epoch=stream_epoch, stream_source=stream_source, kind=kind)
     notify("commit")
     return last
@@ -95,6 +100,8 @@ def run_incremental(
     batch = filter_after_checkpoint(tracking, status.checkpoint, date_partition)
     if date_partition and date_partition in batch.columns:
         batch = batch.drop(date_partition)
+    if status.refreshed:  # rows without a time belonged to the first batch, also where it held nothing else
+        batch = batch.where(F.col("ts").isNotNull())
     if batch.isEmpty():
         return RunReport("empty", None, status.checkpoint)
     run_id = status.next_run_id

@@ -46,6 +46,7 @@ STORE_RUN_SCHEMA = T.StructType(
 )
 REFRESH = "refresh"
 RESET = "reset"
+ADOPTED = "adopted"
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ class StoreStatus:
     next_run_id: int
     last_stream_epoch: int | None
     last_reset: int | None = None
+    refreshed: bool = False  # whether a run of this store has been committed
 
 
 def now_micros() -> int:
@@ -90,7 +92,9 @@ class ServingStore:
         """Every run-log row (adopted history and runs of this store)."""
         try:
             return self.spark.read.schema(STORE_RUN_SCHEMA).parquet(self.run_log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], STORE_RUN_SCHEMA)
 
     def status(self) -> StoreStatus:
@@ -104,8 +108,11 @@ class ServingStore:
             F.max("run_id").alias("max_id"),
             F.max(F.when(committed, F.col("stream_epoch"))).alias("epoch"),
             F.max(F.when(committed & (F.col("kind") == RESET), F.col("run_id"))).alias("reset"),
+            F.max(committed & (F.coalesce("kind", F.lit(REFRESH)) != ADOPTED)).alias("refreshed"),
         ).first()
         ck = row["ck"]
+        if ck is not None and row["reset"] is not None and ck["run_id"] < row["reset"]:
+            ck = None  # a backfill replaces the checkpoints before it, too
         checkpoint = Checkpoint(int(ck["us"]), int(ck["run_id"])) if ck is not None else Checkpoint(None, None)
         max_id = row["max_id"]
         return StoreStatus(
@@ -114,6 +121,7 @@ class ServingStore:
             next_run_id=(max_id + 1) if max_id is not None else 1,
             last_stream_epoch=row["epoch"],
             last_reset=row["reset"],
+            refreshed=bool(row["refreshed"]),
         )
 
     def commit(
@@ -161,14 +169,15 @@ class ServingStore:
             history = run_history.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
             extra = {
                 "stream_epoch": F.lit(None).cast("long"),
-                "kind": F.lit(REFRESH),
+                "kind": F.lit(ADOPTED),
                 "stream_source": F.lit(None).cast("string"),
             }
             history.withColumns(extra).coalesce(1).write.mode("append").parquet(self.run_log_path)
         version = self.status().state_version
         if version is None:
             version = 0
-            self.commit(0, now_micros(), None)
+            self.commit(0, now_micros(), None, kind=ADOPTED)
+        self.write_wide(version, self.empty_wide())
         for name, df in (states or {}).items():
             self.write_table(name, version, df)
 
@@ -180,13 +189,13 @@ class ServingStore:
         return self.spark.createDataFrame([], wide_schema())
 
     def read_wide(self, version: int | None) -> DataFrame:
-        """All serving tables as of run ``version`` in the wide layout (empty when there are none)."""
+        """All serving tables as of run ``version`` in the wide layout (empty before the first run).
+
+        A committed run whose tables are missing is an error: totals would restart from zero.
+        """
         if version is None:
             return self.empty_wide()
-        try:
-            return self.spark.read.schema(wide_schema()).parquet(self.tables_path(version))
-        except AnalysisException:
-            return self.empty_wide()
+        return self.spark.read.schema(wide_schema()).parquet(self.tables_path(version))
 
     def write_wide(self, run_id: int, wide: DataFrame) -> None:
         """Write all serving tables of run ``run_id`` (overwrite: idempotent)."""
@@ -230,7 +239,9 @@ class ServingStore:
         schema = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField("run_id", T.LongType())])
         try:
             log = self.spark.read.schema(schema).option("basePath", self.event_log_path).parquet(self.event_log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or self.status().refreshed:
+                raise
             return self.spark.createDataFrame([], ENRICHED_SCHEMA)
         committed = self.runs().where(F.col("status") == COMMITTED)
         reset = self.status().last_reset

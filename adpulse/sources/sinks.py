@@ -36,21 +36,6 @@ def write_serving_table(df: DataFrame, name: str, path: str) -> None:
     conform_serving_table(df, name).write.mode("overwrite").parquet(path)
 
 
-def write_split(df: DataFrame, flag: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``df`` once under ``target``, split by its boolean column ``flag``.
-
-    Returns (rows where ``flag`` is true, the other rows), both without
-    ``flag`` and read back from the written files, so together they hold every
-    input row exactly once and neither recomputes ``df``.
-    """
-    data = [f for f in df.schema.fields if f.name != flag]
-    out = df.select(*[f.name for f in data], F.coalesce(F.col(flag), F.lit(False)).alias(flag))
-    out.write.mode("overwrite").partitionBy(flag).parquet(target)
-    schema = T.StructType(data + [T.StructField(flag, T.BooleanType())])
-    landed = df.sparkSession.read.schema(schema).parquet(target)
-    return landed.where(F.col(flag)).drop(flag), landed.where(~F.col(flag)).drop(flag)
-
-
 class KeyedEventTable:
     """The event table keyed by ``event_id``, kept merge-on-read.
 
@@ -79,7 +64,9 @@ class KeyedEventTable:
     def _entries(self, kind: str) -> list[int]:
         try:
             manifest = self.spark.read.schema(self.MANIFEST).parquet(os.path.join(self.root, "manifest"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         rows = manifest.where(F.col("kind") == kind).agg(F.sort_array(F.collect_set("number")).alias("n")).first()
         return list(rows["n"]) if rows and rows["n"] else []

@@ -72,6 +72,7 @@ class RefreshBatch:
             stream_epoch=epoch_id,
             stream_source=self.source,
             on_write=self.on_write,
+            checkpoint=status.checkpoint.ts_micros,
         )
 
 
@@ -104,9 +105,15 @@ def start_refresh_stream(
 def run_stream_to_end(
     stream: DataFrame, store: ServingStore, progress_dir: str, *, timeout_s: float | None = None
 ) -> StreamingQuery:
-    """Process everything available now and wait for the query to finish."""
+    """Process everything available now and wait for the query to finish.
+
+    After ``timeout_s`` the query is stopped and a TimeoutError raised; the next
+    call with the same progress folder goes on from there.
+    """
     query = start_refresh_stream(stream, store, progress_dir, available_now=True)
-    query.awaitTermination(timeout_s)
+    if query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the refresh stream did not finish in {timeout_s} s")
     if query.exception() is not None:
         raise RuntimeError(f"refresh stream failed: {query.exception()}")
     return query

@@ -14,9 +14,9 @@ from adpulse.schemas import TRACKING_SCHEMA
 UTC = dt.timezone.utc
 
 # Made-up publishers: id -> (name, traffic tier, quality tier).
-PUBLISHERS = {1: ("Facebook Ads", "HIGH", "LOW"), 2: ("Google Ads", "HIGH", "HIGH"), 3: ("LinkedIn", "LOW", "HIGH")}
+PUBLISHERS = {1: ("Quayside Board", "MED", "HIGH"), 2: ("Northlight", "LOW", "MED"), 3: ("Vacancy Herald", "HIGH", "MED")}
 # Made-up jobs: id -> (campaign, industry, location).
-JOBS = {1: (101, "IT", "HCM"), 2: (102, "Finance", "HN"), 3: (103, "Marketing", "HCM")}
+JOBS = {1: (701, "Forestry", "Tromso"), 2: (702, "Ceramics", "Porto"), 3: (703, "Theatre", "Leeds")}
 
 
 def ts(text: str) -> dt.datetime:

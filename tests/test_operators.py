@@ -30,13 +30,13 @@ def test_null_key_is_one_group_and_case_matters(spark):
         event("a", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5),
         event("b", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5, campaign_id=None),
         event("c", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5, campaign_id=None),
-        event("d", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5, industry="it"),
-        event("e", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5, industry=" IT"),
+        event("d", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5, industry="forestry"),
+        event("e", "2024-01-01 00:00:00", 1, 1, 10, 1, 0, 1, 5, industry=" Forestry"),
     ]
     df = frame(spark, rows)
     camp = {r.campaign_id: r.total_impressions for r in campaign_summary(enrich_events(df)).collect()}
-    assert camp == {101: 30, None: 20}
-    assert sorted(r.industry for r in industry_summary(df).collect()) == [" IT", "IT", "it"]
+    assert camp == {701: 30, None: 20}
+    assert sorted(r.industry for r in industry_summary(df).collect()) == [" Forestry", "Forestry", "forestry"]
 
 
 def test_totals_beyond_32_bits(spark):
@@ -44,7 +44,7 @@ def test_totals_beyond_32_bits(spark):
     rows = [event(f"x{i}", "2024-01-01 00:00:00", 1, 1, big, 0, 0, 1, 5) for i in range(3)]
     out = campaign_summary(enrich_events(frame(spark, rows))).collect()
     assert out[0].total_impressions == 3 * big
-    state = spark.createDataFrame([(101, 2**40, 1, 1, 0.1, 0.1, 0.1, 0.1)], CAMPAIGN_SUMMARY.schema())
+    state = spark.createDataFrame([(701, 2**40, 1, 1, 0.1, 0.1, 0.1, 0.1)], CAMPAIGN_SUMMARY.schema())
     merged = merge_summary(state, campaign_summary(enrich_events(frame(spark, rows))), ["campaign_id"], CAMPAIGN_SUMMARY.additive)
     assert merged.collect()[0].total_impressions == 2**40 + 3 * big
 
@@ -87,10 +87,10 @@ def test_stored_hour_is_used(spark):
 def test_two_jobs_in_one_campaign(spark):
     rows = [
         event("a", "2024-01-01 00:00:00", 1, 1, 100, 10, 1, 1, 10),
-        event("b", "2024-01-01 00:00:00", 1, 2, 50, 10, 1, 1, 10, campaign_id=101),
+        event("b", "2024-01-01 00:00:00", 1, 2, 50, 10, 1, 1, 10, campaign_id=701),
     ]
     out = campaign_summary(enrich_events(frame(spark, rows))).collect()
-    assert [(r.campaign_id, r.total_impressions) for r in out] == [(101, 150)]
+    assert [(r.campaign_id, r.total_impressions) for r in out] == [(701, 150)]
 
 
 def test_later_load_replaces_stored_row(spark):

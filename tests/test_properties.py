@@ -82,7 +82,7 @@ def test_replayed_stream_epoch_is_applied_once(spark):
     sink(frame(spark, [event("b", "2024-01-02 00:00:00", 1, 1, 50, 5, 1, 2, 50)]), 1)
     sink(batch, 1)
     state = store.read_table("campaign_summary").collect()
-    assert [(r.campaign_id, r.total_impressions) for r in state] == [(101, 150)]
+    assert [(r.campaign_id, r.total_impressions) for r in state] == [(701, 150)]
     assert sorted(r.event_id for r in store.event_log().collect()) == ["a", "b"]
     other = RefreshBatch(store, "progress-2")
     other(frame(spark, [event("c", "2024-01-03 00:00:00", 1, 1, 1, 0, 0, 2, 50)]), 0)

@@ -36,7 +36,7 @@ def test_two_runs_then_a_rerun(spark, store):
     assert store.status().checkpoint.ts_micros == micros_of(ts("2024-01-01 10:00:00"))
     approx(
         rows(store.read_table("campaign_summary")),
-        [(101, 1500, 60, 5, 0.035, 11.0, 10.0, 0.025), (102, 50, 0, 0, 0.0, 0.0, 0.0, 0.0)],
+        [(701, 1500, 60, 5, 0.035, 11.0, 10.0, 0.025), (702, 50, 0, 0, 0.0, 0.0, 0.0, 0.0)],
     )
 
     r2 = run_incremental(store, frame(spark, GOLDEN_RUN2))
@@ -45,27 +45,27 @@ def test_two_runs_then_a_rerun(spark, store):
     approx(
         rows(store.read_table("campaign_summary")),
         [
-            (101, 3500, 100, 13, 0.02, 4.0, 20.0, 0.05),
-            (102, 50, 0, 0, 0.0, 0.0, 0.0, 0.0),
-            (103, 0, 0, 0, 0.0, 0.0, 0.0, 0.0),
+            (701, 3500, 100, 13, 0.02, 4.0, 20.0, 0.05),
+            (702, 50, 0, 0, 0.0, 0.0, 0.0, 0.0),
+            (703, 0, 0, 0, 0.0, 0.0, 0.0, 0.0),
         ],
     )
     approx(
         rows(store.read_table("publisher_summary")),
         [
-            (1, "Facebook Ads", 3000, 90, 13, 40.0, 0.02, 4.0, 20.0, 0.05),
-            (2, "Google Ads", 500, 10, 0, 85.0, 0.0, 0.0, 0.0, 0.0),
-            (3, "LinkedIn", 50, 0, 0, 80.0, 0.0, 0.0, 0.0, 0.0),
+            (1, "Quayside Board", 3000, 90, 13, 40.0, 0.02, 4.0, 20.0, 0.05),
+            (2, "Northlight", 500, 10, 0, 85.0, 0.0, 0.0, 0.0, 0.0),
+            (3, "Vacancy Herald", 50, 0, 0, 80.0, 0.0, 0.0, 0.0, 0.0),
         ],
     )
-    approx(rows(store.read_table("industry_summary")), [("Finance", 0, 0, 80.0), ("IT", 100, 13, 40.0), ("Marketing", 0, 0, 85.0)])
+    approx(rows(store.read_table("industry_summary")), [("Ceramics", 0, 0, 80.0), ("Forestry", 100, 13, 40.0), ("Theatre", 0, 0, 85.0)])
     approx(rows(store.read_table("hourly_stats")), [(9, 3500, 100, 13), (10, 50, 0, 0), (23, 0, 0, 0)])
     approx(rows(store.read_table("daily_stats")), [(1, 60, 5), (7, 40, 8)])
     assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3", "e4", "e5"]
 
     approx(
         rows(store.read_table("campaign_summary", version=r1.run_id)),
-        [(101, 1500, 60, 5, 0.035, 11.0, 10.0, 0.025), (102, 50, 0, 0, 0.0, 0.0, 0.0, 0.0)],
+        [(701, 1500, 60, 5, 0.035, 11.0, 10.0, 0.025), (702, 50, 0, 0, 0.0, 0.0, 0.0, 0.0)],
     )
 
     before = store.status()
