@@ -81,11 +81,11 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 row = np.searchsorted(first_word, at, side="right") - 1
                 keys = [window_hashes(words, window, which)[at] for which in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + row)), pa.array((at - first_word[row]).astype(np.int32)), pa.array(keys[0].view(np.int64)), pa.array((keys[1] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                    [batch.column(0).take(pa.array(first + row)), pa.array((at - first_word[row]).astype(np.int32)), pa.array(keys[0].view(np.int64)), pa.array((keys[1] >> np.uint64(48)).astype(np.uint16).view(np.int16))],
                     ["doc", "at", "key", "check"],
                 )
 
-    schema = rows.select("doc").schema.add("at", "integer").add("key", "long").add("check", "integer")
+    schema = rows.select("doc").schema.add("at", "integer").add("key", "long").add("check", "short")
     found = rows.mapInArrow(candidates, schema)
     repeated = found.groupBy("key", "check").count().where("count > 1").drop("count")
     return found.join(repeated, ["key", "check"]).groupBy("doc").agg(F.collect_list("at").alias("starts"))
