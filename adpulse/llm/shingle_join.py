@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from adpulse.llm.textbytes import LOWER, mixed, text_slices, window_hashes, word
 #: Token frequencies are kept for 2**23 classes of tokens, by hash.
 CLASS_BITS = 23
 
-#: Bits of a set's parity sketch. Two sets differ in at least as many tokens as their sketches in bits.
+#: Least bits of a set's parity sketch; larger sets have two to four for each token. Two sets differ in at
+#: least as many tokens as their sketches in bits.
 SKETCH_BITS = 1024
 
 #: Index entries are counted in 2**26 cells before they are shuffled; those alone in their cell are dropped.
@@ -39,6 +41,10 @@ MAX_BROADCAST_ROWS = 2_000_000
 #: Entries with more sets get several centres.
 LARGE_ENTRY = 16
 
+#: Sets under entries with more than this many are compared in blocks of sketches, not as rows of a join.
+BLOCKED_ENTRY = 64
+BLOCK = 1024
+
 #: Orders of the nodes, each of which gives an entry another centre.
 _TURNS = (0x7FFFFFFFFFFFFFFF, 0x5555555555555555, 0x3333333333333333)
 
@@ -83,7 +89,8 @@ def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarr
 
 
 def _parity(tokens: np.ndarray) -> np.ndarray:
-    bits = np.bincount((mixed(tokens ^ np.uint64(0xABCDEF)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    size = max(SKETCH_BITS, 1 << (2 * len(tokens) - 1).bit_length())
+    bits = np.bincount((mixed(tokens ^ np.uint64(0xABCDEF)) % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -150,7 +157,13 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, pe
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"p_{name}"))
 
-    differing = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    def folded(name: str, other: str) -> Column:
+        """The sketch at half its size where the other set's is smaller."""
+        half = (F.size(name) / 2).cast("int")
+        halves = F.zip_with(F.slice(name, 1, half), F.slice(name, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(name) > F.size(other), halves).otherwise(F.col(name))
+
+    differing = F.aggregate(F.zip_with(folded("p_a", "p_b"), folded("p_b", "p_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     near = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)") & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b").checkpoint()
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -169,6 +182,40 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, pe
     return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long").checkpoint()
 
 
+def _near_in_blocks(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different components whose sketches are near, for entries with very many nodes.
+
+    Nodes outside an entry's main component are compared with all nodes that are found beside it, block by
+    block, so a task holds two blocks however large the component is.
+    """
+    found = rows.select("main", "node", "component").distinct().join(nodes.select("node", "n", "parity"), "node").checkpoint()
+    outside = found.where("component != main")
+    blocks = found.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.ceil(F.count(F.when(F.col("component") != F.col("main"), 1)) / BLOCK).alias("o_blocks"))
+
+    def dealt(side: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.col(own_blocks)).alias(own)
+        return side.join(blocks.where("o_blocks > 0"), "main").select("main", "node", "component", "n", "parity", block, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)).alias(other))
+
+    def sketches(side: pd.DataFrame) -> np.ndarray:
+        return np.stack([np.bitwise_xor.reduce(np.asarray(p, np.int64).reshape(-1, SKETCH_BITS // 64)) for p in side["parity"]]).view(np.uint64)
+
+    def compare(all_: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
+        pairs = [np.zeros((0, 2), np.int64)]
+        if len(all_) and len(outer):
+            bits, n, node, component = sketches(all_), all_["n"].to_numpy(), all_["node"].to_numpy(), all_["component"].to_numpy()
+            for sketch, size, own, place in zip(sketches(outer), outer["n"], outer["node"], outer["component"], strict=True):
+                near = np.bitwise_count(bits ^ sketch).sum(1, dtype=np.int64) * (100 + percent) <= (n + size) * (100 - percent)
+                other = node[near & (component != place)]
+                pairs.append(np.stack([np.minimum(other, own), np.maximum(other, own)], 1))
+        return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+
+    keys = ("main", "block", "o_block")
+    left = dealt(found, "block", "blocks", "o_block", "o_blocks").groupBy(*keys)
+    right = dealt(outside, "o_block", "o_blocks", "block", "blocks")
+    right = right.toDF(*right.columns).groupBy(*keys)  # columns of its own, not those of `left`
+    return left.cogroup(right).applyInPandas(compare, "a long, b long")
+
+
 def _pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -197,13 +244,14 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     # Entries whose sets are in several components: compare those outside the largest one with the others.
     found = connected_components(links)
-    placed = postings.select("entry", "node", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    placed = postings.select("entry", "node", "n", "size").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     groups = placed.groupBy("entry", "component").count().groupBy("entry").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
     mixed_entries = groups.where("groups > 1").select("entry", F.col("most.component").alias("main"))
-    open_ = placed.join(mixed_entries, "entry")
+    in_blocks = _near_in_blocks(placed.where(F.col("size") > BLOCKED_ENTRY).join(mixed_entries, "entry"), nodes, percent)
+    open_ = placed.where(F.col("size") <= BLOCKED_ENTRY).join(mixed_entries, "entry")
     outside = open_.where("component != main").select("entry", *[F.col(c).alias(f"o_{c}") for c in ("node", "n", "component")])
     across = (F.col("component") != F.col("o_component")) & F.expr(f"100 * least(n, o_n) >= {percent} * greatest(n, o_n)") & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("o_node")))
-    pairs = open_.join(outside, "entry").where(across).select(*_pair(F.col("node"), F.col("o_node"))).distinct()
+    pairs = open_.join(outside, "entry").where(across).select(*_pair(F.col("node"), F.col("o_node"))).union(in_blocks).distinct()
     links = links.union(_similar(pairs, nodes, texts, size, percent))
 
     found = connected_components(links).join(nodes.select("node", "doc"), "node")
