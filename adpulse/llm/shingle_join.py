@@ -133,17 +133,17 @@ def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
 def _postings(described: DataFrame) -> DataFrame:
     """Columns entry, node and n, without most of the entries that occur once."""
     rows = described.where("entries IS NOT NULL").select("node", "n", "entries")
-    cell = np.uint64(64 - FILTER_BITS)
+    cells_of = np.uint64((1 << FILTER_BITS) - 1)  # low bits: a set's prefix holds its least tokens, so their high bits are alike
 
     def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield (batch.column(2).flatten().to_numpy().view(np.uint64) >> cell).astype(np.int64)
+        yield (batch.column(2).flatten().to_numpy().view(np.uint64) & cells_of).astype(np.int64)
 
     shared = described.sparkSession.sparkContext.broadcast(np.packbits(merged_counts(rows, cells, FILTER_BITS, most=2) > 1))
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = batch.column(2).flatten()
-            found = entries.to_numpy().view(np.uint64) >> cell
+            found = entries.to_numpy().view(np.uint64) & cells_of
             keep = np.flatnonzero(shared.value[found >> np.uint64(3)] << (found & np.uint64(7)).astype(np.uint8) & 0x80)
             row = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[keep])
             yield pa.RecordBatch.from_arrays([entries.take(pa.array(keep)), batch.column(0).take(row), batch.column(1).take(row)], ["entry", "node", "n"])
