@@ -164,8 +164,10 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, pe
         return F.when(F.size(name) > F.size(other), halves).otherwise(F.col(name))
 
     differing = F.aggregate(F.zip_with(folded("p_a", "p_b"), folded("p_b", "p_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    near = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)") & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b").checkpoint()
+    near = differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    # Sizes alone rule out most pairs, so only the others are shuffled together with a sketch.
+    pairs = pairs.join(side("a").drop("p_a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    pairs = pairs.join(side("a").drop("n_a"), "a").where(near).select("a", "b").checkpoint()
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = wanted.join(nodes.select("node", "doc"), "node").checkpoint()
     texts = texts.join(F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted, "doc").select("node", "text")
