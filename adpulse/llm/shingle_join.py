@@ -248,7 +248,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = connected_components(links)
     placed = postings.select("entry", "node", "n", "size").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     groups = placed.groupBy("entry", "component").count().groupBy("entry").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
-    mixed_entries = groups.where("groups > 1").select("entry", F.col("most.component").alias("main"))
+    mixed_entries = groups.where("groups > 1").select("entry", F.col("most.component").alias("main")).checkpoint()
     in_blocks = _near_in_blocks(placed.where(F.col("size") > BLOCKED_ENTRY).join(mixed_entries, "entry"), nodes, percent)
     open_ = placed.where(F.col("size") <= BLOCKED_ENTRY).join(mixed_entries, "entry")
     outside = open_.where("component != main").select("entry", *[F.col(c).alias(f"o_{c}") for c in ("node", "n", "component")])
