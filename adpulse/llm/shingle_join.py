@@ -28,7 +28,7 @@ from adpulse.llm.textbytes import LOWER, mixed, text_slices, window_hashes, word
 #: Token frequencies are kept for 2**23 classes of tokens, by hash.
 CLASS_BITS = 23
 
-#: Least bits of a set's parity sketch; larger sets have two to four for each token. Two sets differ in at
+#: Least bits of a set's parity sketch; larger sets have one to two for each token. Two sets differ in at
 #: least as many tokens as their sketches in bits.
 SKETCH_BITS = 1024
 
@@ -89,7 +89,7 @@ def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarr
 
 
 def _parity(tokens: np.ndarray) -> np.ndarray:
-    size = max(SKETCH_BITS, 1 << (2 * len(tokens) - 1).bit_length())
+    size = max(SKETCH_BITS, 1 << (len(tokens) - 1).bit_length())
     bits = np.bincount((mixed(tokens ^ np.uint64(0xABCDEF)) % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
