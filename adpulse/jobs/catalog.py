@@ -1,8 +1,10 @@
-"""All runnable jobs by name, for the command line."""
+"""All runnable jobs by name, for the command line: every public function of a job module that needs only a session and a folder."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,53 +12,16 @@ from adpulse.jobs import audits, checkpoints, generate, merges, refresh, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    "campaign_summary": summaries.campaign_summary,
-    "publisher_summary": summaries.publisher_summary,
-    "industry_summary": summaries.industry_summary,
-    "hourly_stats": summaries.hourly_stats,
-    "daily_stats": summaries.daily_stats,
-    "hour_weekday_heatmap": summaries.hour_weekday_heatmap,
-    "summarize_all": summaries.summarize_all,
-    "enrich_events": summaries.enrich,
-    "derive_event_fields": summaries.derive_fields,
-    "dashboard_panels": summaries.dashboard_panels,
-    "campaign_daily_trend": summaries.campaign_daily_trend,
-    "device_mix": summaries.device_mix,
-    "campaign_funnel": summaries.campaign_funnel,
-    "tracking_after_checkpoint": checkpoints.tracking_after_checkpoint,
-    "next_checkpoint": checkpoints.next_checkpoint,
-    "resume_from_run_log": checkpoints.resume_from_run_log,
-    "late_event_audit": checkpoints.late_event_audit,
-    "dedupe_tracking": audits.dedupe_tracking,
-    "duplicate_event_report": audits.duplicate_event_report,
-    "quarantine_bad_rows": audits.quarantine_bad_rows,
-    "ingest_tracking_validated": audits.ingest_tracking_validated,
-    "tracking_field_audit": audits.tracking_field_audit,
-    "publisher_name_conflicts": audits.publisher_name_conflicts,
-    "industry_case_variants": audits.industry_case_variants,
-    "unknown_dimension_report": audits.unknown_dimension_report,
-    "null_profile_tracking": audits.null_profile_tracking,
-    "attach_publisher": audits.attach_publisher,
-    "attach_job": audits.attach_job,
-    "merge_campaign_rollup": merges.merge_campaign_rollup,
-    "merge_resend_summary": merges.merge_resend_summary,
-    "merge_publisher_summary": merges.merge_publisher_summary,
-    "merge_industry_summary": merges.merge_industry_summary,
-    "merge_hourly_stats": merges.merge_hourly_stats,
-    "merge_daily_stats": merges.merge_daily_stats,
-    "campaign_spend_by_batch": merges.campaign_spend_by_batch,
-    "upsert_tracking_resends": merges.upsert_tracking_resends,
-    "campaign_summary_after_resends": merges.campaign_summary_after_resends,
-    "run_incremental": refresh.run_incremental,
-    "run_incremental_after_resends": refresh.run_incremental_after_resends,
-    "replay_three_runs": refresh.replay_three_runs,
-    "backfill_summaries": refresh.backfill_summaries,
-    "generate_tracking": generate.generate_tracking,
-    "refresh_stream": streams.refresh_stream,
-    "stream_enriched_log": streams.stream_enriched_log,
-    "stream_publisher_summary": streams.stream_publisher_summary,
-    "stream_industry_summary": streams.stream_industry_summary,
-    "stream_hourly_stats": streams.stream_hourly_stats,
-    "stream_daily_stats": streams.stream_daily_stats,
-}
+
+def _jobs(module: ModuleType) -> dict[str, Job]:
+    found = {}
+    for name, value in vars(module).items():
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(value)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if needed == ["spark", "base_dir"] and signature.return_annotation == "DataFrame":
+                found[name] = value
+    return found
+
+
+JOBS: dict[str, Job] = {name: job for module in (summaries, checkpoints, audits, merges, refresh, generate, streams) for name, job in _jobs(module).items()}

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import quality
-from adpulse.operators.checkpoint import filter_after_checkpoint, read_checkpoint
+from adpulse.operators.checkpoint import filter_after_checkpoint, read_checkpoint, rows_counted_by
+from adpulse.operators.corrections import event_versions, reconcile_served
+from adpulse.operators.ledger import run_ledger
 from adpulse.sources.tables import read_named
 
 
@@ -43,3 +45,15 @@ def late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the second load that the next refresh would never process, with why and how late."""
     checkpoint = read_checkpoint(read_named(spark, base_dir, "etl_runs"))
     return quality.late_event_audit(read_named(spark, base_dir, "tracking_resends"), checkpoint)
+
+
+def refresh_run_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What did each refresh cover? Checkpoint range, rows, totals, spend and seconds per run."""
+    return run_ledger(read_named(spark, base_dir, "etl_runs"), read_named(spark, base_dir, "tracking"))
+
+
+def reconcile_served_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What do late and re-sent events cost? Served campaign totals beside those of the event table after both loads."""
+    checkpoint = read_checkpoint(read_named(spark, base_dir, "etl_runs"))
+    loads = [read_named(spark, base_dir, name) for name in ("tracking", "tracking_resends")]
+    return reconcile_served(event_versions(rows_counted_by(loads[0], checkpoint), loads), checkpoint)

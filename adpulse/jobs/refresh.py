@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.jobs.merges import STANDARD_CUTS
+from adpulse.operators.checkpoint import read_checkpoint, rows_counted_by
+from adpulse.operators.quality import latest_per_key
 from adpulse.plans.backfill import backfill
+from adpulse.plans.corrections import refresh_with_corrections as refresh_corrected
+from adpulse.plans.corrections import remember_versions
 from adpulse.plans.incremental import run_incremental as refresh
 from adpulse.plans.replay import replay
 from adpulse.plans.store import ServingStore
@@ -51,3 +55,12 @@ def backfill_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     store = ServingStore(spark, new_work_dir(spark, "backfill"))
     backfill(store, read_named(spark, base_dir, "tracking"))
     return store.read_table("campaign_summary")
+
+
+def refresh_with_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running campaign totals after late and re-sent events, with the versions counted before withdrawn."""
+    store = adopted_store(spark, base_dir, "corrections")
+    loads = [read_named(spark, base_dir, name) for name in ("tracking", "tracking_resends")]
+    remember_versions(store, latest_per_key(rows_counted_by(loads[0], read_checkpoint(read_named(spark, base_dir, "etl_runs")))))
+    refresh_corrected(store, loads)
+    return store.read_table("campaign_summary")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.operators import enrich as E
 from adpulse.operators import summaries as S
-from adpulse.operators.enrich import derive_event_fields, enrich_events
 from adpulse.plans.dashboard import dashboard_panels as panels
 from adpulse.sources.tables import read_named
 
@@ -16,12 +16,12 @@ def _tracking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def campaign_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How is each campaign performing? Totals and mean ratios per campaign."""
-    return S.campaign_summary(enrich_events(_tracking(spark, base_dir)))
+    return S.campaign_summary(E.enrich_events(_tracking(spark, base_dir)))
 
 
 def publisher_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals, mean quality and mean ratios per (publisher id, stored name)."""
-    return S.publisher_summary(enrich_events(_tracking(spark, base_dir)))
+    return S.publisher_summary(E.enrich_events(_tracking(spark, base_dir)))
 
 
 def industry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,17 +46,17 @@ def hour_weekday_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def summarize_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five summaries in one scan, as (summary, key_text, measure, value)."""
-    return S.summarize_long(enrich_events(_tracking(spark, base_dir)))
+    return S.summarize_long(E.enrich_events(_tracking(spark, base_dir)))
 
 
-def enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+def enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every tracking row with its four ratios."""
-    return enrich_events(_tracking(spark, base_dir))
+    return E.enrich_events(_tracking(spark, base_dir))
 
 
-def derive_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+def derive_event_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend, UTC hour and ISO weekday recomputed for every tracking row."""
-    return derive_event_fields(_tracking(spark, base_dir))
+    return E.derive_event_fields(_tracking(spark, base_dir))
 
 
 def dashboard_panels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def dashboard_panels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def campaign_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign and UTC day: totals, spend and mean ratios, for trend lines."""
-    return S.campaign_daily_trend(enrich_events(_tracking(spark, base_dir)))
+    return S.campaign_daily_trend(E.enrich_events(_tracking(spark, base_dir)))
 
 
 def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,3 +77,8 @@ def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign: funnel totals and traffic-weighted click, apply and cost-per-apply rates."""
     return S.campaign_funnel(_tracking(spark, base_dir))
+
+
+def publisher_ranking_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where does each campaign's budget work best? Publishers ranked by applications per unit of spend."""
+    return S.publisher_ranking_by_campaign(_tracking(spark, base_dir))

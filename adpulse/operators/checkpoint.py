@@ -89,9 +89,9 @@ def rows_not_after_checkpoint(tracking: DataFrame, checkpoint: Checkpoint) -> Da
     return tracking.where(F.col("ts").isNull() | (F.col("ts") <= checkpoint.literal()))
 
 
-def batch_max_ts(batch: DataFrame) -> DataFrame:
-    """One row: the greatest ``ts`` of the batch (the next checkpoint; null when none)."""
-    return batch.agg(F.max("ts").alias("new_checkpoint"))
+def rows_counted_by(tracking: DataFrame, checkpoint: Checkpoint) -> DataFrame:
+    """Rows that refreshes up to the checkpoint have counted: those not after it, and none without a checkpoint."""
+    return rows_not_after_checkpoint(tracking, checkpoint) if checkpoint.exists else tracking.where(F.lit(False))
 
 
 def batch_number(cuts: Sequence[int], ts: str | Column = "ts") -> Column:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.events import epoch_day_utc
 from adpulse.functions.labels import normalise_label
-from adpulse.functions.ratios import guarded_ratio
+from adpulse.functions.ratios import guarded_ratio, roi
 from adpulse.operators.enrich import enrich_events
 from adpulse.schemas import (
     CAMPAIGN_SUMMARY,
@@ -267,3 +267,20 @@ def campaign_funnel(tracking: DataFrame) -> DataFrame:
         guarded_ratio("applies", "clicks").alias("apply_rate"),
         guarded_ratio("spend", "applies").alias("cost_per_apply"),
     )
+
+
+def publisher_ranking_by_campaign(tracking: DataFrame) -> DataFrame:
+    """Per campaign and publisher id: totals, mean applications per unit of spend, and the rank by it.
+
+    Equal means share a rank; publishers without a mean come last. Only the aggregated pairs are ranked, so a
+    campaign's task holds one row per publisher.
+    """
+    zero = F.lit(0)
+    pairs = tracking.groupBy("campaign_id", "publisher_id").agg(
+        F.coalesce(F.sum(F.col("clicks").cast("long")), zero).cast("long").alias("total_clicks"),
+        F.coalesce(F.sum(F.col("apply_count").cast("long")), zero).cast("long").alias("total_applies"),
+        F.coalesce(F.sum("cost"), zero).cast("double").alias("total_cost"),
+        F.avg(roi()).alias("avg_roi"),
+    )
+    best_first = Window.partitionBy("campaign_id").orderBy(F.desc_nulls_last("avg_roi"))
+    return pairs.withColumn("rank", F.rank().over(best_first).cast("long"))
