@@ -31,24 +31,19 @@ def conform_serving_table(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def write_serving_table(df: DataFrame, name: str, path: str) -> None:
-    """Replace the serving table at ``path`` (overwrite acts as drop and recreate)."""
-    conform_serving_table(df, name).write.mode("overwrite").parquet(path)
-
-
 class KeyedEventTable:
     """The event table keyed by ``event_id``, kept merge-on-read.
 
     Layout under ``root``::
 
-        loads/load=<n>/     the rows of load n, one per key (latest by ts, ties: greatest row)
+        loads/load=<n>/     the rows of load n as they came
         base/upto=<n>/      a compacted copy of the table as of load n
         manifest/           one small file per finished load or compaction
 
-    A load writes only its own rows, so its cost follows the load's size, not
-    the table's. Reading resolves each key to its row from the latest load
-    that holds it, in one aggregation over the newest base and the later
-    loads; :meth:`compact` writes that result as a new base. The manifest
+    A load writes only its own rows, without a shuffle, so its cost follows the
+    load's size, not the table's. Reading resolves each key to its row from the
+    latest load that holds it (within a load the latest by ts, ties: greatest
+    row), in one aggregation over the newest base and the later loads; :meth:`compact` writes that result as a new base. The manifest
     entry is written after the data, so readers (which go by the manifest)
     never see a partial write, and nothing a reader may use is overwritten.
     All listing goes through Spark, so ``root`` may be on any shared storage.
@@ -93,16 +88,15 @@ class KeyedEventTable:
         parts += [self._read(os.path.join(self.root, "loads", f"load={n}")) for n in loads if base is None or n > base]
         if not parts:
             return self.spark.createDataFrame([], TRACKING_SCHEMA)
-        if len(parts) == 1:
+        if base is not None and len(parts) == 1:
             return parts[0]
         return upsert_by_key(parts, self.key)
 
     def load(self, rows: DataFrame) -> int:
-        """Write one load (latest row per key within it); returns its number."""
+        """Write one load; returns its number."""
         loads = self.loads()
         number = (loads[-1] if loads else 0) + 1
-        latest = upsert_by_key([rows.select(*TRACKING_SCHEMA.fieldNames())], self.key)
-        latest.write.mode("overwrite").parquet(os.path.join(self.root, "loads", f"load={number}"))
+        rows.select(*TRACKING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(self.root, "loads", f"load={number}"))
         self._record("load", number)
         return number
 
