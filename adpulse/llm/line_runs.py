@@ -1,9 +1,9 @@
 """Removes runs of lines that stand earlier in the corpus, found by winnowing.
 
-Each window of consecutive lines contributes its least line hash, so two places that share a run at least
-a window long also share a fingerprint, while long texts contribute far fewer fingerprints than lines.
-Only around fingerprints found twice are whole windows compared; equal windows next to each other extend
-a match in both directions. The first occurrence in the corpus stays, by document id and line.
+A run goes if it is long enough in lines or in words, or if it is a single line found in many documents.
+Each such run contributes its least line hash. Only around fingerprints found at two places are whole runs
+compared; equal runs that overlap or touch extend a match in both directions. The first occurrence in the
+corpus stays, by document id and line.
 """
 
 from __future__ import annotations
@@ -13,58 +13,84 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.expressions import let
 
-#: Lines in the shortest run that is removed.
+#: Lines from which a run is removed, however few words it has.
 WINDOW = 3
+#: Words from which a run of fewer lines is removed too.
+LONG = 10
+#: Documents from which a single line of fewer words is boilerplate, such as a menu entry or a notice.
+COMMON = 7
+
+#: A word, or a character of scripts that put no spaces between words. Brackets and rules hold none.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+"
 
 _BLANK = 2**63 - 1  # the greatest hash, so a blank line is never a fingerprint
 
 
-def _line_hashes(text: Column) -> Column:
+def _lines(text: Column) -> Column:
+    """Hash and number of words of each line."""
     spaces = F.lit(" \t\r\x0b\x0c")
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, spaces))
-    return F.transform(lines, lambda line: F.when(line == "", F.lit(_BLANK)).otherwise(F.xxhash64(line)))
 
+    def measured(line: Column) -> Column:
+        return F.struct(F.when(line == "", F.lit(_BLANK)).otherwise(F.xxhash64(line)).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("n_words"))
+
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: let(F.btrim(line, spaces), measured))
+
+
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, long: int = LONG, common: int = COMMON) -> DataFrame:
+    """Columns doc and lines: which lines, from 0, belong to a run that stands earlier in the corpus.
+
+    Runs are `window` lines; fewer lines, neither the first nor the last of them blank, with `long` words in
+    all; and single lines with a word in them that stand in `common` documents.
+    """
 
-def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Columns doc and starts: where a window of lines begins, from 0, that stands earlier in the corpus."""
+    def runs(lines: Column) -> Column:
+        def from_line(i: Column) -> Column:
+            sizes = F.sequence(F.lit(1), F.least(F.lit(window), F.size(lines) - i))
+            return F.transform(sizes, lambda n: F.struct(i.alias("at"), n.alias("n"), F.slice(lines, i + 1, n).alias("part")))
 
-    def sliced(lines: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(lines) - window)
-        return F.when(F.size(lines) >= window, F.transform(starts, lambda i: F.struct(i.alias("at"), F.slice(lines, i + 1, window).alias("part"))))
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(lines) - 1), from_line))
 
     rows = docs.where(F.col(doc_id).isNotNull())
-    windows = rows.select(F.col(doc_id).alias("doc"), F.inline_outer(let(_line_hashes(F.col(text).cast("string")), sliced))).select(
+    found = rows.select(F.col(doc_id).alias("doc"), F.inline(let(_lines(F.col(text).cast("string")), runs)))
+    found = found.select("doc", "at", "n", F.col("part.hash").alias("part"), F.col("part.n_words").alias("words"))
+    n_words = F.aggregate("words", F.lit(0), lambda total, n: total + n)
+    ends = (F.get("part", F.lit(0)) != _BLANK) & (F.element_at("part", -1) != _BLANK)
+    enough = (F.col("n") == window) | ((n_words >= long) & ends)
+    # Where every line is long, the lines are found one by one.
+    found = found.where(F.when(F.col("n") == 1, enough | (n_words > 0)).otherwise(enough & (F.array_min("words") < long)))
+    found = found.select(
         "doc",
         "at",
+        "n",
+        enough.alias("enough"),
         F.array_min("part").alias("least"),
-        F.xxhash64(*[F.get("part", k) for k in range(window)]).alias("key"),
-        F.hash(*[F.get("part", k) for k in reversed(range(window))]).alias("check"),
+        F.xxhash64(*[F.get("part", F.lit(k)) for k in range(window)]).alias("key"),
+        F.hash("n", *[F.get("part", F.lit(k)) for k in reversed(range(window))]).alias("check"),
         (F.col("at") + F.array_position("part", F.array_min("part"))).alias("least_at"),
     )
-    windows = windows.where(F.col("least") != _BLANK)
+    found = found.where(F.col("least") != _BLANK)
     # A fingerprint stands at one place at least; at more if its least and greatest place differ.
     place = F.struct("doc", "least_at")
-    shared = windows.groupBy("least").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("least")
-    candidates = windows.join(shared, "least", "left_semi")
+    shared = found.groupBy("least").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("least")
+    candidates = found.join(shared, "least", "left_semi")
     start = F.struct("doc", "at")
-    first = candidates.groupBy("key", "check").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first != last")
-    later = candidates.join(first.drop("last"), ["key", "check"]).where(start != F.col("first"))
-    return later.groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("starts"))
+    first = candidates.groupBy("key", "check", "enough").agg(F.min(start).alias("first"), F.max(start).alias("last"), F.count_distinct("doc").alias("n_docs"))
+    first = first.where((F.col("first") != F.col("last")) & (F.col("enough") | (F.col("n_docs") >= common)))
+    later = candidates.join(first.select("key", "check", "first"), ["key", "check"]).where(start != F.col("first"))
+    gone = F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("n") - 1)))
+    return later.groupBy("doc").agg(F.sort_array(F.array_distinct(gone)).alias("lines"))
 
 
-def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, long: int = LONG, common: int = COMMON) -> DataFrame:
     """The documents without lines of runs that stand earlier in the corpus, and n_lines_removed.
 
-    A null text stays null. A text of fewer lines than a window stays as it is, and so does one whose id is
-    null. Other columns are unchanged.
+    A null text stays null, and a text whose id is null stays as it is. Other columns are unchanged.
     """
     rows = docs.drop("n_lines_removed")
-    starts = repeated_runs(rows, doc_id, text, window).withColumnsRenamed({"doc": "_doc", "starts": "_starts"})
-    joined = rows.join(starts, rows[doc_id] == F.col("_doc"), "left")
-    # For each window, the lines since the one before it that stay, then those that go.
-    marks = f"""flatten(transform(_starts, (s, j) -> concat(
-        array_repeat(false, greatest(s - IF(j = 0, 0, get(_starts, j - 1) + {window}), 0)),
-        array_repeat(true, s + {window} - greatest(s, IF(j = 0, 0, get(_starts, j - 1) + {window}))))))"""
+    lines = repeated_lines(rows, doc_id, text, window, long, common).withColumnsRenamed({"doc": "_doc", "lines": "_lines"})
+    joined = rows.join(lines, rows[doc_id] == F.col("_doc"), "left")
+    # For each line that goes, the lines since the one before it, which stay, and then itself.
+    marks = "flatten(transform(_lines, (s, j) -> concat(array_repeat(false, s - IF(j = 0, 0, get(_lines, j - 1) + 1)), array(true))))"
     joined = joined.withColumn("_gone", F.expr(marks))
     left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.coalesce(F.get("_gone", i), F.lit(False)))
     return joined.select(
