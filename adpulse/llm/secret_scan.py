@@ -1,9 +1,10 @@
 """Finds credentials in texts: by their well-known forms, and by how little a compressor can do with them.
 
 Three forms are matched exactly: assignments such as `password = ...`, access keys beginning with AKIA,
-and long runs of hexadecimal digits. Beyond these, a long string that follows a sensitive name is measured:
+and long runs of hexadecimal digits. Beyond these, every long string in a sensitive context is measured:
 the bytes it adds to the compressed text around it, with a compressor primed with common identifiers.
-Names, paths and words shrink; generated keys don't, and are reported as `novel`.
+Names, paths and words shrink; generated keys don't, and are reported as `novel`. The context is what follows
+a sensitive name, over line ends too, and the whole body of a private key block.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -28,9 +30,13 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
-#: A name that makes what follows on its line worth measuring.
+#: A name that makes what follows worth measuring.
 SENSITIVE = re.compile(r"(?i)passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer|authorization")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.!-]{16,}")
+#: The lines around a key block or another encoded block.
+BLOCK_MARK = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]+-----")
+#: What may stand between the parts of a value that is written over several lines.
+JOINT = re.compile(r"""[\s"'\\+,]*""")
 #: Characters after a sensitive name in which a candidate may begin.
 REACH = 60
 #: Characters before a candidate that the compressor knows.
@@ -60,6 +66,32 @@ def novelty(before: str, candidate: str) -> float:
     return (len(squeeze(known + candidate.encode())) - len(squeeze(known))) / max(len(candidate), 1)
 
 
+def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Incompressible strings in sensitive contexts, apart from those that overlap a span already taken."""
+    marks = list(BLOCK_MARK.finditer(text))
+    blocks = [(a.end(), b.start()) for a, b in pairwise(marks) if "PRIVATE KEY" in a[0] and (a[1], b[1]) == ("BEGIN", "END")]
+    found, done, last, origin = [], 0, None, 0
+    m = CANDIDATE.search(text)
+    for start, stop in sorted([*blocks, *((name.end(), name.end() + REACH) for name in SENSITIVE.finditer(text))]):
+        while m:
+            if m.start() < max(start, done):
+                m = CANDIDATE.search(text, max(start, done))
+                continue
+            continued = last is not None and JOINT.fullmatch(text, last, m.start())
+            if m.start() >= stop and not continued:
+                break
+            done = m.end()
+            block = next((a for a, b in blocks if a <= m.start() < b), None)
+            # Parts of one value are all measured against the text before it: random text makes more of it look cheap.
+            origin = block if block is not None else origin if continued else m.start()
+            # The last line of a key may be too short to hold a digit.
+            mixed = block is not None or any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+            if mixed and not any(a < m.end() and m.start() < b for a, b in taken) and novelty(text[max(0, origin - AROUND) : origin], m[0]) >= NOVELTY:
+                found.append((m.start(), 3, m.end()))
+                last = m.end()
+    return found
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, index in KINDS, end) of each span in characters, in order; none for null."""
     text = text or ""
@@ -69,17 +101,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     if any(x in low for x in ("passw", "secret", "token", "api")):
         found += [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 12]
     if any(x in low for x in ("passw", "pwd", "secret", "token", "key", "credential", "bearer", "authorization")):
-        taken, done = sorted((a, b) for a, _, b in found), 0
-        for name in SENSITIVE.finditer(text):
-            line_end = text.find("\n", name.end())
-            stop = min(name.end() + REACH, line_end if line_end >= 0 else len(text))
-            for m in CANDIDATE.finditer(text, max(name.end(), done)):
-                if m.start() >= stop:
-                    break
-                done = m.end()
-                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                if mixed and not any(a < m.end() and m.start() < b for a, b in taken) and novelty(text[max(0, m.start() - AROUND) : m.start()], m[0]) >= NOVELTY:
-                    found.append((m.start(), 3, m.end()))
+        found += _novel(text, sorted((a, b) for a, _, b in found))
     return sorted(found)
 
 

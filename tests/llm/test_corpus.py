@@ -172,6 +172,21 @@ def test_secrets(documents):
     assert secret_scan.novelty("the token is ", "authentication_credentials_1") < secret_scan.NOVELTY
 
 
+def test_secrets_over_line_ends():
+    # All keys here are made up for the test: random characters in the form of a key.
+    rng = random.Random(6)
+    for size in (64, 64 * 3 + 20, 64 * 25 + 40):
+        key = "".join(rng.choices(string.ascii_letters + string.digits + "+/", k=size))
+        lines = [key[a : a + 64] for a in range(0, size, 64)]
+        fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC\nComment: written by the key tool of the office\n\n"
+        for head in ("", fields):
+            text = f"see below\n-----BEGIN RSA PRIVATE KEY-----\n{head}" + "\n".join(lines) + "\n-----END RSA PRIVATE KEY-----\nthe end"
+            assert [text[a:b] for a, _, b in secret_scan.find_secrets(text)] == lines
+    for name in ("secret:", "credentials:\n  value:", "token: >"):
+        text = f"{name}\n    {lines[0]}\n    {lines[1]}\nnext: international_settings_2"
+        assert [text[a:b] for a, _, b in secret_scan.find_secrets(text)] == lines[:2]
+
+
 def test_languages_of_held_out_texts(documents, spark):
     spoken = {"north": ["ska", "vend", "ør", "lig", "tek"], "south": ["mar", "osa", "ilo", "que", "ñan"]}  # invented languages
     rng, texts = random.Random(4), []
