@@ -13,7 +13,7 @@ from adpulse.llm.packing import pack
 from adpulse.llm.repeated_passages import remove_repeated
 from adpulse.llm.secret_scan import scan_secrets
 from adpulse.llm.shingle_join import similar_documents
-from adpulse.llm.token_lengths import context_limits, length_histogram
+from adpulse.llm.token_lengths import USUAL_LIMITS, context_limits, length_histogram
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """What would each context limit cost? Documents and tokens beyond it, and tokens left when cut there."""
-    return context_limits(length_histogram(_table(spark, base_dir, "documents")).checkpoint())
+    return context_limits(length_histogram(_table(spark, base_dir, "documents")).checkpoint(), USUAL_LIMITS)
 
 
 def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ many tokens are left when documents are cut there, and which quantile it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from adpulse.llm.encoding import default_tokenizer, encoder
 
 #: Lengths whose sums are formed together before the blocks are added up.
 BLOCK = 4096
+#: Context limits in common use, from 512 to 131,072.
+USUAL_LIMITS = tuple(2**k for k in range(9, 18))
 
 
 def length_histogram(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
@@ -34,14 +36,17 @@ def length_histogram(docs: DataFrame, text: str = "text", tokenizer: str | None
     return counted.groupBy("n_tokens").agg(F.sum("n").alias("n_docs"))
 
 
-def context_limits(histogram: DataFrame) -> DataFrame:
-    """Answers for each length of the histogram taken as a context limit.
+def context_limits(histogram: DataFrame, limits: Iterable[int] = ()) -> DataFrame:
+    """Answers for each length of the histogram taken as a context limit, and for each of the given limits.
 
     Columns: context_limit; n_docs of exactly this length; docs_over and tokens_over, of longer documents
     with all their tokens; tokens_kept, the corpus total when each document is cut at the limit; and
     share_within, the part of documents that fit whole, so the limit is that quantile of the lengths.
-    An empty histogram gives no rows.
+    An empty histogram gives rows for the given limits only, with a null share_within.
     """
+    # A length that no document has changes no sum.
+    asked = histogram.sparkSession.createDataFrame([(n, 0) for n in limits], "n_tokens long, n_docs long")
+    histogram = histogram.select("n_tokens", "n_docs").union(asked).groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
     blocks = histogram.withColumn("_block", F.floor(F.col("n_tokens") / BLOCK))
     tokens = F.col("n_docs") * F.col("n_tokens")
     # One row for each block of lengths reaches the only task that sees them all.
@@ -68,5 +73,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
         "docs_over",
         "tokens_over",
         (F.col("_all_tokens") - F.col("tokens_over") + F.col("docs_over") * F.col("context_limit")).alias("tokens_kept"),
-        (1 - F.col("docs_over") / F.col("_all")).alias("share_within"),
+        (1 - F.col("docs_over") / F.nullif(F.col("_all"), F.lit(0))).alias("share_within"),
     )

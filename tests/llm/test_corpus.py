@@ -55,6 +55,18 @@ def test_context_limits(documents):
         assert r.share_within == pytest.approx(1 - len(over) / len(lengths))
 
 
+def test_context_limits_that_no_document_has(spark):
+    lengths = [3, 3, 10, 5000, 9000]
+    histogram = spark.createDataFrame(list(Counter(lengths).items()), "n_tokens long, n_docs long")
+    found = {r.context_limit: r for r in context_limits(histogram, [2, 10, 4096, 8192, 16384]).collect()}
+    assert found.keys() == {2, 3, 10, 4096, 5000, 8192, 9000, 16384}
+    for limit, r in found.items():
+        over = [n for n in lengths if n > limit]
+        assert (r.n_docs, r.docs_over, r.tokens_over) == (lengths.count(limit), len(over), sum(over))
+        assert r.tokens_kept == sum(min(n, limit) for n in lengths) and r.share_within == pytest.approx(1 - len(over) / len(lengths))
+    assert [(r.docs_over, r.share_within) for r in context_limits(histogram.limit(0), [512]).collect()] == [(0, None)]
+
+
 def test_repeated_passages(documents):
     shared, texts = words(45, 7), {}
     for i in range(12):
