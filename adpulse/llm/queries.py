@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import language, quality_ledger
+from adpulse.llm import language, quality_ledger, whitening
 from adpulse.llm.decontamination import find_leaks
+from adpulse.llm.filter_interactions import audit_orders, count_failures
 from adpulse.llm.license_scan import scan_licences
 from adpulse.llm.line_runs import remove_repeated_runs
 from adpulse.llm.packing import pack
@@ -14,6 +15,7 @@ from adpulse.llm.repeated_passages import remove_repeated
 from adpulse.llm.secret_scan import scan_secrets
 from adpulse.llm.shingle_join import similar_documents
 from adpulse.llm.token_lengths import USUAL_LIMITS, context_limits, length_histogram
+from adpulse.llm.word_pieces import decode_documents, encode_documents
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -74,3 +76,32 @@ def licences(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are linked by a Jaccard similarity of 0.85 or more between their sets of four-word runs?"""
     return similar_documents(_table(spark, base_dir, "documents"))
+
+
+def word_piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many word pieces has each document, and do its ids and decoded text equal another encoder's?"""
+    rows = decode_documents(encode_documents(_table(spark, base_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What does each of five filters remove from each source, in every order of applying them?"""
+    return audit_orders(count_failures(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding's eight leading components with unit variance, one a row."""
+    embeddings = _table(spark, base_dir, "embeddings")
+    model = whitening.fit(embeddings)
+    rows = whitening.whiten(embeddings, model).select("vec_id", F.posexplode("whitened").alias("_at", "whitened"), "deviation")
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.eigenvalues]) if model else F.array(F.lit(0.0))
+    return rows.select(
+        "vec_id",
+        (F.col("_at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("_at")).alias("explained"),
+        F.lit(whitening.identity_error(embeddings, model) if model else 0.0).alias("identity_error"),
+    )
