@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse.operators.summaries import N_EVENTS
 from adpulse.plans.store import ServingStore
-from adpulse.schemas import TRACKING_SCHEMA
+from adpulse.schemas import CAMPAIGN_SUMMARY, TRACKING_SCHEMA
 from adpulse.session import new_work_dir
 from adpulse.sources.tables import table_path
 from adpulse.streaming.refresh import read_tracking_stream, run_stream_to_end
 
 
-def stream_store(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> ServingStore:
+def stream_store(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, corrections: bool = False) -> ServingStore:
     """Stream ``tracking.parquet`` of ``base_dir`` into a new store and return it when done."""
     root = new_work_dir(spark, "stream")
     store = ServingStore(spark, os.path.join(root, "store"))
@@ -25,7 +27,7 @@ def stream_store(spark: SparkSession, base_dir: str, max_files_per_trigger: int
     else:
         folder, glob = path, None
     stream = read_tracking_stream(spark, folder, file_glob=glob, max_files_per_trigger=max_files_per_trigger)
-    run_stream_to_end(stream, store, os.path.join(root, "progress"))
+    run_stream_to_end(stream, store, os.path.join(root, "progress"), corrections=corrections)
     return store
 
 
@@ -57,3 +59,14 @@ def stream_hourly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekday serving table once the stream has read the whole table."""
     return stream_store(spark, base_dir).read_table("daily_stats")
+
+
+def corrected_totals(store: ServingStore) -> DataFrame:
+    """Served campaign totals with the number of events behind them; campaigns that lost all events are left out."""
+    rows = store.read_wide(store.status().state_version).where((F.col("summary") == CAMPAIGN_SUMMARY.name) & (F.col(N_EVENTS) > 0))
+    return rows.select("campaign_id", F.col(N_EVENTS).alias("n_events"), *[F.col(f"sum_{src}").alias(name) for name, src in CAMPAIGN_SUMMARY.sums])
+
+
+def stream_corrected_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live campaign totals in which an event that was sent again counts once, with its newest version."""
+    return corrected_totals(stream_store(spark, base_dir, corrections=True))

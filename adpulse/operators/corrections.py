@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ratios import ratio_columns
 from adpulse.operators.checkpoint import Checkpoint
-from adpulse.schemas import CAMPAIGN_SUMMARY
+from adpulse.operators.summaries import N_EVENTS
 
 # Event counts and the campaign totals they add up to.
 TOTALS = {"impressions": "total_impressions", "clicks": "total_clicks", "apply_count": "total_applies"}
@@ -40,6 +40,30 @@ def event_versions(counted: DataFrame, loads: Sequence[DataFrame], key: str = "e
     return best.select(version("_before").alias("before"), version("_now").alias("now"))
 
 
+def changed_keys(counted: DataFrame, loads: Sequence[DataFrame], key: str = "event_id", order: str | None = None) -> DataFrame:
+    """The keys whose row after all ``loads`` may differ from the one in ``counted``, told by hashes of the rows.
+
+    Rules are those of :func:`event_versions`, but only a key, its time and a hash of each row are shuffled. Rows
+    of one load that tie in time count as a change unless all are equal; the exact comparison follows on whole rows.
+    """
+    columns = loads[0].columns
+
+    def hashed(rows: DataFrame, load: Column, is_counted: bool) -> DataFrame:
+        return rows.select(key, load.cast("long").alias("_load"), "ts", F.xxhash64(*[c for c in columns if c != key]).alias("_hash"), F.lit(is_counted).alias("_counted"))
+
+    rows = hashed(counted, F.col(order) if order else F.lit(0), True)
+    for i, load in enumerate(loads):
+        rows = rows.unionByName(hashed(load, F.lit(i), False))
+    version, reverse = F.struct("_load", "ts", "_hash"), F.struct("_load", "ts", F.bitwise_not("_hash").alias("_hash"))
+    best = rows.groupBy(key).agg(
+        F.max(F.when(F.col("_counted"), F.struct("_load", "_hash"))).alias("_before"),
+        F.max(F.when(~F.col("_counted"), version)).alias("_now"),
+        F.max(F.when(~F.col("_counted"), reverse)).alias("_tied"),
+    )
+    same = (F.col("_before._hash") == F.col("_now._hash")) & (F.col("_now._hash") == F.bitwise_not("_tied._hash"))
+    return best.where(F.col("_now").isNotNull() & ~F.coalesce(same, F.lit(False))).select(key)
+
+
 def _count(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(0).cast("long"))
 
@@ -76,36 +100,32 @@ def reconcile_served(versions: DataFrame, checkpoint: Checkpoint) -> DataFrame:
     return rows.groupBy("campaign_id").agg(*[F.sum(c).alias(c) for c in rows.columns if c != "campaign_id"])
 
 
-def changed_versions(versions: DataFrame) -> DataFrame:
+def changed_versions(versions: DataFrame, newest: bool = False) -> DataFrame:
     """Events that are new or differ from the version counted: the present row, and ``replaced``, the old one or null.
 
-    An event that the loads no longer hold stays counted.
+    An event that the loads no longer hold stays counted. With ``newest``, a version that was counted gives way
+    only to a later one by ``ts`` (ties: the greater row), not to whatever was loaded last.
     """
-    changed = versions.where(F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("before")))
+    now = F.greatest("before", "now") if newest else F.col("now")  # rows start with the key and ts
+    changed = versions.where(F.col("now").isNotNull()).withColumn("now", now).where(~F.col("now").eqNullSafe(F.col("before")))
     return changed.select("now.*", F.col("before").alias("replaced"))
 
 
-def correct_campaigns(state: DataFrame, changed: DataFrame) -> DataFrame:
-    """The running campaign summary after ``changed``: old versions are withdrawn from the totals, new ones added.
+def campaign_changes(changed: DataFrame) -> DataFrame:
+    """What ``changed`` adds to the running campaign summary: old versions are withdrawn from the totals, new ones added.
 
-    Averages become those of the added rows, as in every refresh; a campaign that only lost rows keeps its
-    own. Campaigns without a change stay as they are.
+    One row per campaign with a change: totals, which may be negative, the number of events, and the means of the
+    added rows. ``replaces`` tells whether there are any, so that these means take the place of the present ones.
     """
     ratios = ratio_columns()
-    added = changed.select("campaign_id", *[_count(m).alias(t) for m, t in TOTALS.items()], *[r.alias(f"avg_{name}") for name, r in ratios.items()], F.lit(1).alias("_added"))
-    old = changed.where(F.col("replaced").isNotNull())
-    withdrawn = old.select(
+    means = [f"avg_{name}" for name in ratios]
+    added = changed.select("campaign_id", *[_count(m).alias(t) for m, t in TOTALS.items()], *[r.alias(m) for r, m in zip(ratios.values(), means, strict=True)], F.lit(1).cast("long").alias(N_EVENTS))
+    withdrawn = changed.where(F.col("replaced").isNotNull()).select(
         F.col("replaced.campaign_id").alias("campaign_id"),
         *[(-_count(f"replaced.{m}")).alias(t) for m, t in TOTALS.items()],
-        *[F.lit(None).cast("double").alias(f"avg_{name}") for name in ratios],
-        F.lit(0).alias("_added"),
+        *[F.lit(None).cast("double").alias(m) for m in means],
+        F.lit(-1).cast("long").alias(N_EVENTS),
     )
-    means = [f"avg_{name}" for name in ratios]
-    delta = added.unionByName(withdrawn).groupBy("campaign_id").agg(*[F.sum(t).alias(t) for t in TOTALS.values()], *[F.avg(m).alias(m) for m in means], F.max("_added").alias("_added"))
-    columns = [*TOTALS.values(), *means]
-    new = delta.select("campaign_id", F.struct(*columns, "_added").alias("_new"))
-    sides = state.select("campaign_id", F.struct(*columns).alias("_old")).unionByName(new, allowMissingColumns=True)
-    both = sides.groupBy("campaign_id").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
-    totals = [F.when(F.col("_new").isNull(), F.col(f"_old.{t}")).otherwise(_count(f"_old.{t}") + F.col(f"_new.{t}")).alias(t) for t in TOTALS.values()]
-    averages = [F.when(F.col("_new._added") == 1, F.col(f"_new.{m}")).otherwise(F.col(f"_old.{m}")).alias(m) for m in means]
-    return both.select("campaign_id", *totals, *averages).select(*CAMPAIGN_SUMMARY.columns)
+    sums = [F.sum(c).alias(c) for c in (*TOTALS.values(), N_EVENTS)]
+    replaces = F.max(F.col(N_EVENTS) > 0).alias("replaces")
+    return added.unionByName(withdrawn).groupBy("campaign_id").agg(*sums, *[F.avg(m).alias(m) for m in means], replaces)

@@ -44,10 +44,13 @@ def merge_tagged(
 ) -> DataFrame:
     """Merge rows already tagged with ``seq_col`` (greater = newer) into one row per key.
 
+    Rows without a sequence number only add to the totals and replace nothing.
     Without a tie-break the ordering is the bare sequence number, which keeps
     the aggregation hash-based for numeric columns.
     """
-    order = F.struct(F.col(seq_col), *[F.col(c) for c in tie_break]) if tie_break else F.col(seq_col)
+    order = F.col(seq_col)
+    if tie_break:
+        order = F.when(order.isNotNull(), F.struct(order, *[F.col(c) for c in tie_break]))
     aggs = []
     for c in columns:
         if c in keys:
@@ -123,20 +126,25 @@ def fold_batches(enriched: DataFrame, batch: str, spec: SummarySpec, state: Data
     return merge_tagged(per_batch, spec.keys, spec.additive, columns, tie_break=spec.tie_break)
 
 
-def merge_wide(state: DataFrame, delta: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
-    """Merge several serving tables at once in the wide grouping-sets layout.
+def merge_wide_tagged(tagged: DataFrame, columns: Sequence[str], specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
+    """Merge any number of versions of several serving tables, tagged with ``SEQ``, in the wide grouping-sets layout.
 
-    Both inputs carry a ``summary`` column naming the table of each row. Rows
-    are grouped by the table name and every merge key (keys a table does not
-    use are null), so one shuffle merges all tables; ``sum_*`` columns add and
-    the rest are replaced, with the specs' tie-breaks applied in order.
+    The ``summary`` column names the table of each row. Rows are grouped by the
+    table name and every merge key (keys a table does not use are null), so one
+    shuffle merges all tables; ``sum_*`` columns add and the rest are replaced,
+    with the specs' tie-breaks applied in order.
     """
     keys = ["summary"]
     ties: list[str] = []
     for spec in specs:
         keys += [k for k in spec.keys if k not in keys]
         ties += [t for t in spec.tie_break if t not in ties]
-    columns = state.columns
     additive = [c for c in columns if c.startswith("sum_") or c.startswith("fsum_")]
-    tagged = state.withColumn(SEQ, F.lit(0)).unionByName(delta.select(*columns).withColumn(SEQ, F.lit(1)))
     return merge_tagged(tagged, keys, additive, columns, tie_break=ties)
+
+
+def merge_wide(state: DataFrame, delta: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
+    """Merge the batch summaries ``delta`` into ``state``, both in the wide layout."""
+    columns = state.columns
+    tagged = state.withColumn(SEQ, F.lit(0)).unionByName(delta.select(*columns).withColumn(SEQ, F.lit(1)))
+    return merge_wide_tagged(tagged, columns, specs)

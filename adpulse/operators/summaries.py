@@ -30,6 +30,10 @@ from adpulse.schemas import (
 )
 
 
+#: Column of the wide layout that counts the events behind a row; it adds up like the totals.
+N_EVENTS = "sum_events"
+
+
 def _measures(spec: SummarySpec) -> list[Column]:
     out = [F.sum(F.col(src).cast("long")).alias(name) for name, src in spec.sums]
     out += [F.sum(F.col(src).cast("double")).alias(name) for name, src in spec.float_sums]
@@ -132,7 +136,7 @@ def summarize_sets(
 
 
 def wide_schema(specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> T.StructType:
-    """Schema of :func:`summarize_sets`' output for ``specs`` (without extra aggregates)."""
+    """Schema of :func:`summarize_sets`' output for ``specs``, with the number of events behind each row."""
     source = {f.name: f.dataType for f in ENRICHED_SCHEMA.fields}
     fields = [T.StructField(k, source[k]) for k in _grouping_columns(specs)]
     seen: set[str] = set()
@@ -141,25 +145,26 @@ def wide_schema(specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> T.StructType:
             if col not in seen:
                 seen.add(col)
                 fields.append(T.StructField(col, T.DoubleType() if not col.startswith("sum_") else T.LongType()))
+    fields.append(T.StructField(N_EVENTS, T.LongType()))
     fields.append(T.StructField("summary", T.StringType()))
     return T.StructType(fields)
 
 
-def to_wide(df: DataFrame, spec: SummarySpec, schema: T.StructType | None = None) -> DataFrame:
-    """A summary in its own columns turned into :func:`summarize_sets`' wide layout."""
+def to_wide(df: DataFrame, spec: SummarySpec, schema: T.StructType | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """A summary in its own columns turned into the wide layout; columns that it lacks are null, those in ``keep`` stay."""
     schema = schema or wide_schema()
     named = {col: name for name, col in _wide_measures(spec)}
     cols = []
     for f in schema.fields:
         if f.name == "summary":
             cols.append(F.lit(spec.name).alias("summary"))
-        elif f.name in spec.group_keys:
+        elif f.name in spec.group_keys or f.name == N_EVENTS and N_EVENTS in df.columns:
             cols.append(F.col(f.name).cast(f.dataType))
         elif f.name in named:
             cols.append(F.col(named[f.name]).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def split_sets(wide: DataFrame, spec: SummarySpec) -> DataFrame:
@@ -170,18 +175,19 @@ def split_sets(wide: DataFrame, spec: SummarySpec) -> DataFrame:
 
 
 def key_text(spec: SummarySpec) -> Column:
-    """The key as text; several key parts are joined by ``|`` and any null part gives null.
+    """The key as text, different for each key of a summary; null only if every part is null.
 
-    A summary with no keys (a grand total) has the key text ``all``.
+    Of several parts, the first is an id and the others are names: a null id is
+    empty text, and a null name is left out with the ``|`` before it. A summary
+    with no keys (a grand total) has the key text ``all``.
     """
     if not spec.group_keys:
         return F.lit("all")
-    parts: list[Column] = []
-    for k in spec.group_keys:
-        if parts:
-            parts.append(F.lit("|"))
-        parts.append(F.col(k).cast("string"))
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    first, *names = [F.col(k).cast("string") for k in spec.group_keys]
+    if not names:
+        return first
+    text = F.concat(F.coalesce(first, F.lit("")), *[F.coalesce(F.concat(F.lit("|"), name), F.lit("")) for name in names])
+    return F.when(F.coalesce(first, *names).isNotNull(), text)
 
 
 def summarize_long(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:

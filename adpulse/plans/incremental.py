@@ -6,13 +6,14 @@ Order of writes within a run ``n`` (all idempotent, see :mod:`adpulse.plans.stor
 1. the enriched batch to ``event_log/run_id=n``; everything after reads this
    written copy, so the summaries, the log and the checkpoint describe the same
    rows even if the source changes during the run;
-2. the five batch summaries, in one scan and one shuffle (grouping sets);
-3. the serving tables: all five snapshots of run ``n-1`` merged with the batch
-   summaries in one union and one aggregation, written as run ``n``;
-4. the run-log row with the batch's greatest ``ts`` as the new checkpoint.
-
-A run that fails anywhere before step 4 is invisible; running it again gives
-the same state as one clean run.
+2. the five batch summaries, in one scan and one shuffle (grouping sets). They
+   are all that changes in the serving tables: keys that the batch doesn't hold
+   are neither read nor written;
+3. the run-log row with the batch's greatest ``ts`` as the new checkpoint.
+
+A run that fails anywhere before step 3 is invisible; running it again gives
+the same state as one clean run. Every few runs a full copy of the serving
+tables follows the commit, so that readers have little to merge.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.checkpoint import Checkpoint, filter_after_checkpoint
 from adpulse.operators.enrich import enrich_events
-from adpulse.operators.merge import merge_wide
-from adpulse.operators.summaries import summarize_sets
+from adpulse.operators.summaries import N_EVENTS, summarize_sets
 from adpulse.plans.store import REFRESH, ServingStore, now_micros
 from adpulse.schemas import SUMMARY_SPECS
 
@@ -47,7 +47,6 @@ def apply_batch(
     store: ServingStore,
     batch: DataFrame,
     run_id: int,
-    base_version: int | None,
     *,
     stream_epoch: int | None = None,
     stream_source: str | None = None,
@@ -55,28 +54,28 @@ def apply_batch(
     kind: str = REFRESH,
     checkpoint: int | None = None,
 ) -> int | None:
-    """Log, summarise, merge and commit one batch as run ``run_id``; returns the checkpoint it commits.
+    """Log, summarise and commit one batch as run ``run_id``; returns the checkpoint it commits.
 
     That is the batch's greatest ``ts``, or ``checkpoint`` where this is later,
     so a late file never moves the checkpoint back.
 
-    ``base_version`` is the run whose snapshots are merged into; ``None`` starts
-    every serving table from empty.
+    The batch adds to the serving tables of the runs before it; with the kind
+    ``RESET`` they start from empty.
     """
     notify = on_write or (lambda step: None)
     started = now_micros()
     store.write_event_log(run_id, enrich_events(batch))
     notify("event_log")
     logged = store.read_event_log_run(run_id)
-    store.write_deltas(run_id, summarize_sets(logged, SUMMARY_SPECS, extra={"max_ts_us": F.max(F.unix_micros("ts"))}))
+    extra = {"max_ts_us": F.max(F.unix_micros("ts")), N_EVENTS: F.count("*")}
+    store.write_deltas(run_id, summarize_sets(logged, SUMMARY_SPECS, extra=extra))
     deltas = store.read_deltas(run_id)
-    previous = store.read_wide(base_version)
-    store.write_wide(run_id, merge_wide(previous, deltas.drop("max_ts_us"), SUMMARY_SPECS))
     notify("serving_tables")
     last = deltas.where(F.col("summary") == SUMMARY_SPECS[-1].name).agg(F.max("max_ts_us")).first()[0]
     last = max((x for x in (last, checkpoint) if x is not None), default=None)
     store.commit(run_id, started, last, stream_epoch=stream_epoch, stream_source=stream_source, kind=kind)
     notify("commit")
+    store.copy_if_due(run_id)
     return last
 
 
@@ -105,5 +104,5 @@ def run_incremental(
     if batch.isEmpty():
         return RunReport("empty", None, status.checkpoint)
     run_id = status.next_run_id
-    last = apply_batch(store, batch, run_id, status.state_version, on_write=on_write)
+    last = apply_batch(store, batch, run_id, on_write=on_write)
     return RunReport("committed", run_id, status.checkpoint, last)

@@ -4,19 +4,24 @@ Layout under ``root``::
 
     run_log/                           one small file per committed run (the commit point)
     event_log/run_id=<n>/              enriched rows of run n
-    deltas/run_id=<n>/                 the batch summaries of run n (all five, wide layout)
-    tables/run_id=<n>/summary=<name>/  serving table <name> after run n (wide layout)
-
-The five serving tables share one wide layout (see
-:func:`adpulse.operators.summaries.summarize_sets`), so a run merges and writes
-all of them in one job, and reading one table prunes to its own folder.
+    deltas/run_id=<n>/                 what run n adds to the serving tables: its batch summaries
+    tables/run_id=<n>/summary=<name>/  full copy of serving table <name> as of run n, for some runs
+    full_copies/                       one small file per finished full copy
+
+A run writes the summaries of its own batch only, so it costs what the batch
+costs, however many keys the serving tables hold. Reading a table merges the
+newest full copy with the batches after it in one aggregation. A full copy is
+made now and then, which bounds the number of batches that a read merges.
+The five tables share one wide layout (see
+:func:`adpulse.operators.summaries.summarize_sets`), so one job writes or
+merges all of them.
 
 A run writes everything under its own ``run_id`` in overwrite mode and appends
 its run-log row last. Readers only look at committed runs, so a run that died
 half-way is invisible and its rerun, which reuses the same id, overwrites the
-leftovers: every write is idempotent and nothing is counted twice. Snapshots
-are never overwritten while they are read, because a run reads version n-1
-and writes version n. One writer at a time is assumed.
+leftovers: every write is idempotent and nothing is counted twice. What a
+committed run wrote is never changed, so earlier states stay readable. One
+writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from pyspark.sql import types as T
 from adpulse.functions.events import timestamp_from_micros
 from adpulse.operators.checkpoint import COMMITTED, Checkpoint, micros_of
 from adpulse.operators.dimensions import bounded_broadcast
+from adpulse.operators.merge import SEQ, merge_wide_tagged
 from adpulse.operators.summaries import split_sets, to_wide, wide_schema
 from adpulse.schemas import ENRICHED_SCHEMA, RUN_LOG_SCHEMA, SPECS_BY_NAME
 
@@ -44,6 +50,12 @@ STORE_RUN_SCHEMA = T.StructType(
         T.StructField("stream_source", T.StringType()),
     ]
 )
+FULL_COPY_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
+#: A batch summary row that doesn't replace averages (it only corrects totals) has false in this column.
+REPLACES = "replaces"
+#: Runs between two full copies of the serving tables.
+FULL_COPY_EVERY = 16
+
 REFRESH = "refresh"
 RESET = "reset"
 ADOPTED = "adopted"
@@ -68,9 +80,10 @@ def now_micros() -> int:
 class ServingStore:
     """Serving tables, event log and run log kept under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, full_copy_every: int = FULL_COPY_EVERY):
         self.spark = spark
         self.root = root
+        self.full_copy_every = full_copy_every
 
     # paths
     @property
@@ -84,18 +97,26 @@ class ServingStore:
     def run_path(self, area: str, run_id: int) -> str:
         return os.path.join(self.root, area, f"run_id={run_id}")
 
+    @property
+    def full_copies_path(self) -> str:
+        return os.path.join(self.root, "full_copies")
+
     def tables_path(self, run_id: int) -> str:
         return os.path.join(self.root, "tables", f"run_id={run_id}")
 
     # run log
-    def runs(self) -> DataFrame:
-        """Every run-log row (adopted history and runs of this store)."""
+    def _read_log(self, path: str, schema: T.StructType) -> DataFrame:
+        """A log of small files; empty before its first entry."""
         try:
-            return self.spark.read.schema(STORE_RUN_SCHEMA).parquet(self.run_log_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], STORE_RUN_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+
+    def runs(self) -> DataFrame:
+        """Every run-log row (adopted history and runs of this store)."""
+        return self._read_log(self.run_log_path, STORE_RUN_SCHEMA)
 
     def status(self) -> StoreStatus:
         """Checkpoint, state version, next run id and last stream epoch, in one small aggregation."""
@@ -180,6 +201,7 @@ class ServingStore:
         self.write_wide(version, self.empty_wide())
         for name, df in (states or {}).items():
             self.write_table(name, version, df)
+        self._record_full_copy(version)
 
     # serving tables
     def empty_table(self, name: str) -> DataFrame:
@@ -188,17 +210,58 @@ class ServingStore:
     def empty_wide(self) -> DataFrame:
         return self.spark.createDataFrame([], wide_schema())
 
+    def _parts(self, version: int) -> tuple[int | None, list[int]]:
+        """The full copy and the later runs that make up the serving tables as of run ``version``."""
+        copies = self._read_log(self.full_copies_path, FULL_COPY_SCHEMA).where(F.col("run_id") <= version)
+        copy = copies.agg(F.max("run_id")).first()[0]
+        kind = F.coalesce("kind", F.lit(REFRESH))
+        later = self.runs().where((F.col("status") == COMMITTED) & (kind != ADOPTED) & (F.col("run_id") <= version))
+        if copy is not None:
+            later = later.where(F.col("run_id") > copy)
+        found = later.agg(F.sort_array(F.collect_set("run_id")).alias("ids"), F.max(F.when(kind == RESET, F.col("run_id"))).alias("reset")).first()
+        if found["reset"] is None:
+            return copy, found["ids"]
+        return None, [run_id for run_id in found["ids"] if run_id >= found["reset"]]
+
     def read_wide(self, version: int | None) -> DataFrame:
         """All serving tables as of run ``version`` in the wide layout (empty before the first run).
 
-        A committed run whose tables are missing is an error: totals would restart from zero.
+        A committed run whose files are missing is an error: totals would be too small.
         """
         if version is None:
             return self.empty_wide()
-        return self.spark.read.schema(wide_schema()).parquet(self.tables_path(version))
+        copy, later = self._parts(version)
+        if copy is None and not later:
+            raise ValueError(f"the store has no serving tables as of run {version}")
+        columns = wide_schema().fieldNames()
+        state = self.spark.read.schema(wide_schema()).parquet(self.tables_path(copy)) if copy is not None else self.empty_wide()
+        if not later:
+            return state
+        schema = T.StructType([*wide_schema().fields, T.StructField(REPLACES, T.BooleanType()), T.StructField("run_id", T.LongType())])
+        reader = self.spark.read.schema(schema).option("basePath", os.path.join(self.root, "deltas"))
+        changes = reader.parquet(*[self.run_path("deltas", run_id) for run_id in later])
+        changes = changes.withColumn(SEQ, F.when(F.coalesce(REPLACES, F.lit(True)), F.col("run_id")))
+        oldest = F.lit(-(2**62)).cast("long")
+        return merge_wide_tagged(state.withColumn(SEQ, oldest).unionByName(changes.select(*columns, SEQ)), columns)
+
+    def _record_full_copy(self, version: int) -> None:
+        self.spark.range(1).select(F.lit(version).cast("long").alias("run_id")).write.mode("append").parquet(self.full_copies_path)
+
+    def write_full_copy(self, version: int | None = None) -> None:
+        """Write all serving tables as of a committed run (default: the latest), so that reads merge fewer batches."""
+        version = version if version is not None else self.status().state_version
+        if version is None or not self._parts(version)[1]:
+            return
+        self.write_wide(version, self.read_wide(version))
+        self._record_full_copy(version)
+
+    def copy_if_due(self, run_id: int) -> None:
+        """Write a full copy after every ``full_copy_every``-th run."""
+        if run_id % self.full_copy_every == 0:
+            self.write_full_copy(run_id)
 
     def write_wide(self, run_id: int, wide: DataFrame) -> None:
-        """Write all serving tables of run ``run_id`` (overwrite: idempotent)."""
+        """Write all serving tables as of run ``run_id`` (overwrite: idempotent)."""
         cols = [f.name for f in wide_schema().fields]
         wide.select(*cols).write.mode("overwrite").partitionBy("summary").parquet(self.tables_path(run_id))
 

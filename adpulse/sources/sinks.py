@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.operators.quality import upsert_by_key
+from adpulse.operators.quality import latest_per_key
 from adpulse.schemas import ENRICHED_SCHEMA, SPECS_BY_NAME, TRACKING_SCHEMA
 from adpulse.sources.tables import conform
 
@@ -32,80 +32,73 @@ def conform_serving_table(df: DataFrame, name: str) -> DataFrame:
 
 
 class KeyedEventTable:
-    """The event table keyed by ``event_id``, kept merge-on-read.
+    """The event table keyed by ``event_id``, split into buckets by a hash of the key.
 
     Layout under ``root``::
 
-        loads/load=<n>/     the rows of load n as they came
-        base/upto=<n>/      a compacted copy of the table as of load n
-        manifest/           one small file per finished load or compaction
-
-    A load writes only its own rows, without a shuffle, so its cost follows the
-    load's size, not the table's. Reading resolves each key to its row from the
-    latest load that holds it (within a load the latest by ts, ties: greatest
-    row), in one aggregation over the newest base and the later loads; :meth:`compact` writes that result as a new base. The manifest
-    entry is written after the data, so readers (which go by the manifest)
-    never see a partial write, and nothing a reader may use is overwritten.
-    All listing goes through Spark, so ``root`` may be on any shared storage.
+        buckets/bucket=<b>/load=<n>/   all rows of bucket b as of load n
+        manifest/                      one small file per finished load: the buckets it wrote
+
+    A load rewrites the buckets that hold its keys and leaves the others alone. Every key has one row in its
+    bucket's newest copy, so reading is a plain scan without a shuffle. Of a key's rows the latest load's
+    holds (within a load the latest by ts, ties: greatest row).
+
+    The manifest entry is written after the data, so readers (which go by the manifest) never see a partial
+    write, and nothing a reader may use is overwritten: earlier states stay readable. The number of buckets is
+    fixed by the first load; choose it so that a bucket fits a task. All listing goes through Spark, so
+    ``root`` may be on any shared storage.
     """
 
-    MANIFEST = T.StructType([T.StructField("kind", T.StringType()), T.StructField("number", T.LongType())])
+    MANIFEST = T.StructType([T.StructField(c, T.LongType()) for c in ("load", "bucket", "n_buckets")])
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "event_id"):
+    def __init__(self, spark: SparkSession, root: str, key: str = "event_id", n_buckets: int = 16):
         self.spark = spark
         self.root = root
         self.key = key
+        self.n_buckets = n_buckets
 
-    def _entries(self, kind: str) -> list[int]:
+    def _manifest(self) -> DataFrame:
         try:
-            manifest = self.spark.read.schema(self.MANIFEST).parquet(os.path.join(self.root, "manifest"))
+            return self.spark.read.schema(self.MANIFEST).parquet(os.path.join(self.root, "manifest"))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        rows = manifest.where(F.col("kind") == kind).agg(F.sort_array(F.collect_set("number")).alias("n")).first()
-        return list(rows["n"]) if rows and rows["n"] else []
-
-    def _record(self, kind: str, number: int) -> None:
-        entry = self.spark.range(1).select(F.lit(kind).alias("kind"), F.lit(number).cast("long").alias("number"))
-        entry.write.mode("append").parquet(os.path.join(self.root, "manifest"))
-
-    def loads(self) -> list[int]:
-        return self._entries("load")
-
-    def bases(self) -> list[int]:
-        return self._entries("base")
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(TRACKING_SCHEMA).parquet(path)
+            return self.spark.createDataFrame([], self.MANIFEST)
+
+    def _newest(self, upto: int | None = None) -> dict[int, int]:
+        """For each bucket with rows, the load that wrote it last."""
+        entries = self._manifest()
+        if upto is not None:
+            entries = entries.where(F.col("load") <= upto)
+        rows = entries.groupBy("bucket").agg(F.max("load").alias("load"), F.max("n_buckets").alias("n")).collect()
+        if any(row.n != self.n_buckets for row in rows):
+            raise ValueError(f"the table has {rows[0].n} buckets, not {self.n_buckets}")
+        return {row.bucket: row.load for row in rows}
+
+    def _read(self, buckets: dict[int, int]) -> DataFrame:
+        if not buckets:
+            return self.spark.createDataFrame([], TRACKING_SCHEMA)
+        paths = [os.path.join(self.root, "buckets", f"bucket={b}", f"load={n}") for b, n in sorted(buckets.items())]
+        return self.spark.read.schema(TRACKING_SCHEMA).parquet(*paths)
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The table as of load ``upto`` (default: the latest load)."""
-        loads = [n for n in self.loads() if upto is None or n <= upto]
-        bases = [n for n in self.bases() if upto is None or n <= upto]
-        base = bases[-1] if bases else None
-        parts = [self._read(os.path.join(self.root, "base", f"upto={base}"))] if base is not None else []
-        parts += [self._read(os.path.join(self.root, "loads", f"load={n}")) for n in loads if base is None or n > base]
-        if not parts:
-            return self.spark.createDataFrame([], TRACKING_SCHEMA)
-        if base is not None and len(parts) == 1:
-            return parts[0]
-        return upsert_by_key(parts, self.key)
+        return self._read(self._newest(upto))
 
     def load(self, rows: DataFrame) -> int:
-        """Write one load; returns its number."""
-        loads = self.loads()
-        number = (loads[-1] if loads else 0) + 1
-        rows.select(*TRACKING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(self.root, "loads", f"load={number}"))
-        self._record("load", number)
+        """Put a load's rows in place of those with the same keys; returns its number."""
+        columns = TRACKING_SCHEMA.fieldNames()
+        number = (self._manifest().agg(F.max("load")).first()[0] or 0) + 1
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).alias("bucket")
+        touched = [row.bucket for row in rows.select(bucket).distinct().collect()]  # at most n_buckets
+        stored = self._read({b: n for b, n in self._newest().items() if b in touched})
+        # Repeated keys of a load shrink before they move, so no key can fill a bucket's task.
+        tagged = stored.select(bucket, F.lit(0).alias("_new"), *columns).union(latest_per_key(rows.select(*columns), self.key).select(bucket, F.lit(1), *columns))
+        row = F.struct("_new", *[c for c in columns if c != self.key])
+        merged = tagged.repartition("bucket").groupBy("bucket", self.key).agg(F.max(row).alias("_row"))
+        merged = merged.select("bucket", F.lit(number).cast("long").alias("load"), self.key, "_row.*").drop("_new")
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "load")
+        writer.parquet(os.path.join(self.root, "buckets"))
+        entries = self.spark.createDataFrame([(number, b, self.n_buckets) for b in touched], self.MANIFEST)
+        entries.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "manifest"))
         return number
-
-    def compact(self) -> int | None:
-        """Write the table as of the latest load as a new base; returns that load's number."""
-        loads = self.loads()
-        if not loads:
-            return None
-        upto = loads[-1]
-        self.read(upto).write.mode("overwrite").parquet(os.path.join(self.root, "base", f"upto={upto}"))
-        self._record("base", upto)
-        return upto

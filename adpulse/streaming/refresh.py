@@ -7,6 +7,10 @@ checkpoint location; the store's run log records the last applied epoch, so a
 micro-batch replayed after a failure is recognised and skipped, which makes
 the ``foreachBatch`` sink exactly-once.
 
+With ``corrections`` an event that is sent again counts once, with its newest version, however late it comes
+(:func:`adpulse.plans.corrections.refresh_with_corrections` on each micro-batch). Only campaign totals are kept
+then, and no event log.
+
 Unlike the checkpointed batch run, the stream tracks files rather than event
 time, so late and tied rows are counted too. The running averages describe the
 last micro-batch holding each key, so they depend on micro-batch boundaries.
@@ -17,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adpulse.plans.corrections import refresh_with_corrections
 from adpulse.plans.incremental import WriteHook, apply_batch
 from adpulse.plans.store import ServingStore
 from adpulse.schemas import TRACKING_SCHEMA
@@ -52,10 +57,11 @@ class RefreshBatch:
     from the same source.
     """
 
-    def __init__(self, store: ServingStore, source: str, on_write: WriteHook | None = None):
+    def __init__(self, store: ServingStore, source: str, on_write: WriteHook | None = None, corrections: bool = False):
         self.store = store
         self.source = source
         self.on_write = on_write
+        self.corrections = corrections
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         last = self.store.last_epoch(self.source)
@@ -63,12 +69,14 @@ class RefreshBatch:
             return
         if batch.isEmpty():
             return
+        if self.corrections:
+            refresh_with_corrections(self.store, [batch], newest=True, stream_epoch=epoch_id, stream_source=self.source)
+            return
         status = self.store.status()
         apply_batch(
             self.store,
             batch,
             status.next_run_id,
-            status.state_version,
             stream_epoch=epoch_id,
             stream_source=self.source,
             on_write=self.on_write,
@@ -85,13 +93,14 @@ def start_refresh_stream(
     processing_time: str | None = None,
     query_name: str | None = None,
     on_write: WriteHook | None = None,
+    corrections: bool = False,
 ) -> StreamingQuery:
     """Start the refresh over ``stream``; progress is kept in ``progress_dir``.
 
     ``available_now`` processes what has arrived and stops (for scheduled
     runs); otherwise the query triggers every ``processing_time``.
     """
-    sink = RefreshBatch(store, progress_dir, on_write)
+    sink = RefreshBatch(store, progress_dir, on_write, corrections)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress_dir)
     if query_name:
         writer = writer.queryName(query_name)
@@ -103,14 +112,14 @@ def start_refresh_stream(
 
 
 def run_stream_to_end(
-    stream: DataFrame, store: ServingStore, progress_dir: str, *, timeout_s: float | None = None
+    stream: DataFrame, store: ServingStore, progress_dir: str, *, timeout_s: float | None = None, corrections: bool = False
 ) -> StreamingQuery:
     """Process everything available now and wait for the query to finish.
 
     After ``timeout_s`` the query is stopped and a TimeoutError raised; the next
     call with the same progress folder goes on from there.
     """
-    query = start_refresh_stream(stream, store, progress_dir, available_now=True)
+    query = start_refresh_stream(stream, store, progress_dir, available_now=True, corrections=corrections)
     if query.awaitTermination(timeout_s) is False:
         query.stop()
         raise TimeoutError(f"the refresh stream did not finish in {timeout_s} s")

@@ -10,7 +10,7 @@ from adpulse.operators.summaries import campaign_summary, industry_summary, publ
 from adpulse.operators.enrich import enrich_events
 from adpulse.schemas import CAMPAIGN_SUMMARY
 
-from tests.builders import GOLDEN_RUN2, event, frame
+from tests.builders import GOLDEN_RUN2, event, frame, ts
 
 
 def test_guarded_ratio_cases(spark):
@@ -142,13 +142,73 @@ def test_keyed_event_table_versions(spark):
     assert table.load(second) == 2
     assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 7, "b": 1}
     assert {r.event_id: r.impressions for r in table.read(1).collect()} == {"a": 100}
-    assert table.compact() == 2
     third = frame(spark, [event("b", "2024-01-09 00:00:00", 1, 1, 9, 0, 0, 1, 10)])
     assert table.load(third) == 3
     assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 7, "b": 9}
     assert {r.event_id: r.impressions for r in table.read(2).collect()} == {"a": 7, "b": 1}
 
 
+def test_a_load_rewrites_only_the_buckets_it_touches(spark):
+    from adpulse.session import new_work_dir
+    from adpulse.sources.sinks import KeyedEventTable
+
+    table = KeyedEventTable(spark, new_work_dir(spark, "test-buckets"), n_buckets=8)
+    table.load(frame(spark, [event(f"e{i}", "2024-01-05 00:00:00", 1, 1, i, 1, 1, 1, 10) for i in range(100)]))
+    before = {f for f in table.read().inputFiles()}
+    table.load(frame(spark, [event("e7", None, 1, 1, -7, 1, 1, 1, 10)] * 50))
+    after = {f for f in table.read().inputFiles()}
+    assert len(before - after) == len(after - before) == 1
+    assert {r.event_id: r.impressions for r in table.read().collect()} == {f"e{i}": i if i != 7 else -7 for i in range(100)}
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError, match="8 buckets"):
+        KeyedEventTable(spark, table.root, n_buckets=4).read()
+
+
+def test_a_load_that_died_before_its_manifest_entry_leaves_no_trace(spark, monkeypatch):
+    from adpulse.session import new_work_dir
+    from adpulse.sources.sinks import KeyedEventTable
+
+    table = KeyedEventTable(spark, new_work_dir(spark, "test-buckets"), n_buckets=4)
+    table.load(frame(spark, [event("a", "2024-01-05 00:00:00", 1, 1, 1, 1, 1, 1, 10)]))
+    second = frame(spark, [event(i, "2024-01-05 00:00:00", 1, 1, 2, 1, 1, 1, 10) for i in "abc"])
+    create = spark.createDataFrame
+
+    def lost(rows, schema=None, **kwargs):
+        if schema is KeyedEventTable.MANIFEST and rows:
+            raise RuntimeError("lost")
+        return create(rows, schema, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", lost)
+        with pytest.raises(RuntimeError, match="lost"):
+            table.load(second)
+    assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 1}
+    assert table.load(second) == 2
+    assert {r.event_id: r.impressions for r in table.read().collect()} == {"a": 2, "b": 2, "c": 2}
+
+
+def test_ledger_segments_are_found_by_binary_search(spark):
+    import bisect
+
+    from adpulse.operators.ledger import segment
+
+    for cuts in ([], [5], [-3, 0, 4], list(range(0, 100, 7))):
+        rows = spark.range(-5, 110).select("id", segment(F.col("id"), cuts).alias("at")).collect()
+        assert [r["at"] for r in rows] == [bisect.bisect_left(cuts, r["id"]) for r in rows]
+    assert spark.range(1).select(segment(F.lit(None).cast("long"), [1, 2]).alias("at")).first()["at"] == 0
+
+
+def test_runs_whose_checkpoint_moved_back_share_rows(spark):
+    from adpulse.operators.ledger import run_ledger
+
+    runs = [(1, "committed", "2024-01-03"), (2, "failed", None), (3, "committed", "2024-01-01"), (4, "committed", "2024-01-04"), (5, "committed", "2024-01-04")]
+    runs = spark.createDataFrame([(i, ts("2024-01-09"), None, s, ts(d) if d else None) for i, s, d in runs], "run_id long, started_at timestamp, finished_at timestamp, status string, last_ts timestamp")
+    events = [event(str(i), d, 1, 1, 10**i, 1, 1, 1, 10) for i, d in enumerate([None, "2024-01-01", "2024-01-02", "2024-01-04", "2024-01-05"])]
+    found = {r.run_id: (r.n_rows, r.total_impressions) for r in run_ledger(runs, frame(spark, events)).collect()}
+    assert found == {1: (3, 111), 2: (0, 0), 3: (0, 0), 4: (2, 1100), 5: (0, 0)}
+    assert {r.n_rows for r in run_ledger(runs.where("status = 'failed'"), frame(spark, events)).collect()} == {0}
+
+
 def test_salted_lookup_equals_broadcast_lookup(spark):
     from adpulse.operators.dimensions import lookup_join
 

@@ -1,5 +1,7 @@
 """The checkpointed refresh over a hand-made two-run history, and its recovery."""
 
+import os
+
 import pytest
 
 from adpulse.operators.checkpoint import micros_of
@@ -7,7 +9,7 @@ from adpulse.plans.incremental import run_incremental
 from adpulse.plans.store import ServingStore
 from adpulse.session import new_work_dir
 
-from tests.builders import GOLDEN_RUN1, GOLDEN_RUN2, frame, ts
+from tests.builders import GOLDEN_RUN1, GOLDEN_RUN2, event, frame, ts
 
 
 def rows(df, n_keys=1):
@@ -122,8 +124,6 @@ def test_one_microsecond_after_checkpoint_on_a_non_utc_session(spark, store):
 
 
 def test_row_landing_during_a_run_waits_for_the_next_run(spark, store):
-    from tests.builders import event
-
     source = new_work_dir(spark, "test-landing")
     frame(spark, GOLDEN_RUN1).write.parquet(source)
     late_arrival = event("x1", "2024-01-02 12:00:00", 1, 1, 700, 7, 1, 2, 50)
@@ -142,3 +142,33 @@ def test_row_landing_during_a_run_waits_for_the_next_run(spark, store):
     run_incremental(store, scan_tracking(spark, source))
     assert sorted(r.event_id for r in store.event_log().collect()) == ["e1", "e2", "e3", "x1"]
     assert {r.hour: r.impressions for r in store.read_table("hourly_stats").collect()} == {9: 1500, 10: 50, 12: 700}
+
+
+def test_a_run_writes_only_the_keys_of_its_batch(spark, store):
+    run_incremental(store, frame(spark, GOLDEN_RUN1))
+    report = run_incremental(store, frame(spark, GOLDEN_RUN2))
+    written = spark.read.parquet(store.run_path("deltas", report.run_id))
+    assert {r.campaign_id for r in written.where("summary = 'campaign_summary'").collect()} == {701, 703}
+    assert {r.campaign_id for r in store.read_table("campaign_summary").collect()} == {701, 702, 703}
+    assert not os.path.exists(os.path.join(store.root, "tables"))
+
+
+def test_reads_before_and_after_full_copies_agree(spark):
+    plain = ServingStore(spark, new_work_dir(spark, "test-plain"), full_copy_every=100)
+    copied = ServingStore(spark, new_work_dir(spark, "test-copied"), full_copy_every=2)
+
+    def state(store, version):
+        return sorted(map(str, store.read_wide(version).collect()))
+
+    events = []
+    for day in range(1, 4):
+        same_id = dict(event(f"a{day}", f"2024-01-0{day} 09:00:00", 1, 1, 128 * day, 16, day, 2, 30), publisher_name=f"name {day % 3}")
+        events += [same_id, event(f"b{day}", f"2024-01-0{day} 10:00:00", day % 3 or None, day % 3 + 1, None, day, 0, 1, None)]
+        for store in (plain, copied):
+            run_incremental(store, frame(spark, events))
+    assert copied._parts(3) == (2, [3]) and plain._parts(3) == (None, [1, 2, 3])
+    before = state(plain, 2), state(plain, 3)
+    assert (state(copied, 2), state(copied, 3)) == before
+    plain.write_full_copy()
+    assert plain._parts(3) == (3, [])
+    assert (state(plain, 2), state(plain, 3)) == before

@@ -57,13 +57,18 @@ def test_late_stream_file_does_not_move_the_checkpoint_back(spark):
     assert impressions(store) == 200
 
 
-def test_missing_tables_of_a_committed_run_are_an_error(spark):
+def test_missing_files_of_a_committed_run_are_an_error(spark):
     store = store_for(spark, "gone")
-    run_incremental(store, frame(spark, [event("a", "2024-01-01 00:00:00", 1, 1, 100, 10, 1, 1, 5)]))
-    os.rename(store.tables_path(1), store.tables_path(1) + "-elsewhere")
+    rows = [event(str(day), f"2024-01-0{day} 00:00:00", 1, 1, 100, 10, 1, 1, 5) for day in (1, 2, 3)]
+    run_incremental(store, frame(spark, rows[:1]))
+    os.rename(store.run_path("deltas", 1), store.run_path("deltas", 1) + "-elsewhere")
     with pytest.raises(AnalysisException):
-        run_incremental(store, frame(spark, [event("b", "2024-01-02 00:00:00", 1, 1, 100, 10, 1, 1, 5)]))
-    assert store.status().state_version == 1
+        store.read_table("campaign_summary")
+    run_incremental(store, frame(spark, rows[:2]))
+    with pytest.raises(AnalysisException):
+        store.read_table("campaign_summary")
+    with pytest.raises(ValueError, match="no serving tables as of run 0"):
+        store.read_table("campaign_summary", version=0)
 
 
 def test_null_ids_spread_over_tasks(spark):
