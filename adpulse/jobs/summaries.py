@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import enrich as E
 from adpulse.operators import summaries as S
+from adpulse.operators.quality import latest_per_key
+from adpulse.operators import markets
 from adpulse.plans.dashboard import dashboard_panels as panels
+from adpulse.plans.periods import DailyTotals
+from adpulse.session import new_work_dir
 from adpulse.sources.tables import read_named
 
 
@@ -82,3 +88,20 @@ def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 def publisher_ranking_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where does each campaign's budget work best? Publishers ranked by applications per unit of spend."""
     return S.publisher_ranking_by_campaign(_tracking(spark, base_dir))
+
+
+def compare_periods(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2025, 11, 1), last: dt.date = dt.date(2025, 11, 30)) -> DataFrame:
+    """How do the summaries of a date range differ from those of the range before it? Answered from stored daily totals."""
+    totals = DailyTotals(spark, new_work_dir(spark, "daily-totals"))
+    totals.add(1, E.enrich_events(_tracking(spark, base_dir)))
+    return totals.compare(first, last)
+
+
+def cost_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What do a click and an application usually cost? Quartiles per industry and location."""
+    return markets.cost_benchmarks(latest_per_key(_tracking(spark, base_dir)), read_named(spark, base_dir, "job_posts"))
+
+
+def publisher_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whose event feed is broken? Each publisher's longest silence, and how long it has been silent now."""
+    return markets.publisher_feed_gaps(_tracking(spark, base_dir), read_named(spark, base_dir, "publishers"))

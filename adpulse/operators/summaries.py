@@ -106,14 +106,19 @@ def _grouping_id(spec: SummarySpec, keys: Sequence[str]) -> int:
 
 
 def summarize_sets(
-    enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS, extra: dict[str, Column] | None = None
+    enriched: DataFrame,
+    specs: Sequence[SummarySpec] = SUMMARY_SPECS,
+    extra: dict[str, Column] | None = None,
+    by: Sequence[str] = (),
+    means: bool = True,
 ) -> DataFrame:
     """All ``specs`` in one scan and one shuffle via GROUPING SETS.
 
     Returns one wide frame: every group key, every measure, and a ``summary``
     column naming the set a row belongs to. Use :func:`split_sets` to get each
     summary back with its own columns. ``extra`` adds named aggregates computed
-    for every set.
+    for every set. Each set is split by the columns in ``by``; without ``means``
+    only totals are formed.
     """
     keys = _grouping_columns(specs)
     ids = [_grouping_id(spec, keys) for spec in specs]
@@ -125,12 +130,13 @@ def summarize_sets(
             measures.setdefault(f"sum_{src}", F.sum(F.col(src).cast("long")))
         for name, src in spec.float_sums:
             measures.setdefault(f"fsum_{src}", F.sum(F.col(src).cast("double")))
-        for name, src in spec.means:
+        for name, src in spec.means if means else ():
             measures.setdefault(f"avg_{src}", F.avg(F.col(src).cast("double")))
     which = F.lit(None).cast("string")
     for spec, gid in zip(specs, ids):
         which = F.when(F.grouping_id() == F.lit(gid), F.lit(spec.name)).otherwise(which)
-    grouped = enriched.groupingSets([list(s.group_keys) for s in specs], *keys)
+    # Columns that every set has come first: they leave the grouping ids as they are.
+    grouped = enriched.groupingSets([[*by, *s.group_keys] for s in specs], *by, *keys)
     measures.update(extra or {})
     return grouped.agg(*[c.alias(n) for n, c in measures.items()], which.alias("summary"))
 
@@ -190,14 +196,13 @@ def key_text(spec: SummarySpec) -> Column:
     return F.when(F.coalesce(first, *names).isNotNull(), text)
 
 
-def summarize_long(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
-    """The summaries unpivoted to ``(summary, key_text, measure, value)`` in one job.
+def mean_sources(specs: Sequence[SummarySpec]) -> list[str]:
+    """The columns whose means the summaries hold."""
+    return list(dict.fromkeys(src for spec in specs for _, src in spec.means))
 
-    One grouping-sets aggregation, then a per-row projection that picks the
-    set's key and measures and explodes them; no union, so the scan and shuffle
-    happen once.
-    """
-    wide = summarize_sets(enriched, specs)
+
+def unpivot_sets(wide: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`summarize_sets`' output as rows (*keep, summary, key_text, measure, value), by one projection per row."""
     key_expr = F.lit(None).cast("string")
     entries_expr = F.array().cast("array<struct<measure:string,value:double>>")
     for spec in specs:
@@ -209,8 +214,13 @@ def summarize_long(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_S
         )
         entries_expr = F.when(is_set, entries).otherwise(entries_expr)
     return wide.select(
-        F.col("summary"), key_expr.alias("key_text"), F.explode(entries_expr).alias("entry")
-    ).select("summary", "key_text", F.col("entry.measure").alias("measure"), F.col("entry.value").alias("value"))
+        *keep, F.col("summary"), key_expr.alias("key_text"), F.explode(entries_expr).alias("entry")
+    ).select(*keep, "summary", "key_text", F.col("entry.measure").alias("measure"), F.col("entry.value").alias("value"))
+
+
+def summarize_long(enriched: DataFrame, specs: Sequence[SummarySpec] = SUMMARY_SPECS) -> DataFrame:
+    """The summaries unpivoted to ``(summary, key_text, measure, value)`` in one job: one scan and one shuffle."""
+    return unpivot_sets(summarize_sets(enriched, specs), specs)
 
 
 def event_date_utc(ts: str = "ts") -> Column:
