@@ -1,9 +1,11 @@
 """Removes runs of lines that stand earlier in the corpus, found by winnowing.
 
-A run goes if it is long enough in lines or in words, or if it is a single line found in many documents.
-Each such run contributes its least line hash. Only around fingerprints found at two places are whole runs
-compared; equal runs that overlap or touch extend a match in both directions. The first occurrence in the
-corpus stays, by document id and line.
+Lines without a letter or digit (blank ones, brackets, rules) count for nothing: runs go on across them. A gram
+is the shortest run from a line on that holds `gram` bytes. Of the grams within every `window` bytes, the one
+with the least hash is kept as a fingerprint. So two equal runs of that size share a fingerprint at the same
+place, however the lines around them differ. Fingerprints are joined with their first place in the corpus,
+matches are extended both ways over equal lines, and the later run goes. A run with fewer bytes than a gram
+always stays, so headings and short common lines do.
 """
 
 from __future__ import annotations
@@ -13,87 +15,126 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.expressions import let
 
-#: Lines from which a run is removed, however few words it has.
-WINDOW = 3
-#: Words from which a run of fewer lines is removed too.
-LONG = 10
-#: Documents from which a single line of fewer words is boilerplate, such as a menu entry or a notice.
-COMMON = 7
+#: Bytes from which a repeated run may go, about ten words; and from which it is sure to be found.
+GRAM, WINDOW = 60, 120
+#: Most lines of a gram and of a window.
+MAX_LINES = 16
 
-#: A word, or a character of scripts that put no spaces between words. Brackets and rules hold none.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+"
-
-_BLANK = 2**63 - 1  # the greatest hash, so a blank line is never a fingerprint
+#: A fingerprint with more than this share of all places is hot. There are at most 10,000 such fingerprints.
+HOT_SHARE = 1e-4
 
 
 def _lines(text: Column) -> Column:
-    """Hash and number of words of each line."""
-    spaces = F.lit(" \t\r\x0b\x0c")
+    """Number, hash and bytes of each line that holds a letter or digit."""
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(" \t\r\x0b\x0c")).alias("line")))
+    worded = F.filter(lines, lambda x: x["line"].rlike(r"[\p{L}\p{N}]"))
+    return F.transform(worded, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"), F.octet_length(x["line"]).alias("size")))
+
+
+def _reach(lines: Column, size: int) -> Column:
+    """How many of the lines, from the first on, hold `size` bytes; null if all don't."""
+    none = F.struct(F.lit(0).alias("bytes"), F.lit(0).alias("n"))
+
+    def add(total: Column, line: Column) -> Column:
+        more = F.struct((total["bytes"] + line["size"]).alias("bytes"), (total["n"] + 1).alias("n"))
+        return F.when(total["bytes"] >= size, total).otherwise(more)
+
+    return F.aggregate(lines, none, add, lambda total: F.when(total["bytes"] >= size, total["n"]))
+
+
+def _grams(lines: Column, gram: int, window: int) -> Column:
+    """The gram that starts at each line: its key, start, number of lines, and the end of the window from there on."""
+
+    def from_line(_: Column, start: Column) -> Column:
+        def described(n: Column) -> Column:
+            key = F.when(n.isNotNull(), F.xxhash64(F.transform(F.slice(lines, start + 1, F.coalesce(n, F.lit(0))), lambda x: x["hash"])))
+            end = start + F.coalesce(_reach(F.slice(lines, start + 1, MAX_LINES), window), F.lit(MAX_LINES))
+            return F.struct(key.alias("key"), start.alias("start"), n.alias("n"), end.alias("end"))
+
+        return let(_reach(F.slice(lines, start + 1, MAX_LINES), gram), described)
+
+    return F.filter(F.transform(lines, from_line), lambda x: x["key"].isNotNull())
+
+
+def _window_minima(grams: Column) -> Column:
+    """The least gram of each window, each once and in order."""
 
-    def measured(line: Column) -> Column:
-        return F.struct(F.when(line == "", F.lit(_BLANK)).otherwise(F.xxhash64(line)).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("n_words"))
+    def least(first: Column, k: Column) -> Column:
+        inside = F.filter(F.slice(grams, k + 1, MAX_LINES), lambda x: x["start"] + x["n"] <= first["end"])
+        return F.array_min(F.transform(inside, lambda x: F.struct(x["key"].alias("key"), x["start"].alias("start"), x["n"].alias("n"))))
 
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: let(F.btrim(line, spaces), measured))
+    def new(minimum: Column, k: Column, all_: Column) -> Column:
+        return F.coalesce(F.get(all_, k - 1)["start"] != minimum["start"], F.lit(True))
 
+    return let(F.transform(grams, least), lambda all_: F.filter(all_, lambda minimum, k: new(minimum, k, all_)))
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, long: int = LONG, common: int = COMMON) -> DataFrame:
-    """Columns doc and lines: which lines, from 0, belong to a run that stands earlier in the corpus.
 
-    Runs are `window` lines; fewer lines, neither the first nor the last of them blank, with `long` words in
-    all; and single lines with a word in them that stand in `common` documents.
+def _places(lines: Column, minima: Column, window: int) -> Column:
+    """Each fingerprint with its lines' numbers and a window of lines on both sides, the nearest first.
+
+    The next fingerprint of a run is no farther, so extensions over these lines leave no gap.
     """
 
-    def runs(lines: Column) -> Column:
-        def from_line(i: Column) -> Column:
-            sizes = F.sequence(F.lit(1), F.least(F.lit(window), F.size(lines) - i))
-            return F.transform(sizes, lambda n: F.struct(i.alias("at"), n.alias("n"), F.slice(lines, i + 1, n).alias("part")))
+    def near(side: Column) -> Column:
+        return let(side, lambda x: F.slice(x, 1, F.coalesce(_reach(x, window), F.size(x))))
+
+    def place(m: Column) -> Column:
+        end, n_left = m["start"] + m["n"], F.least(m["start"], F.lit(MAX_LINES))
+        return F.struct(
+            m["key"].alias("key"),
+            F.get(lines, m["start"])["at"].alias("at"),
+            F.get(lines, end - 1)["at"].alias("last"),
+            near(F.reverse(F.slice(lines, m["start"] - n_left + 1, n_left))).alias("left"),
+            near(F.slice(lines, end + 1, MAX_LINES)).alias("right"),
+        )
+
+    return F.transform(minima, place)
+
+
+def _farthest(own: str, other: str, near: str) -> Column:
+    """Number of the last line up to which both sides are equal, going away from the match; `near` if none is."""
+    same = F.zip_with(own, other, lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False)))
+    n_same = F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+    return F.coalesce(F.get(own, n_same - 1)["at"], F.col(near))
+
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(lines) - 1), from_line))
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Columns doc and runs: the first and last line, from 0, of each run that stands earlier in the corpus.
 
+    Earlier means in a document with a smaller id, or further up in the same one. Rows without an id are left out,
+    and rows that share an id count as one place: none of them goes because of another.
+    """
     rows = docs.where(F.col(doc_id).isNotNull())
-    found = rows.select(F.col(doc_id).alias("doc"), F.inline(let(_lines(F.col(text).cast("string")), runs)))
-    found = found.select("doc", "at", "n", F.col("part.hash").alias("part"), F.col("part.n_words").alias("words"))
-    n_words = F.aggregate("words", F.lit(0), lambda total, n: total + n)
-    ends = (F.get("part", F.lit(0)) != _BLANK) & (F.element_at("part", -1) != _BLANK)
-    enough = (F.col("n") == window) | ((n_words >= long) & ends)
-    # Where every line is long, the lines are found one by one.
-    found = found.where(F.when(F.col("n") == 1, enough | (n_words > 0)).otherwise(enough & (F.array_min("words") < long)))
-    found = found.select(
-        "doc",
-        "at",
-        "n",
-        enough.alias("enough"),
-        F.array_min("part").alias("least"),
-        F.xxhash64(*[F.get("part", F.lit(k)) for k in range(window)]).alias("key"),
-        F.hash("n", *[F.get("part", F.lit(k)) for k in reversed(range(window))]).alias("check"),
-        (F.col("at") + F.array_position("part", F.array_min("part"))).alias("least_at"),
-    )
-    found = found.where(F.col("least") != _BLANK)
-    # A fingerprint stands at one place at least; at more if its least and greatest place differ.
-    place = F.struct("doc", "least_at")
-    shared = found.groupBy("least").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("least")
-    candidates = found.join(shared, "least", "left_semi")
-    start = F.struct("doc", "at")
-    first = candidates.groupBy("key", "check", "enough").agg(F.min(start).alias("first"), F.max(start).alias("last"), F.count_distinct("doc").alias("n_docs"))
-    first = first.where((F.col("first") != F.col("last")) & (F.col("enough") | (F.col("n_docs") >= common)))
-    later = candidates.join(first.select("key", "check", "first"), ["key", "check"]).where(start != F.col("first"))
-    gone = F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("n") - 1)))
-    return later.groupBy("doc").agg(F.sort_array(F.array_distinct(gone)).alias("lines"))
-
-
-def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, long: int = LONG, common: int = COMMON) -> DataFrame:
-    """The documents without lines of runs that stand earlier in the corpus, and n_lines_removed.
-
-    A null text stays null, and a text whose id is null stays as it is. Other columns are unchanged.
+    found = let(_lines(F.col(text).cast("string")), lambda lines: let(let(_grams(lines, gram, window), _window_minima), lambda minima: _places(lines, minima, window)))
+    places = rows.select(F.col(doc_id).alias("doc"), F.inline(found)).checkpoint()
+
+    # The first place of a fingerprint comes from partial minima, so a common one is never gathered.
+    first = places.groupBy("key").agg(F.min(F.struct("doc", "at", "left", "right")).alias("first"), F.max(F.struct("doc", "at")).alias("end"), F.count("*").alias("n"))
+    first = first.where("(first.doc, first.at) != (end.doc, end.at)").drop("end").checkpoint()
+    hot = F.broadcast(first.where(F.col("n") > HOT_SHARE * places.count()))
+    others = places.join(hot.select("key"), "key", "left_anti").join(first, "key")
+    later = places.join(hot, "key").unionByName(others).where("(doc, at) != (first.doc, first.at)")
+    run = F.struct(_farthest("left", "first.left", "at").alias("first"), _farthest("right", "first.right", "last").alias("last"))
+    return later.groupBy("doc").agg(F.collect_set(run).alias("runs"))
+
+
+def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """The documents without runs of lines that stand earlier in the corpus, and n_lines_removed.
+
+    With a run go the blank lines and brackets inside it. A null text stays null, and a text whose id is null
+    stays as it is. Rows that share an id lose the same lines. Other columns are unchanged, but for one named
+    n_lines_removed.
     """
     rows = docs.drop("n_lines_removed")
-    lines = repeated_lines(rows, doc_id, text, window, long, common).withColumnsRenamed({"doc": "_doc", "lines": "_lines"})
-    joined = rows.join(lines, rows[doc_id] == F.col("_doc"), "left")
-    # For each line that goes, the lines since the one before it, which stay, and then itself.
-    marks = "flatten(transform(_lines, (s, j) -> concat(array_repeat(false, s - IF(j = 0, 0, get(_lines, j - 1) + 1)), array(true))))"
-    joined = joined.withColumn("_gone", F.expr(marks))
-    left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.coalesce(F.get("_gone", i), F.lit(False)))
+    runs = repeated_lines(rows, doc_id, text, gram, window).withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
+    joined = rows.join(runs, rows[doc_id] == F.col("_doc"), "left")
+    # For each line that goes, true at its number.
+    gone = F.array_distinct(F.flatten(F.transform("_runs", lambda run: F.sequence(run["first"], run["last"]))))
+    joined = joined.withColumn("_gone", F.array_sort(gone))
+    marks = "flatten(transform(_gone, (s, j) -> concat(array_repeat(false, s - IF(j = 0, 0, get(_gone, j - 1) + 1)), array(true))))"
+    joined = joined.withColumn("_marks", F.expr(marks))
+    left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.coalesce(F.get("_marks", i), F.lit(False)))
     return joined.select(
         *[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")).alias(text) if c == text else F.col(c) for c in rows.columns],
-        F.coalesce(F.size(F.filter("_gone", lambda gone: gone)), F.lit(0)).alias("n_lines_removed"),
+        F.when(F.col(text).isNull() | F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_lines_removed"),
     )

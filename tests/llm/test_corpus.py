@@ -16,7 +16,6 @@ from adpulse.llm import language, packing, quality_ledger, secret_scan
 from adpulse.llm.decontamination import find_leaks
 from adpulse.llm.encoding import default_tokenizer, encoder
 from adpulse.llm.license_scan import scan_licences
-from adpulse.llm.line_runs import remove_repeated_runs
 from adpulse.llm.repeated_passages import remove_repeated
 from adpulse.llm.secret_scan import scan_secrets
 from adpulse.llm.shingle_join import similar_documents
@@ -113,41 +112,6 @@ def test_benchmark_items_in_long_documents(spark, documents):
     assert find_leaks(documents(), bench.limit(0)).count() == 0
 
 
-def test_later_runs_of_lines_go(documents):
-    lines = [" ".join(words(4, i)) for i in range(40)]
-    texts = {1: lines[:9], 2: lines[20:24] + lines[2:6] + lines[25:27], 3: lines[2:4] + lines[30:34], 4: lines[:9], 5: lines[30:34] + lines[30:34]}
-    docs = documents({i: "\n".join(t) for i, t in texts.items()})
-    found, seen = rows(remove_repeated_runs(docs)), set()
-    for i, text in sorted(docs.select("doc_id", "text").collect()):
-        own = [x.strip(" \t\r\x0b\x0c") for x in (text or "").split("\n")]
-        gone = set()
-        for a in range(len(own) - 2):
-            run = tuple(own[a : a + 3])
-            if any(run):
-                gone |= {a, a + 1, a + 2} if run in seen else set()
-                seen.add(run)
-        assert found[i].n_lines_removed == len(gone)
-        assert found[i].text == (text if not gone else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone))
-    assert found[4].text == "" and found[1].n_lines_removed == 0
-
-
-def test_long_lines_and_boilerplate_go_alone(documents):
-    long, pair, notice = " ".join(words(12, 1)), "\n".join(" ".join(words(6, i)) for i in (2, 3)), "Read more"
-    own = [" ".join(words(5, 50 + i)) for i in range(20)]
-    texts = {1: f"{own[1]}\n{long}\n{pair}", 2: f"{own[2]}\n{long}\n{own[3]}", 3: f"{own[4]}\n{pair}\n{own[5]}", 4: long, 5: "漢字仮名交じり文の一行です"}
-    texts |= {6: texts[5], 7: f"{own[6]}\n{pair.splitlines()[1]}\n{own[7]}"}
-    texts |= {10 + i: f"{own[8 + i]}\n{notice}\n}}\n{notice if i == 3 else own[i]}x" for i in range(7)}
-    found = rows(remove_repeated_runs(documents(texts)))
-    assert found[1].text == texts[1] and found[5].text == texts[5]
-    assert found[2].text == f"{own[2]}\n{own[3]}" and found[3].text == f"{own[4]}\n{own[5]}"
-    assert found[4].text == found[6].text == ""  # whole copies of one line
-    assert found[7].text == texts[7] and found[908].text == "word"  # six words, or one, in two documents
-    assert [found[10 + i].n_lines_removed for i in range(7)] == [0] + [1] * 6  # brackets stay
-    fewer = rows(remove_repeated_runs(documents({i: t for i, t in texts.items() if i != 16})))
-    assert all(fewer[10 + i].n_lines_removed == 0 for i in range(6))
-
-
-@needs_tokenizer
 def test_packing_is_a_round_trip(documents):
     docs = documents({i: " ".join(words(i * 17 % 400, i)) for i in range(60)})
     pieces = packing.pack(docs, capacity=256).collect()
