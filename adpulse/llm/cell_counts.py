@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from adpulse.llm.textbytes import in_parts
+
 _SHARD_BITS = 18
 
 
@@ -25,15 +27,17 @@ def merged_counts(rows: DataFrame, cells: Callable[[pa.RecordBatch], Iterator[np
     size, width = 1 << bits, 1 << min(bits, _SHARD_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(size, np.uint8)
-        for batch in batches:
+        own: dict[int, np.ndarray] = {}  # only the ranges that hold an item
+        for batch in in_parts(batches):
             for found in cells(batch):
                 at, n = np.unique(found, return_counts=True)
-                own[at] = np.minimum(own[at] + n, 255)
-        for shard in range(size // width):
-            block = own[shard * width : (shard + 1) * width]
-            if block.any():
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([zlib.compress(block.tobytes(), 1)], pa.binary())], ["shard", "counts"])
+                edges = np.flatnonzero(np.diff(at // width, prepend=-1, append=size))
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    block = own.setdefault(int(at[a]) // width, np.zeros(width, np.uint8))
+                    place = at[a:b] % width
+                    block[place] = np.minimum(block[place] + n[a:b], 255)
+        for shard, block in own.items():
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([zlib.compress(block.tobytes(), 1)], pa.binary())], ["shard", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

@@ -7,11 +7,14 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 
 #: How the vocabulary's own tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_BLANKS = regex.compile(r"\s{10000,}")
+
 
 def default_tokenizer() -> str:
     """The tokenizer file used where none is named: byte_bpe_50k.json in the folder TOKENIZER_DIR."""
@@ -35,10 +38,26 @@ class Encoder:
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._model = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str | None) -> np.ndarray:
         """All ids of a text as 32-bit numbers; none for null."""
-        return self._model.encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False)
+        try:
+            return self._encode(text or "")
+        except ValueError:  # the pattern gives up on very long runs of white space
+            return self._encode_around_blanks(text)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self._model.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+
+    def _encode_around_blanks(self, text: str) -> np.ndarray:
+        """The same ids, with each long run of white space but its last character, which may belong to the next word, as one piece."""
+        parts, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encode(text[start : run.start()]), self._unsplit.encode_to_numpy(text[run.start() : end]).astype("<u4")]
+            start = end
+        return np.concatenate([*parts, self._encode(text[start:])])
 
 
 @lru_cache(maxsize=2)

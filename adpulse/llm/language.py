@@ -1,9 +1,10 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
-N-grams of two to four bytes of the lower-cased UTF-8 text are hashed into a fixed number of buckets.
+N-grams of two to four characters, with A-Z in lower case, are hashed into a fixed number of buckets.
 Training adds up bucket counts per language on the executors; the driver gets one matrix of languages
-by buckets, whose size does not depend on the corpus. Prediction broadcasts its logarithms and scores
-batches of documents with numpy.
+by buckets, whose size does not depend on the corpus. Prediction broadcasts its logarithms. It counts the
+buckets of a batch of documents sparsely, each document's distinct ones once, and multiplies these counts
+with the matrix, so memory doesn't grow with the length of a text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ UNKNOWN = "und"
 
 BUCKET_BITS = 15
 SIZES = (2, 3, 4)
+#: Characters whose n-grams are counted at once.
+CHUNK = 1 << 18
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
@@ -35,17 +38,37 @@ class LanguageModel:
     log_priors: np.ndarray
 
 
-def _buckets(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each n-gram size, the bucket of the n-gram that starts at each byte."""
-    low = LOWER[data].astype(np.uint32) + np.uint32(1)
-    total = np.zeros(len(low), np.uint32)
-    for k, factor in enumerate(_FACTORS):
-        if k >= len(low):
-            return
-        total = total[: len(low) - k] + low[k:] * factor
-        if k + 1 in SIZES:
-            mixed = total ^ (total >> np.uint32(15))
-            yield k + 1, (mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BUCKET_BITS)
+def _characters(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 texts, and for each text the index of its first one (one entry more than texts)."""
+    data = LOWER[data]
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    sizes = np.diff(starts, append=len(data))
+    characters = data[starts].astype(np.uint32)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(sizes > k)
+        characters[longer] = characters[longer] * np.uint32(257) + data[starts[longer] + k]
+    return characters, np.searchsorted(starts, offs)
+
+
+def _counts(data: np.ndarray, offs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, bucket and count of the n-grams of a slice of texts, in order of text; long slices come in several parts."""
+    characters, first = _characters(data, offs)
+    texts = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for start in range(0, len(characters), CHUNK):
+        part = characters[start : start + CHUNK + max(SIZES) - 1] + np.uint32(1)
+        own = texts[start : start + len(part)]
+        total, keys = np.zeros(len(part), np.uint32), []
+        for k, factor in enumerate(_FACTORS[: len(part)]):
+            total = total[: len(part) - k] + part[k:] * factor
+            if k + 1 in SIZES:
+                mixed = total ^ (total >> np.uint32(15))
+                buckets = (mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BUCKET_BITS)
+                whole = own[: len(total)] == own[k:]
+                whole[CHUNK:] = False  # these start in the next part
+                keys.append((own[: len(total)][whole] << BUCKET_BITS) | buckets[whole])
+        if keys:
+            found, n = np.unique(np.concatenate(keys), return_counts=True)
+            yield found >> BUCKET_BITS, found & ((1 << BUCKET_BITS) - 1), n
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -61,9 +84,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
             for a, b in zip(edges, edges[1:]):
                 own = counts.setdefault(names[a], np.zeros(size + 1, np.int64))
                 own[size] += b - a
-                for *_, data, _ in text_slices(table["t"].slice(a, b - a)):
-                    for _, buckets in _buckets(data):
-                        own[:size] += np.bincount(buckets, minlength=size)
+                for *_, data, offs in text_slices(table["t"].slice(a, b - a)):
+                    for _, buckets, n in _counts(data, offs):
+                        own[:size] += np.bincount(buckets, n, size).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), pa.array([x.tobytes() for x in counts.values()], pa.binary())], ["l", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +125,11 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
             for first, end, data, offs in text_slices(batch.column(batch.num_columns - 2)):
                 total = np.zeros((end - first, len(model.languages)))
                 grams = np.zeros(end - first)
-                for n, buckets in _buckets(data):
-                    ends = np.maximum(offs[1:] - n + 1, offs[:-1])  # n-grams within one text
-                    sums = np.zeros((len(buckets) + 1, len(model.languages)))
-                    np.cumsum(model.log_shares[buckets], axis=0, dtype=np.float64, out=sums[1:])
-                    starts = np.minimum(offs[:-1], len(buckets))
-                    total += sums[np.minimum(ends, len(buckets))] - sums[starts]
-                    grams += ends - offs[:-1]
+                for texts, buckets, n in _counts(data, offs):
+                    if len(texts):
+                        edges = np.flatnonzero(np.diff(texts, prepend=-1))
+                        total[texts[edges]] += np.add.reduceat(model.log_shares[buckets] * n[:, None], edges)
+                        grams[texts[edges]] += np.add.reduceat(n, edges)
                 best[first:end] = np.argmax(total + model.log_priors, axis=1)
                 mean = total / np.maximum(grams, 1)[:, None]
                 odds = np.exp(mean - mean.max(1, keepdims=True))

@@ -54,8 +54,11 @@ def find_licences(words: bytes) -> tuple[list[int], set[str], set[str]]:
     """Word positions of all phrases, their labels, and the templates' labels; each word has a space before it, and one ends the text."""
     places, base, own = [], set(), set()
     for label, pattern in _PHRASES:
-        if found := [words.count(b" ", 0, m.start() + 1) - 1 for m in pattern.finditer(words)]:
-            places += found
+        place, counted = -1, 0
+        for m in pattern.finditer(words):
+            place += words.count(b" ", counted, m.start() + 1)
+            counted = m.start() + 1
+            places.append(place)
             base.add(label)
     for label, pattern in templates():
         if pattern.search(words):

@@ -98,13 +98,14 @@ def cut_documents(docs: DataFrame, doc_id: str, text: str, capacity: int, tokeni
                     rows.append(row)
                     pieces.append((-(-start // capacity), start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
                     start, length = start + length, capacity
-            columns = [pa.array(c, pa.int64()) for c in (zip(*pieces, strict=True) if pieces else [()] * 4)]
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*pieces, strict=True) if pieces else [()] * 4, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], [doc_id, "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(doc_id), F.col(text).cast("string").alias("_text"))
     schema = rows.select(doc_id).schema
-    for name in ("piece", "start", "length", "ids_crc32"):
-        schema = schema.add(name, "long")
+    for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("ids_crc32", "long")):
+        schema = schema.add(name, kind)
     return rows.mapInArrow(cut, schema)
 
 

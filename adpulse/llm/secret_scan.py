@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import zstandard
@@ -70,6 +71,8 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, int]
     """Incompressible strings in sensitive contexts, apart from those that overlap a span already taken."""
     marks = list(BLOCK_MARK.finditer(text))
     blocks = [(a.end(), b.start()) for a, b in pairwise(marks) if "PRIVATE KEY" in a[0] and (a[1], b[1]) == ("BEGIN", "END")]
+    # Of the taken spans that start before a place, the farthest end; likewise the last block before a place.
+    starts, ends, block_starts = [a for a, _ in taken], [*accumulate((b for _, b in taken), max)], [a for a, _ in blocks]
     found, done, last, origin = [], 0, None, 0
     m = CANDIDATE.search(text)
     for start, stop in sorted([*blocks, *((name.end(), name.end() + REACH) for name in SENSITIVE.finditer(text))]):
@@ -81,12 +84,15 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, int]
             if m.start() >= stop and not continued:
                 break
             done = m.end()
-            block = next((a for a, b in blocks if a <= m.start() < b), None)
+            before = bisect_right(block_starts, m.start()) - 1
+            block = blocks[before][0] if before >= 0 and m.start() < blocks[before][1] else None
+            before = bisect_left(starts, m.end()) - 1
+            free = before < 0 or ends[before] <= m.start()
             # Parts of one value are all measured against the text before it: random text makes more of it look cheap.
             origin = block if block is not None else origin if continued else m.start()
             # The last line of a key may be too short to hold a digit.
             mixed = block is not None or any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            if mixed and not any(a < m.end() and m.start() < b for a, b in taken) and novelty(text[max(0, origin - AROUND) : origin], m[0]) >= NOVELTY:
+            if mixed and free and novelty(text[max(0, origin - AROUND) : origin], m[0]) >= NOVELTY:
                 found.append((m.start(), 3, m.end()))
                 last = m.end()
     return found

@@ -4,7 +4,8 @@ Similar sets must share one of their first tokens, in any order common to all se
 looked at: the prefix. The order here puts rare tokens first. A rare token links few sets, so it is indexed
 alone. Sets whose prefix runs into frequent tokens are copies of something common, and for these a single
 token says little. Their prefix is extended to the whole set and dealt into more parts than two similar sets
-can differ in, so that they agree in one part at least; the combination of tokens in each part is indexed.
+can differ in, so that they agree in one part at least; the combination of tokens in each part is indexed. (All combinations of k tokens of a
+prefix would be too many, and a few of them would lose links; the parts do neither.)
 
 Copies of one set are joined first and appear once from then on. Sets under one index entry are compared
 with a few of them, the centres, not with each other; only where that leaves an entry's sets in separate
@@ -18,12 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.cell_counts import merged_counts
 from adpulse.llm.components import connected_components
-from adpulse.llm.textbytes import LOWER, mixed, text_slices, window_hashes, word_hashes, word_starts
+from adpulse.llm.textbytes import LOWER, in_parts, mixed, text_slices, window_hashes, word_hashes, word_starts
 
 #: Token frequencies are kept for 2**23 classes of tokens, by hash.
 CLASS_BITS = 23
@@ -94,19 +96,26 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _node(tokens: np.ndarray) -> int | None:
+    """A 64-bit hash of a set; null for an empty one."""
+    return int(mixed(mixed(tokens).sum(keepdims=True) ^ tokens.sum())[0].view(np.int64)) if len(tokens) else None
+
+
 def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """For each document: its set's size n, its node and, once in a task for each node, index entries and parity sketch.
 
     The node is a 64-bit hash of the set, so copies share it.
     """
 
+    seen: set[int] = set()  # starts empty in each task, like the counts
+
     def classes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        seen, found = set(), []
+        found = [np.zeros(0, np.int64)]
         for tokens in _sets(batch.column(1), size):
-            if len(tokens) and (key := tokens.tobytes()) not in seen:
-                seen.add(key)
+            if (node := _node(tokens)) is not None and node not in seen:
+                seen.add(node)
                 found.append((tokens >> np.uint64(64 - CLASS_BITS)).astype(np.int64))
-        yield np.concatenate(found) if found else np.zeros(0, np.int64)
+        yield np.concatenate(found)
 
     counts = merged_counts(rows, classes, CLASS_BITS)
     mean = counts.mean()
@@ -114,10 +123,10 @@ def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, seen = shared.value, set()
-        for batch in batches:
+        for batch in in_parts(batches):
             n, nodes, entries, parity = [], [], [], []
             for tokens in _sets(batch.column(1), size):
-                node = int(mixed(mixed(tokens).sum(keepdims=True) ^ tokens.sum())[0].view(np.int64)) if len(tokens) else None
+                node = _node(tokens)
                 new = node is not None and node not in seen
                 seen.add(node)
                 n.append(len(tokens))
@@ -127,11 +136,13 @@ def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (entries, parity)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), *lists], ["doc", "node", "n", "entries", "parity"])
 
-    return rows.mapInArrow(describe, "doc long, node long, n long, entries array<long>, parity array<long>").checkpoint()
+    described = rows.mapInArrow(describe, "doc long, node long, n long, entries array<long>, parity array<long>").checkpoint()
+    shared.destroy()
+    return described
 
 
-def _postings(described: DataFrame) -> DataFrame:
-    """Columns entry, node and n, without most of the entries that occur once."""
+def _postings(described: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """Columns entry, node and n, without most of the entries that occur once; and the filter that this takes."""
     rows = described.where("entries IS NOT NULL").select("node", "n", "entries")
     cells_of = np.uint64((1 << FILTER_BITS) - 1)  # low bits: a set's prefix holds its least tokens, so their high bits are alike
 
@@ -141,14 +152,14 @@ def _postings(described: DataFrame) -> DataFrame:
     shared = described.sparkSession.sparkContext.broadcast(np.packbits(merged_counts(rows, cells, FILTER_BITS, most=2) > 1))
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             entries = batch.column(2).flatten()
             found = entries.to_numpy().view(np.uint64) & cells_of
             keep = np.flatnonzero(shared.value[found >> np.uint64(3)] << (found & np.uint64(7)).astype(np.uint8) & 0x80)
             row = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[keep])
             yield pa.RecordBatch.from_arrays([entries.take(pa.array(keep)), batch.column(0).take(row), batch.column(1).take(row)], ["entry", "node", "n"])
 
-    return rows.mapInArrow(several, "entry long, node long, n long")
+    return rows.mapInArrow(several, "entry long, node long, n long"), shared
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -174,7 +185,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, pe
     compared = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             keep = []
             for x, y in zip(_sets(batch.column(2), size), _sets(batch.column(3), size), strict=True):
                 both = len(np.intersect1d(x, y, assume_unique=True))
@@ -236,9 +247,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sketches = described.where("parity IS NOT NULL").select("node", "n", "parity").dropDuplicates(["node"])
     nodes = sketches.join(described.groupBy("node").agg(F.min("doc").alias("doc")), "node").checkpoint()
 
-    found = _postings(described)
+    found, filter_ = _postings(described)
     centres = found.groupBy("entry").agg(F.count("*").alias("size"), F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
     postings = found.join(centres.drop("last"), "entry").distinct().checkpoint()
+    filter_.destroy()
     turned = [F.min(F.col("node").bitwiseXOR(F.lit(t))).bitwiseXOR(F.lit(t)) for t in _TURNS]
     more = postings.where(F.col("size") > LARGE_ENTRY).groupBy("entry").agg(F.array(*turned).alias("centres"))
     pairs = postings.select("node", "centre").union(postings.join(more, "entry").select("node", F.explode("centres")))

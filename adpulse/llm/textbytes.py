@@ -9,7 +9,7 @@ A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +64,24 @@ _BYTE_POWERS = _Powers(_BASE)
 _WORD_POWERS = tuple(_Powers(x) for x in _STEP)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], n_rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, without copying them, so that what is made of a batch stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, n_rows):
+            yield batch.slice(first, n_rows)
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) of runs of rows holding about `size` bytes; offsets start at 0."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
     _, offsets, data = column.buffers()
-    offs = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offs = np.frombuffer(offsets, dtype=width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    if column.null_count and np.diff(offs)[column.is_null().to_numpy(zero_copy_only=False)].any():
+        yield from text_slices(column.fill_null(""), size)  # bytes under a null count for nothing
+        return
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
