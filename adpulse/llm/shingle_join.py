@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -209,24 +208,24 @@ def _near_in_blocks(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFram
         block = F.pmod(F.xxhash64("node"), F.col(own_blocks)).alias(own)
         return side.join(blocks.where("o_blocks > 0"), "main").select("main", "node", "component", "n", "parity", block, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)).alias(other))
 
-    def sketches(side: pd.DataFrame) -> np.ndarray:
-        return np.stack([np.bitwise_xor.reduce(np.asarray(p, np.int64).reshape(-1, SKETCH_BITS // 64)) for p in side["parity"]]).view(np.uint64)
+    def sketches(side: pa.Table) -> np.ndarray:
+        return np.stack([np.bitwise_xor.reduce(p.values.to_numpy().reshape(-1, SKETCH_BITS // 64)) for p in side["parity"]]).view(np.uint64)
 
-    def compare(all_: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
+    def compare(all_: pa.Table, outer: pa.Table) -> pa.Table:
         pairs = [np.zeros((0, 2), np.int64)]
         if len(all_) and len(outer):
-            bits, n, node, component = sketches(all_), all_["n"].to_numpy(), all_["node"].to_numpy(), all_["component"].to_numpy()
-            for sketch, size, own, place in zip(sketches(outer), outer["n"], outer["node"], outer["component"], strict=True):
+            bits, (n, node, component) = sketches(all_), (all_[c].to_numpy() for c in ("n", "node", "component"))
+            for sketch, size, own, place in zip(sketches(outer), *(outer[c].to_numpy() for c in ("n", "node", "component")), strict=True):
                 near = np.bitwise_count(bits ^ sketch).sum(1, dtype=np.int64) * (100 + percent) <= (n + size) * (100 - percent)
                 other = node[near & (component != place)]
                 pairs.append(np.stack([np.minimum(other, own), np.maximum(other, own)], 1))
-        return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+        return pa.table(list(np.concatenate(pairs).T), names=["a", "b"])
 
     keys = ("main", "block", "o_block")
     left = dealt(found, "block", "blocks", "o_block", "o_blocks").groupBy(*keys)
     right = dealt(outside, "o_block", "o_blocks", "block", "blocks")
     right = right.toDF(*right.columns).groupBy(*keys)  # columns of its own, not those of `left`
-    return left.cogroup(right).applyInPandas(compare, "a long, b long")
+    return left.cogroup(right).applyInArrow(compare, "a long, b long")
 
 
 def _pair(x: Column, y: Column) -> list[Column]:
