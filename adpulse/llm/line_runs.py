@@ -126,15 +126,23 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     n_lines_removed.
     """
     rows = docs.drop("n_lines_removed")
-    runs = repeated_lines(rows, doc_id, text, gram, window).withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
+    runs = repeated_lines(rows, doc_id, text, gram, window)
+
+    def marks(gone: Column) -> Column:
+        """For each line up to the last one that goes: whether it goes."""
+
+        def mark(line: Column, j: Column) -> Column:
+            kept = line - F.coalesce(F.get(gone, j - 1) + 1, F.lit(0))
+            return F.concat(F.array_repeat(F.lit(False), kept), F.array(F.lit(True)))
+
+        return F.flatten(F.transform(gone, mark))
+
+    # Formed before the join, so that no filter on the result can form them again for each line.
+    gone = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))))
+    runs = runs.select(F.col("doc").alias("_doc"), let(gone, marks).alias("_marks"))
     joined = rows.join(runs, rows[doc_id] == F.col("_doc"), "left")
-    # For each line that goes, true at its number.
-    gone = F.array_distinct(F.flatten(F.transform("_runs", lambda run: F.sequence(run["first"], run["last"]))))
-    joined = joined.withColumn("_gone", F.array_sort(gone))
-    marks = "flatten(transform(_gone, (s, j) -> concat(array_repeat(false, s - IF(j = 0, 0, get(_gone, j - 1) + 1)), array(true))))"
-    joined = joined.withColumn("_marks", F.expr(marks))
     left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.coalesce(F.get("_marks", i), F.lit(False)))
     return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")).alias(text) if c == text else F.col(c) for c in rows.columns],
-        F.when(F.col(text).isNull() | F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_lines_removed"),
+        *[F.when(F.col("_marks").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")).alias(text) if c == text else F.col(c) for c in rows.columns],
+        F.when(F.col(text).isNull() | F.col("_marks").isNull(), 0).otherwise(F.size(F.filter("_marks", lambda gone: gone))).alias("n_lines_removed"),
     )
