@@ -18,6 +18,14 @@ from adpulse.llm.textbytes import in_parts
 _SHARD_BITS = 18
 
 
+def _packed(block: np.ndarray) -> tuple[bytes | None, bytes]:
+    """A range's counts, compressed; where few cells are in use, only these and the steps between them."""
+    used = np.flatnonzero(block)
+    if len(used) * 16 > len(block):
+        return None, zlib.compress(block.tobytes(), 1)
+    return zlib.compress(np.diff(used, prepend=0).astype(np.uint32).tobytes(), 1), zlib.compress(block[used].tobytes(), 1)
+
+
 def merged_counts(rows: DataFrame, cells: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, most: int = 2**16 - 1) -> np.ndarray:
     """How many items fall into each of 2**bits cells, up to `most`.
 
@@ -36,21 +44,25 @@ def merged_counts(rows: DataFrame, cells: Callable[[pa.RecordBatch], Iterator[np
                     block = own.setdefault(int(at[a]) // width, np.zeros(width, np.uint8))
                     place = at[a:b] % width
                     block[place] = np.minimum(block[place] + n[a:b], 255)
-        for shard, block in own.items():
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([zlib.compress(block.tobytes(), 1)], pa.binary())], ["shard", "counts"])
+        packed = [_packed(block) for block in own.values()]
+        steps, counts = (pa.array([x[k] for x in packed], pa.binary()) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), steps, counts], ["shard", "steps", "counts"])
+
+    cell_type = np.uint16 if most > 255 else np.uint8
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for shard, block in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total = sums.setdefault(shard, np.zeros(width, np.uint16))
-                more = np.frombuffer(zlib.decompress(block.as_py()), np.uint8)
-                np.minimum(total.astype(np.uint32) + more, most, out=total, casting="unsafe")
+            for shard, steps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                total = sums.setdefault(shard, np.zeros(width, cell_type))
+                used = slice(None) if steps is None else np.cumsum(np.frombuffer(zlib.decompress(steps), np.uint32), dtype=np.int64)
+                total[used] = np.minimum(total[used].astype(np.uint32) + np.frombuffer(zlib.decompress(counts), np.uint8), most)
         for shard, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())], ["shard", "counts"])
 
-    schema = "shard long, counts binary"
-    merged = np.zeros(size, np.uint16 if most > 255 else np.uint8)
-    for row in rows.mapInArrow(count, schema).repartition("shard").mapInArrow(merge, schema).toLocalIterator():
-        merged[row.shard * width : (row.shard + 1) * width] = np.frombuffer(zlib.decompress(row.counts), np.uint16)
+    # One row for each range, however many documents there are, so all of them are fetched at once.
+    ranges = rows.mapInArrow(count, "shard long, steps binary, counts binary").repartition("shard").mapInArrow(merge, "shard long, counts binary").collect()
+    merged = np.zeros(size, cell_type)
+    for row in ranges:
+        merged[row.shard * width : (row.shard + 1) * width] = np.frombuffer(zlib.decompress(row.counts), cell_type)
     return merged

@@ -43,7 +43,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 LARGE_ENTRY = 16
 
 #: Sets under entries with more than this many are compared in blocks of sketches, not as rows of a join.
-BLOCKED_ENTRY = 64
+BLOCKED_ENTRY = 8
 BLOCK = 1024
 
 #: Orders of the nodes, each of which gives an entry another centre.
