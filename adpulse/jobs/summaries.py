@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import enrich as E
 from adpulse.operators import summaries as S
 from adpulse.operators.quality import latest_per_key
-from adpulse.operators import markets
+from adpulse.operators import fair_rates, markets
+from adpulse.plans import forecast
 from adpulse.plans.dashboard import dashboard_panels as panels
 from adpulse.plans.periods import DailyTotals
 from adpulse.session import new_work_dir
@@ -105,3 +107,21 @@ def cost_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
 def publisher_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whose event feed is broken? Each publisher's longest silence, and how long it has been silent now."""
     return markets.publisher_feed_gaps(_tracking(spark, base_dir), read_named(spark, base_dir, "publishers"))
+
+
+def fair_publisher_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which publishers bring clicks, whatever campaigns they were given? Click rates with the campaigns' influence taken out."""
+    return fair_rates.fair_publisher_rates(latest_per_key(_tracking(spark, base_dir)))
+
+
+def forecast_clicks(spark: SparkSession, base_dir: str, until: dt.datetime = dt.datetime(2025, 11, 1, tzinfo=dt.UTC)) -> DataFrame:
+    """How many clicks will a placement bring? Learnt from the events up to a time, and predicted for the later ones.
+
+    The model is saved in the shared folder. Without past events that have clicks, the forecast is 0.
+    """
+    events = latest_per_key(_tracking(spark, base_dir))
+    model = f"{new_work_dir(spark, 'click-forecast')}/model"
+    later = events.where(F.col("ts") > F.lit(until))
+    if forecast.train_click_forecast(events.where(F.col("ts") <= F.lit(until)), model):
+        return forecast.forecast_clicks(later, model)
+    return later.select("event_id", "clicks", F.lit(0.0).alias("predicted_clicks"))
