@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.operators.id_filter import key_bitmap, maybe_in, surely_not_in
 from adpulse.operators.quality import latest_per_key
 from adpulse.schemas import ENRICHED_SCHEMA, SPECS_BY_NAME, TRACKING_SCHEMA
 from adpulse.sources.tables import conform
 
 
+#: A load's rows are dealt out to tasks of about this size, as far as a bucket has more of them.
+ROWS_PER_TASK = 1_000_000
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task that writes up to ``most`` partitions keep a file open for each, instead of sorting its rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def append_enriched_events(enriched: DataFrame, path: str) -> None:
     """Append enriched rows to a keyless Parquet log; repeated rows are kept."""
     conform(enriched, ENRICHED_SCHEMA, source="enriched rows").write.mode("append").parquet(path)
@@ -41,11 +60,12 @@ class KeyedEventTable:
 
     A load rewrites the buckets that hold its keys and leaves the others alone. Every key has one row in its
     bucket's newest copy, so reading is a plain scan without a shuffle. Of a key's rows the latest load's
-    holds (within a load the latest by ts, ties: greatest row).
+    holds (within a load the latest by ts, ties: greatest row). Only a load's own rows are shuffled; the stored
+    ones are copied where they are.
 
     The manifest entry is written after the data, so readers (which go by the manifest) never see a partial
     write, and nothing a reader may use is overwritten: earlier states stay readable. The number of buckets is
-    fixed by the first load; choose it so that a bucket fits a task. All listing goes through Spark, so
+    fixed by the first load; a large bucket has several files. All listing goes through Spark, so
     ``root`` may be on any shared storage.
     """
 
@@ -85,20 +105,33 @@ class KeyedEventTable:
         """The table as of load ``upto`` (default: the latest load)."""
         return self._read(self._newest(upto))
 
+    def _without(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows whose keys are not in ``rows``: most of them as they are, and a few that had to be shuffled."""
+        loaded = key_bitmap(rows, self.key)
+        keys = rows.select(F.col(self.key).alias("_loaded")).distinct()
+        others = maybe_in(stored, loaded, self.key).join(keys, F.col(self.key).eqNullSafe(F.col("_loaded")), "left_anti")
+        return surely_not_in(stored, loaded, self.key), others
+
     def load(self, rows: DataFrame) -> int:
         """Put a load's rows in place of those with the same keys; returns its number."""
         columns = TRACKING_SCHEMA.fieldNames()
         number = (self._manifest().agg(F.max("load")).first()[0] or 0) + 1
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).alias("bucket")
-        touched = [row.bucket for row in rows.select(bucket).distinct().collect()]  # at most n_buckets
-        stored = self._read({b: n for b, n in self._newest().items() if b in touched})
-        # Repeated keys of a load shrink before they move, so no key can fill a bucket's task.
-        tagged = stored.select(bucket, F.lit(0).alias("_new"), *columns).union(latest_per_key(rows.select(*columns), self.key).select(bucket, F.lit(1), *columns))
-        row = F.struct("_new", *[c for c in columns if c != self.key])
-        merged = tagged.repartition("bucket").groupBy("bucket", self.key).agg(F.max(row).alias("_row"))
-        merged = merged.select("bucket", F.lit(number).cast("long").alias("load"), self.key, "_row.*").drop("_new")
+        touched = {row.bucket: row["count"] for row in rows.groupBy(bucket).count().collect()}  # at most n_buckets
+        # Repeated keys of a load shrink before they move, so no key can fill a task.
+        moved = latest_per_key(rows.select(*columns), self.key)
+        found = {b: n for b, n in self._newest().items() if b in touched}
+        stored = self._read(found)
+        copied, others = self._without(stored, rows) if found else (stored, stored)
+        parts = max(touched.values(), default=0) // ROWS_PER_TASK + 1
+        part = F.pmod(F.xxhash64(self.key, F.lit(0)), F.lit(parts))
+        merged = copied.union(moved.union(others).repartition(bucket, part))
+        if sum(touched.values()) <= ROWS_PER_TASK and stored.rdd.getNumPartitions() <= 1:
+            merged = merged.coalesce(1)  # one file for each bucket
+        merged = merged.select(bucket, F.lit(number).cast("long").alias("load"), *columns)
         writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "load")
-        writer.parquet(os.path.join(self.root, "buckets"))
+        with unsorted_partitions(self.spark, self.n_buckets):
+            writer.parquet(os.path.join(self.root, "buckets"))
         entries = self.spark.createDataFrame([(number, b, self.n_buckets) for b in touched], self.MANIFEST)
         entries.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "manifest"))
         return number

@@ -33,10 +33,13 @@ def read_tracking_stream(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Tracking parquet files arriving in ``folder`` as a stream with the declared schema.
 
+    A micro-batch has the same overhead whatever it holds. ``max_bytes_per_trigger`` bounds it by volume, so that
+    many small files don't become many micro-batches; give either this or ``max_files_per_trigger``.
     ``options`` go to the file source as they are; for a long-running stream,
     ``{"cleanSource": "archive", "sourceArchiveDir": ...}`` moves processed
     files away so that listing the folder stays cheap.
@@ -46,6 +49,8 @@ def read_tracking_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

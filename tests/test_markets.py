@@ -4,6 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adpulse.jobs import audits, summaries
 from adpulse.operators.enrich import enrich_events
@@ -56,3 +57,24 @@ def test_events_that_a_lookup_repeats_are_an_error(spark):
     jobs = spark.createDataFrame([(1,)], "job_id long")
     with pytest.raises(ValueError, match="1 events became 2"):
         audits.land_checked(rows, publishers, jobs, new_work_dir(spark, "test-repeated"))
+
+
+def test_landed_rows_are_not_sorted_by_partition(spark, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(spark.conf.get(setting)), write(self, *a, **b))[1])
+    before = spark.conf.get(setting)
+    rows = frame(spark, [event("a", "2024-01-01 00:00:00", 1, 1, 1, 1, 1, 1, 1), event("b", None, 1, 1, 1, 1, 1, 1, 1)])
+    audits.land_checked(rows, spark.createDataFrame([(1,)], "publisher_id long"), spark.createDataFrame([(1,)], "job_id long"), new_work_dir(spark, "test-landed"))
+    assert seen == ["2"] and spark.conf.get(setting) == before
+
+
+def test_clean_events_are_written_once_and_rejected_ones_stay_as_they_are(spark):
+    rows = frame(spark, [event("a", "2024-01-01 05:00:00", 1, 1, 1, 1, 1, 1, 1, device=" Mobile "), event("b", None, 1, 1, 1, 1, 1, 1, 1, device=" Mobile ", publisher_name="copied")])
+    publishers = spark.createDataFrame([(1, "Dimension name", "HIGH", None)], "publisher_id long, publisher_name string, traffic_tier string, quality_tier string")
+    jobs = spark.createDataFrame([(1, 5, "Forestry", None)], "job_id long, campaign_id long, industry string, location string")
+    target = new_work_dir(spark, "test-clean")
+    clean, rejected = audits.clean_events(rows, publishers, jobs, target)
+    assert [(r.event_id, r.publisher_id, r.publisher_name, r.campaign_id, r.device, r.hour) for r in clean.collect()] == [("a", 1, "Dimension name", 5, "mobile", 5)]
+    assert [(r.event_id, r.publisher_id, r.publisher_name, r.device, r.reason) for r in rejected.collect()] == [("b", 1, "copied", " Mobile ", "null_ts")]
+    assert spark.read.option("recursiveFileLookup", True).parquet(target).count() == 2

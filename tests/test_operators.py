@@ -257,3 +257,27 @@ def test_spec_columns_are_unique_and_match_schemas():
         assert len(spec.columns) == len(set(spec.columns)), spec.name
     for spec in SUMMARY_SPECS:
         assert [f.name for f in spec.schema().fields] == list(spec.columns), spec.name
+
+
+def test_rows_of_single_keys_are_neither_sorted_nor_shuffled(spark):
+    from adpulse.operators.quality import latest_per_key
+
+    rows = [event(f"e{i}", "2024-01-05 00:00:00", 1, 1, i, 1, 1, 1, 10) for i in range(50)]
+    rows += [event("e7", "2024-01-06 00:00:00", 1, 1, -7, 1, 1, 1, 10), event(None, None, 1, 1, 1, 1, 1, 1, 10), event(None, "2024-01-01 00:00:00", 1, 1, -1, 1, 1, 1, 10)]
+    found = latest_per_key(frame(spark, rows))
+    assert {r.event_id: r.impressions for r in found.collect()} == {f"e{i}": i if i != 7 else -7 for i in range(50)} | {None: -1}
+    assert found.count() == 51
+    single = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in single and "Aggregate" not in single
+
+
+def test_a_load_leaves_most_stored_rows_unshuffled(spark):
+    from adpulse.session import new_work_dir
+    from adpulse.sources.sinks import KeyedEventTable
+
+    table = KeyedEventTable(spark, new_work_dir(spark, "test-copied"))
+    stored = frame(spark, [event(i, None, 1, 1, 1, 1, 1, 1, 10) for i in ("a", "b", "c", None)])
+    copied, others = table._without(stored, frame(spark, [event(i, None, 1, 1, 2, 1, 1, 1, 10) for i in ("b", "b", None, "d")]))
+    assert sorted(r.event_id for r in copied.union(others).collect()) == ["a", "c"]
+    plan = copied._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "hashpartitioning" not in copied._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.plans.store import ServingStore
 from adpulse.session import new_work_dir
 from adpulse.sources.tables import read_named
-from adpulse.streaming.refresh import read_tracking_stream, start_refresh_stream
+from adpulse.streaming.refresh import read_tracking_stream, run_stream_to_end, start_refresh_stream
 
 
 class Crash(RuntimeError):
@@ -43,3 +43,14 @@ def test_crash_then_restart_counts_every_row_once(spark, sf001, crash_at):
     assert store.event_log().count() == tracking.count()
     clicks = store.read_table("daily_stats").agg(F.sum("clicks")).first()[0]
     assert clicks == tracking.agg(F.sum("clicks")).first()[0]
+
+
+def test_small_files_share_a_micro_batch(spark, sf001):
+    tracking = read_named(spark, sf001, "tracking")
+    root = new_work_dir(spark, "test-stream-volume")
+    landing = os.path.join(root, "landing")
+    tracking.repartition(6).write.parquet(landing)
+    store = ServingStore(spark, os.path.join(root, "store"))
+    run_stream_to_end(read_tracking_stream(spark, landing, max_bytes_per_trigger=1 << 30), store, os.path.join(root, "progress"))
+    assert store.runs().count() == 1
+    assert store.event_log().count() == tracking.count()
