@@ -26,7 +26,7 @@ def unsorted_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """Let a task that writes up to ``most`` partitions keep a file open for each, instead of sorting its rows first."""
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, str(most))
+    spark.conf.set(setting, str(most + 1))  # Spark starts to sort as soon as this many files are open
     try:
         yield
     finally:
