@@ -1,5 +1,6 @@
 """What large loads cost: nothing is sorted or shuffled that can be written where it was read."""
 
+from adpulse.operators import quality
 from adpulse.sources import sinks
 
 
@@ -9,3 +10,12 @@ def test_files_for_all_partitions_stay_open(spark):
     with sinks.unsorted_partitions(spark, 2):
         assert int(spark.conf.get(setting)) > 2  # at 2 open files Spark would go over to sorting
     assert spark.conf.get(setting) == before
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(s) for s in settings]
+    with quality.bounded_tasks(spark, 1000):
+        assert int(spark.conf.get(settings[0])) >= 100
+    assert [spark.conf.get(s) for s in settings] == before
