@@ -1,6 +1,7 @@
 """What large loads cost: nothing is sorted or shuffled that can be written where it was read."""
 
 from adpulse.operators import quality
+from adpulse.operators.id_filter import key_bitmap, maybe_in
 from adpulse.sources import sinks
 
 
@@ -19,3 +20,10 @@ def test_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     with quality.bounded_tasks(spark, 1000):
         assert int(spark.conf.get(settings[0])) >= 100
     assert [spark.conf.get(s) for s in settings] == before
+
+
+def test_a_million_keys_let_few_others_pass(spark):
+    bitmap = key_bitmap(spark.range(1_000_000), "id")
+    others = spark.range(1_000_000, 2_000_000)
+    assert maybe_in(others, bitmap, "id").count() < 15_000
+    assert maybe_in(spark.range(1000), bitmap, "id").count() == 1000
