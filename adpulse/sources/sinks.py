@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.operators.id_filter import key_bitmap, maybe_in, surely_not_in
-from adpulse.operators.quality import latest_per_key
+from adpulse.operators.quality import split_latest
 from adpulse.schemas import ENRICHED_SCHEMA, SPECS_BY_NAME, TRACKING_SCHEMA
 from adpulse.sources.tables import conform
 
 
-#: A load's rows are dealt out to tasks of about this size, as far as a bucket has more of them.
+#: Shuffled rows are dealt out to tasks of at most about this size, as far as a bucket has more of them.
 ROWS_PER_TASK = 1_000_000
 
 
@@ -60,8 +60,9 @@ class KeyedEventTable:
 
     A load rewrites the buckets that hold its keys and leaves the others alone. Every key has one row in its
     bucket's newest copy, so reading is a plain scan without a shuffle. Of a key's rows the latest load's
-    holds (within a load the latest by ts, ties: greatest row). Only a load's own rows are shuffled; the stored
-    ones are copied where they are.
+    holds (within a load the latest by ts, ties: greatest row). Of a large
+    load only rows of keys that repeat are shuffled; the others, like the stored ones, are written by the task
+    that reads them, which gives each task a file in every bucket.
 
     The manifest entry is written after the data, so readers (which go by the manifest) never see a partial
     write, and nothing a reader may use is overwritten: earlier states stay readable. The number of buckets is
@@ -119,14 +120,19 @@ class KeyedEventTable:
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).alias("bucket")
         touched = {row.bucket: row["count"] for row in rows.groupBy(bucket).count().collect()}  # at most n_buckets
         # Repeated keys of a load shrink before they move, so no key can fill a task.
-        moved = latest_per_key(rows.select(*columns), self.key)
+        single, latest = split_latest(rows.select(*columns), self.key)
         found = {b: n for b, n in self._newest().items() if b in touched}
         stored = self._read(found)
         copied, others = self._without(stored, rows) if found else (stored, stored)
         parts = max(touched.values(), default=0) // ROWS_PER_TASK + 1
         part = F.pmod(F.xxhash64(self.key, F.lit(0)), F.lit(parts))
-        merged = copied.union(moved.union(others).repartition(bucket, part))
-        if sum(touched.values()) <= ROWS_PER_TASK and stored.rdd.getNumPartitions() <= 1:
+        moved = latest.union(others)
+        small = sum(touched.values()) <= ROWS_PER_TASK
+        if small:  # a small load gets few files
+            merged = copied.union(moved.union(single).repartition(bucket, part))
+        else:
+            merged = copied.union(single).union(moved.repartition(bucket, part))
+        if small and stored.rdd.getNumPartitions() <= 1:
             merged = merged.coalesce(1)  # one file for each bucket
         merged = merged.select(bucket, F.lit(number).cast("long").alias("load"), *columns)
         writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "load")

@@ -1,7 +1,10 @@
 """What large loads cost: nothing is sorted or shuffled that can be written where it was read."""
 
+from pyspark.sql import functions as F
+
 from adpulse.operators import quality
 from adpulse.operators.id_filter import key_bitmap, maybe_in
+from adpulse.schemas import TRACKING_SCHEMA
 from adpulse.sources import sinks
 
 
@@ -13,6 +16,19 @@ def test_files_for_all_partitions_stay_open(spark):
     assert spark.conf.get(setting) == before
 
 
+def test_rows_of_single_keys_are_written_by_the_task_that_reads_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 50)
+    own = {"event_id": F.col("id").cast("string"), "job_id": F.spark_partition_id()}
+    columns = [own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRACKING_SCHEMA.fields]
+    events = spark.range(0, 400, numPartitions=4).select(*columns).checkpoint()
+    table = sinks.KeyedEventTable(spark, f"{tmp_path}/keyed", n_buckets=4)
+    table.load(events)
+    stored = table.read()
+    assert sorted(r.event_id for r in stored.collect()) == sorted(str(i) for i in range(400))
+    tasks = stored.groupBy(F.input_file_name()).agg(F.count_distinct("job_id").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] == 1
+
+
 def test_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
