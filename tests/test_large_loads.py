@@ -43,3 +43,13 @@ def test_a_million_keys_let_few_others_pass(spark):
     others = spark.range(1_000_000, 2_000_000)
     assert maybe_in(others, bitmap, "id").count() < 15_000
     assert maybe_in(spark.range(1000), bitmap, "id").count() == 1000
+
+
+def test_rows_that_one_task_reads_are_counted_in_several(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_READER", 50)
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    rows = spark.range(0, 400, numPartitions=1).select((F.col("id") % 300).alias("key"), F.col("id").alias("ts"))
+    most = quality._hashes(rows, "key", 400, 400).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most <= 40
+    latest = {r.key: r.ts for r in quality.latest_per_key(rows, "key").collect()}
+    assert latest == {k: k + 300 if k < 100 else k for k in range(300)}
