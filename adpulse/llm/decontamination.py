@@ -18,7 +18,7 @@ from adpulse.llm.expressions import window_hashes
 SHINGLE = 5
 CONTAINMENT = 0.8
 
-#: Most sketch rows sent to every executor (under 100 MB); larger sketches are joined by shuffling.
+#: Most sketch rows or ids sent to every executor (under 100 MB); of larger tables, both sides of the join are shuffled.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -66,10 +66,10 @@ def _find(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     length = f"least(_n, CAST(floor({1 - CONTAINMENT:.2f} * (shiftleft(2, _class) - 1)) AS int) + 1)"
     sketch = known.select("_least", F.expr(f"explode(slice(sort_array(shingles), 1, {length}))").alias("hash")).groupBy("hash").agg(F.min("_least").alias("_least"))
     hashes = docs.select("_doc", _shingles("_text", size).alias("shingles")).select("_doc", F.coalesce(F.size("shingles"), F.lit(0)).alias("_size"), F.explode_outer("shingles").alias("hash"))
-    hits = hashes.join(_small(sketch), "hash").where("_size >= _least").select("_doc").distinct()
+    hits = hashes.join(_small(sketch), "hash").where("_size >= _least").select("_doc").distinct().checkpoint()
 
-    # Few documents hold part of an item. Their shingles meet those of all items, each once.
-    held = docs.join(hits, "_doc", "left_semi").select("_doc", F.xxhash64("_text").alias("_version"), F.explode(_shingles("_text", size)).alias("hash"))
+    # Few documents hold part of an item, so their ids are sent around instead of all texts. Their shingles meet those of all items, each once.
+    held = docs.join(_small(hits), "_doc", "left_semi").select("_doc", F.xxhash64("_text").alias("_version"), F.explode(_shingles("_text", size)).alias("hash"))
     shared = held.join(_small(known.select("_item", "_n", "_least", F.explode("shingles").alias("hash"))), "hash")
     shared = shared.groupBy("_doc", "_version", "_item", "_n", "_least").agg(F.count_distinct("hash").alias("n_shared"))
     return shared.where("n_shared >= _least").groupBy("_doc", "_item", "_n").agg(F.max("n_shared").alias("n_shared"))
@@ -78,5 +78,5 @@ def _find(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
 def remove_leaks(docs: DataFrame, items: DataFrame, **columns: str) -> DataFrame:
     """The documents that hold no item. Rows with a null id stay."""
     doc_id = columns.get("doc_id", "doc_id")
-    found = find_leaks(docs, items, **columns).select(F.col(doc_id).alias("_leaked")).distinct()
-    return docs.join(found, docs[doc_id] == F.col("_leaked"), "left_anti")
+    found = find_leaks(docs, items, **columns).select(F.col(doc_id).alias("_leaked")).distinct().checkpoint()
+    return docs.join(_small(found), docs[doc_id] == F.col("_leaked"), "left_anti")

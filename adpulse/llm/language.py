@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adpulse.llm.textbytes import LOWER, text_slices
 
@@ -26,6 +27,8 @@ BUCKET_BITS = 15
 SIZES = (2, 3, 4)
 #: Characters whose n-grams are counted at once.
 CHUNK = 1 << 18
+#: Bytes of short texts handled at once; what is made of them takes some hundred times as much memory.
+SLICE = 1 << 17
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
@@ -84,7 +87,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
             for a, b in zip(edges, edges[1:]):
                 own = counts.setdefault(names[a], np.zeros(size + 1, np.int64))
                 own[size] += b - a
-                for *_, data, offs in text_slices(table["t"].slice(a, b - a)):
+                for *_, data, offs in text_slices(table["t"].slice(a, b - a), SLICE):
                     for _, buckets, n in _counts(data, offs):
                         own[:size] += np.bincount(buckets, n, size).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), pa.array([x.tobytes() for x in counts.values()], pa.binary())], ["l", "counts"])
@@ -121,8 +124,9 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
+            *columns, letters = batch.columns
             best, share = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for first, end, data, offs in text_slices(batch.column(batch.num_columns - 2)):
+            for first, end, data, offs in text_slices(columns[place], SLICE):
                 total = np.zeros((end - first, len(model.languages)))
                 grams = np.zeros(end - first)
                 for texts, buckets, n in _counts(data, offs):
@@ -134,9 +138,9 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
                 mean = total / np.maximum(grams, 1)[:, None]
                 odds = np.exp(mean - mean.max(1, keepdims=True))
                 share[first:end] = np.take_along_axis(odds, best[first:end, None], 1)[:, 0] / odds.sum(1)
-            letters = np.asarray(batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False), bool)
+            letters = np.asarray(letters.to_numpy(zero_copy_only=False), bool)
             found = pa.array(np.where(letters, np.array(model.languages, object)[best], UNKNOWN), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], found, pa.array(np.where(letters, share, 0.0))], [*names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*columns[: len(names)], found, pa.array(np.where(letters, share, 0.0))], [*names, "lang_pred", "score"])
 
     kept = docs.drop("lang_pred", "score")
     if not model.languages:
@@ -144,4 +148,8 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     names = kept.columns
     schema = kept.schema.add("lang_pred", "string").add("score", "double")
     has_letter = F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False))
-    return kept.select("*", F.col(text).cast("string").alias("_text"), has_letter.alias("_letter")).mapInArrow(score, schema)
+    # Texts are most of a batch, so a column of strings is not sent a second time.
+    is_string = text in names and kept.schema[text].dataType == StringType()
+    place = names.index(text) if is_string else len(names)
+    read = [] if is_string else [F.col(text).cast("string").alias("_text")]
+    return kept.select("*", *read, has_letter.alias("_letter")).mapInArrow(score, schema)

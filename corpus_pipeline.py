@@ -26,9 +26,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # The prediction has columns of its own, so those of the documents travel beside it in one.
-    found = language.predict(docs.select(F.struct(*docs.columns).alias("row"), "text"), model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    # The prediction has columns of its own, so those of the documents but the text travel beside it in one.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = language.predict(docs.select(others, "text"), model).where(F.col("lang_pred") != language.UNKNOWN)
+    taken = {"text": F.col("text"), "lang": F.coalesce("row.lang", "lang_pred").alias("lang")}
+    return found.select(*[taken.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

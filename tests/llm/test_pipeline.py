@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from adpulse.llm.decontamination import remove_leaks
 
 SCHEMA = "doc_id long, text string, lang string, score string, row int, lang_pred int"
 
@@ -77,3 +78,23 @@ def test_all_stages_together_and_an_empty_table(spark, base_dir, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{base_dir}/{name}.parquet").where("false").write.parquet(f"{tmp_path}/empty/{name}.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_texts_stay_where_they_are_when_leaks_are_removed(spark, documents):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with tables too large for it
+    try:
+        docs = documents({1: "one two three four five six seven", 2: "something else"})
+        left = remove_leaks(docs, spark.createDataFrame([(1, "two three four five six")], "item_id long, text string"))
+        assert "SortMergeJoin" not in left._jdf.queryExecution().toString()
+        assert {1, 2} & {r.doc_id for r in left.collect()} == {2}
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_a_text_is_sent_once_for_its_language(spark):
+    docs = spark.createDataFrame([(1, "the cat sat", "en"), (2, "die Katze sitzt", None)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert "_text" not in found._jdf.queryExecution().toString()
+    assert {(r.doc_id, r.text, r.lang) for r in found.collect()} == {(1, "the cat sat", "en"), (2, "die Katze sitzt", "en")}
