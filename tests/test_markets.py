@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from adpulse.jobs import audits, summaries
+from adpulse.operators import markets, quality
 from adpulse.operators.enrich import enrich_events
 from adpulse.plans.periods import DailyTotals
 from adpulse.session import new_work_dir
@@ -37,6 +38,19 @@ def test_price_quartiles_match_sorted_prices(spark, odd_dir):
             assert sum(v <= value for v in values) >= (p - 0.01) * len(values)
 
 
+def test_prices_count_once_where_few_tasks_read_all_events(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_READER", 5)
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 4)
+    dealt, hashes = [], quality._hashes
+    monkeypatch.setattr(quality, "_hashes", lambda *a: (dealt.append(hashes(*a)), dealt[-1])[1])
+    # Made-up events, each of which comes twice.
+    rows = frame(spark, [event(str(i), "2024-01-01 00:00:00", 1, 1, 100, 10, 1, 2, 30) for i in range(20)] * 2).coalesce(1)
+    jobs = spark.createDataFrame([(1, "Forestry", None)], "job_id long, industry string, location string")
+    found = markets.cost_benchmarks(quality.latest_per_key(rows), jobs).collect()
+    assert [(r.industry, r.location, r.n_cpc, r.n_cpa) for r in found] == [("Forestry", None, 20, 20)]
+    assert dealt[0].rdd.getNumPartitions() > 1
+
+
 def test_daily_totals_of_several_loads_add_up(spark):
     # Made-up events, of which one is loaded again with its load and one has no time.
     days = [event(str(d), f"2024-01-0{d} 23:59:59", 1, 1, 100 * d, 10, d, 2, 30 + d) for d in range(1, 7)]
@@ -66,7 +80,7 @@ def test_landed_rows_are_not_sorted_by_partition(spark, monkeypatch):
     before = spark.conf.get(setting)
     rows = frame(spark, [event("a", "2024-01-01 00:00:00", 1, 1, 1, 1, 1, 1, 1), event("b", None, 1, 1, 1, 1, 1, 1, 1)])
     audits.land_checked(rows, spark.createDataFrame([(1,)], "publisher_id long"), spark.createDataFrame([(1,)], "job_id long"), new_work_dir(spark, "test-landed"))
-    assert seen == ["2"] and spark.conf.get(setting) == before
+    assert seen == ["3"] and spark.conf.get(setting) == before
 
 
 def test_clean_events_are_written_once_and_rejected_ones_stay_as_they_are(spark):
