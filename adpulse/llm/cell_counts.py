@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adpulse.llm.textbytes import in_parts
+from adpulse.session import small_batches
 
 _SHARD_BITS = 18
 
@@ -51,17 +53,19 @@ def merged_counts(rows: DataFrame, cells: Callable[[pa.RecordBatch], Iterator[np
     cell_type = np.uint16 if most > 255 else np.uint8
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for shard, steps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                total = sums.setdefault(shard, np.zeros(width, cell_type))
+        # Sorted by range, so one range is held at a time.
+        blocks = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for shard, own in groupby(blocks, key=lambda row: row[0]):
+            total = np.zeros(width, cell_type)
+            for _, steps, counts in own:
                 used = slice(None) if steps is None else np.cumsum(np.frombuffer(zlib.decompress(steps), np.uint32), dtype=np.int64)
                 total[used] = np.minimum(total[used].astype(np.uint32) + np.frombuffer(zlib.decompress(counts), np.uint8), most)
-        for shard, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())], ["shard", "counts"])
 
     # One row for each range, however many documents there are, so all of them are fetched at once.
-    ranges = rows.mapInArrow(count, "shard long, steps binary, counts binary").repartition("shard").mapInArrow(merge, "shard long, counts binary").collect()
+    own = rows.mapInArrow(count, "shard long, steps binary, counts binary")
+    with small_batches(rows.sparkSession):
+        ranges = own.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "shard long, counts binary").collect()
     merged = np.zeros(size, cell_type)
     for row in ranges:
         merged[row.shard * width : (row.shard + 1) * width] = np.frombuffer(zlib.decompress(row.counts), cell_type)

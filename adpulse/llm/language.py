@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from adpulse.llm.textbytes import LOWER, text_slices
+from adpulse.session import small_batches
 
 #: Predicted where a text is null or has no letter.
 UNKNOWN = "und"
@@ -101,7 +102,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
 
     labelled = docs.select(F.col(text).cast("string").alias("t"), F.col(lang).cast("string").alias("l")).dropna()
     partial = labelled.mapInArrow(count, "l string, counts binary")
-    rows = partial.repartition(F.col("l")).mapInArrow(add, "l string, counts binary").collect()  # a row per language
+    with small_batches(docs.sparkSession):
+        rows = partial.repartition(F.col("l")).mapInArrow(add, "l string, counts binary").collect()  # a row per language
     if not rows:
         return LanguageModel((), np.zeros((size, 0), np.float32), np.zeros(0))
     rows.sort(key=lambda r: r["l"])

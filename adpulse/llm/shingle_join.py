@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.cell_counts import merged_counts
 from adpulse.llm.components import connected_components
 from adpulse.llm.textbytes import LOWER, in_parts, mixed, text_slices, window_hashes, word_hashes, word_starts
+from adpulse.session import small_batches
 
 #: Token frequencies are kept for 2**23 classes of tokens, by hash.
 CLASS_BITS = 23
@@ -135,7 +136,8 @@ def _described(rows: DataFrame, size: int, percent: int) -> DataFrame:
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (entries, parity)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), *lists], ["doc", "node", "n", "entries", "parity"])
 
-    described = rows.mapInArrow(describe, "doc long, node long, n long, entries array<long>, parity array<long>").checkpoint()
+    with small_batches(rows.sparkSession):
+        described = rows.mapInArrow(describe, "doc long, node long, n long, entries array<long>, parity array<long>").checkpoint()
     shared.destroy()
     return described
 
@@ -191,7 +193,8 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, pe
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long").checkpoint()
+    with small_batches(nodes.sparkSession):
+        return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long").checkpoint()
 
 
 def _near_in_blocks(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -248,7 +251,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     found, filter_ = _postings(described)
     centres = found.groupBy("entry").agg(F.count("*").alias("size"), F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
-    postings = found.join(centres.drop("last"), "entry").distinct().checkpoint()
+    with small_batches(docs.sparkSession):
+        postings = found.join(centres.drop("last"), "entry").distinct().checkpoint()
     filter_.destroy()
     turned = [F.min(F.col("node").bitwiseXOR(F.lit(t))).bitwiseXOR(F.lit(t)) for t in _TURNS]
     more = postings.where(F.col("size") > LARGE_ENTRY).groupBy("entry").agg(F.array(*turned).alias("centres"))

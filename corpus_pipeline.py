@@ -14,7 +14,7 @@ from adpulse.llm.decontamination import remove_leaks
 from adpulse.llm.line_runs import remove_repeated_runs
 from adpulse.llm.packing import pack
 from adpulse.llm.shingle_join import similar_documents
-from adpulse.session import new_work_dir
+from adpulse.session import new_work_dir, small_batches
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -80,6 +80,7 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, work_dir = spark.read.parquet(f"{base_dir}/documents.parquet"), new_work_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         path = f"{work_dir}/{k}.parquet"
-        stage(spark, docs, base_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -24,3 +24,15 @@ def test_counts_equal_a_plain_count_in_sparse_and_full_ranges(spark):
 
 def test_no_rows_count_as_zero(spark):
     assert not merged_counts(spark.range(0), lambda batch: iter(()), 19).any()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def places(batch):
+        yield np.array([batch.column(0).offset])  # where the part lies in the batch that was sent
+
+    found = merged_counts(spark.range(3500, numPartitions=1), places, 12)
+    assert np.flatnonzero(found).tolist() == [0]
+    assert spark.conf.get(setting) == before
